@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("_print_high", "_print_low")
+
 
 def all_of(conditions: Sequence[Column]) -> Column:
     """The conjunction of the conditions."""
@@ -20,3 +22,11 @@ def row_hash(columns: Sequence[str], salt: str) -> Column:
     column's null flag as well tells them apart.
     """
     return F.xxhash64(F.lit(salt), *[part for name in columns for part in (F.isnull(name), name)])
+
+
+def fingerprint(columns: Sequence[str], salt: str = "") -> list[Column]:
+    """The two ``FINGERPRINT`` columns: 128 bits that stand in for a wide row in a shuffle.
+
+    Among a trillion different rows, the chance that any two share them is about 1e-15.
+    """
+    return [row_hash(columns, salt + name).alias(name) for name in FINGERPRINT]

@@ -45,7 +45,7 @@ class RevisableFacts:
         if news.isEmpty():
             return
         # The weather goes last: until it is stored, a restart sees these revisions as new again.
-        self._facts.rewrite(self._facts.partitions_of(news), lambda facts: _revised(facts, news))
+        self._facts.rewrite(self._facts.partitions_of(news), lambda facts: _revised(facts, news), cluster=False)
         self._weather.replace(lookup_join(weather, news.select(*DATE), DATE, "left_anti").unionByName(news))
 
     def read(self) -> DataFrame:

@@ -1,67 +1,74 @@
 """Forecasting a flight's delay class from what is known before it leaves: its schedule and the weather.
 
-Every input becomes a category, and every category becomes the smoothed mean class of its training
-flights. A logistic regression weighs those few dense numbers. Nulls are categories of their own and
-unseen values get the overall mean, so any flight can be scored.
+Every input becomes a category with a weight of its own in a logistic regression. Categories are
+hashed, so the model has a fixed size whatever codes the data holds, and null or unseen values simply
+contribute nothing.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardywing.models.features import NoTrainingRowsError, three_class_target
 from tardywing.models.linear import PROBABILITIES
+from tardywing.operators.tally import COPIES, tally, total_copies
 from tardywing.operators.weather import daily_peaks, with_weather
-from tardywing.schemas import CODES, DATE, MEASURES
+from tardywing.schemas import CODES, DATE
+from tardywing.session import spill
 
 SCHEDULE_COLUMNS = (*DATE, "sched_dep_time", *CODES)
 
 # The categories that the model learns from, as SQL so that they are saved with it.
 _CATEGORIES = {
-    "month": "month",
-    "hour": "sched_dep_time div 100",
-    "carrier": "upper(trim(carrier))",
-    "origin": "upper(trim(origin))",
-    "dest": "upper(trim(dest))",
-    "temperature": "floor(temp_c / 5)",
-    "wind": "floor(wind_kph / 5)",
-    "humidity": "floor(humidity / 10)",
-    "precipitation": "ceil(precip_mm / 3)",
-    "visibility": "floor(visibility_km)",
+    "time_of_year": "month",
+    "time_of_day": "sched_dep_time div 100",
+    "carrier_code": "upper(trim(carrier))",
+    "origin_code": "upper(trim(origin))",
+    "temperature_band": "floor(temp_c / 5)",
+    "wind_band": "floor(wind_kph / 5)",
+    "precipitation_band": "ceil(precip_mm / 3)",
+    "visibility_band": "floor(visibility_km)",
 }
-# Categories are hashed into this many slots, which bounds the model whatever codes the data holds.
-_SLOTS = 65_536
+_HASH_SLOTS = 2**14
+_LEAST_PROBABILITY = 1e-12
 
 
-def fit_predeparture(
-    flights: DataFrame, weather: DataFrame, smoothing: float = 100.0, max_iterations: int = 30
-) -> PipelineModel:
-    """Fit to flights that have a ``target``. The pipeline includes all of its feature preparation."""
-    if flights.isEmpty():
+def fit_predeparture(flights: DataFrame, weather: DataFrame, c: float = 0.02, max_iterations: int = 40) -> PipelineModel:
+    """Fit to flights that have a ``target``. The pipeline includes all of its feature preparation.
+
+    The small ``c`` keeps the weights of rare airports and carriers near zero until the data says otherwise.
+    """
+    derived = ", ".join(f"{sql} AS {name}" for name, sql in _CATEGORIES.items())
+    categorise = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
+    hasher = FeatureHasher(
+        inputCols=list(_CATEGORIES), categoricalCols=list(_CATEGORIES), outputCol="features", numFeatures=_HASH_SLOTS
+    )
+
+    categorised = categorise.transform(with_weather(flights, daily_peaks(weather)))
+    examples = spill(tally(categorised.select(*_CATEGORIES, "target")))
+    rows = total_copies(examples)
+    if not rows:
         raise NoTrainingRowsError("there are no training rows")
-    slots, means = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("slot", "mean"))
-    hashed = ", ".join(f"pmod(hash({sql}), {_SLOTS}) AS {slot}" for slot, sql in zip(slots, _CATEGORIES.values()))
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {hashed} FROM __THIS__"),
-        TargetEncoder(
-            inputCols=slots, outputCols=means, targetType="continuous", handleInvalid="keep", smoothing=smoothing
-        ),
-        VectorAssembler(inputCols=means, outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations, tol=1e-4),
-    ]
-    known = with_weather(flights.select(*SCHEDULE_COLUMNS, three_class_target()), daily_peaks(weather))
-    return Pipeline(stages=stages).fit(known.select(*SCHEDULE_COLUMNS, *MEASURES, "label"))
+    regression = LogisticRegression(
+        family="multinomial",
+        weightCol=COPIES,
+        regParam=1 / (c * rows),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-4,
+    )
+    fitted = regression.fit(hasher.transform(examples).select("features", three_class_target(), COPIES))
+    return PipelineModel([categorise, hasher, fitted])
 
 
 def with_forecast(flights: DataFrame, weather: DataFrame, model: PipelineModel) -> DataFrame:
     """Each flight exactly once, with the class ``PROBABILITIES``, all of them above zero."""
-    floor = 1e-12
-    probability = vector_to_array(F.col("probability"))
+    forecast = model.transform(with_weather(flights, daily_peaks(weather)))
     shares = [
-        (floor + (1 - len(PROBABILITIES) * floor) * probability[number]).alias(name)
+        F.greatest(F.col("shares")[number], F.lit(_LEAST_PROBABILITY)).alias(name)
         for number, name in enumerate(PROBABILITIES)
     ]
-    return model.transform(with_weather(flights, daily_peaks(weather))).select(*flights.columns, *shares)
+    return forecast.withColumn("shares", vector_to_array(F.col("probability"))).select(*flights.columns, *shares)

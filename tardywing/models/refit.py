@@ -1,27 +1,24 @@
 """Improving an existing linear model, which MLlib cannot do: it takes no starting weights or priors.
 
-The model has twelve weights, so Newton's method fits: one Spark aggregation per step yields the loss
+The model has twelve weights, so Newton's method fits: one distributed pass per step yields the loss
 with its gradient and Hessian, and about ten steps are enough.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tardywing.functions.delays import CATEGORIES
 from tardywing.models.features import FEATURES
-from tardywing.models.linear import PROBABILITIES, LinearModel, cross_entropy, with_prediction, with_probabilities
+from tardywing.models.linear import LinearModel
 from tardywing.models.logistic import MAX_ITERATIONS
 from tardywing.operators.tally import COPIES
 
 WEIGHTS_SHAPE = (len(CATEGORIES), len(FEATURES) + 1)
 
-_CLASS_PAIRS = list(combinations(range(WEIGHTS_SHAPE[0]), 2))
-_INPUT_PAIRS = list(combinations_with_replacement(range(WEIGHTS_SHAPE[1]), 2))
-
 
 @dataclass(frozen=True, eq=False)
 class Penalty:
@@ -78,39 +75,38 @@ def refit(
 
 def evaluate(examples: DataFrame, model: LinearModel, penalty: Penalty) -> Evaluation:
     """The objective of ``model`` and its derivatives, from one pass over the examples."""
-    classes, inputs = WEIGHTS_SHAPE
-    slopes = [
-        f"({p} - int(target = {number})) * x{index}" for number, p in enumerate(PROBABILITIES) for index in range(inputs)
-    ]
-    bends = [f"{PROBABILITIES[a]} * {PROBABILITIES[b]} * x{i} * x{j}" for a, b in _CLASS_PAIRS for i, j in _INPUT_PAIRS]
-    # Behind explode the weights are data rather than literals, so every step reuses one compiled plan.
-    with_model = examples.withColumn("model", F.explode(F.array(model.to_column())))
-    values = {f"x{index}": value for index, value in enumerate([*model.scaler.standardised(), F.lit(1.0)])}
-    sums = (
-        with_probabilities(with_prediction(with_model, F.col("model")))
-        .withColumns({**values, "loss": cross_entropy()})
-        .selectExpr(*[f"sum({COPIES} * {term})" for term in ("loss", *slopes, *bends)])
-        .first()
-    )
-    (loss,), gradient, bend_sums = np.split(np.array([value or 0.0 for value in sums]), [1, 1 + len(slopes)])
-
+    size = model.weights.size
+    (loss,), gradient, hessian = np.split(_summed_derivatives(examples, model), [1, 1 + size])
     distance = model.weights.ravel() - penalty.centre
     pull = penalty.curvature @ distance
-    hessian = _assemble_hessian(bend_sums) + penalty.curvature
-    return Evaluation(model, float(loss + distance @ pull / 2), gradient + pull, hessian)
-
-
-def _assemble_hessian(bend_sums: np.ndarray) -> np.ndarray:
-    """The softmax Hessian is the sum over class pairs of p_a p_b (e_a - e_b)(e_a - e_b)' times x x'."""
-    classes, inputs = WEIGHTS_SHAPE
-    hessian = np.zeros((classes * inputs, classes * inputs))
-    for (a, b), sums in zip(_CLASS_PAIRS, bend_sums.reshape(len(_CLASS_PAIRS), -1)):
-        moments = np.zeros((inputs, inputs))
-        for (i, j), value in zip(_INPUT_PAIRS, sums):
-            moments[i, j] = moments[j, i] = value
-        contrast = np.eye(classes)[a] - np.eye(classes)[b]
-        hessian += np.kron(np.outer(contrast, contrast), moments)
-    return hessian
+    objective = float(loss + distance @ pull / 2)
+    return Evaluation(model, objective, gradient + pull, hessian.reshape(size, size) + penalty.curvature)
+
+
+def _summed_derivatives(examples: DataFrame, model: LinearModel) -> np.ndarray:
+    """The cross-entropy, its gradient and its Hessian in one flat array. Each task sends back one such array."""
+    weights = model.weights
+    length = 1 + weights.size + weights.size**2
+
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, identity = np.zeros(length), np.eye(len(weights))
+        for batch in batches:
+            *features, target, copies = (column.to_numpy() for column in batch.columns)
+            inputs = np.column_stack([*features, np.ones(len(batch))])
+            scores = inputs @ weights.T
+            log_p = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            p, truth, weighted = np.exp(log_p), identity[target], inputs * copies[:, None]
+
+            loss = -copies @ (truth * log_p).sum(axis=1)
+            gradient = (p - truth).T @ weighted
+            spread = p[:, :, None] * (identity - p[:, None, :])
+            hessian = np.einsum("nab,nij->aibj", spread, weighted[:, :, None] * inputs[:, None, :], optimize=True)
+            sums += np.concatenate([[loss], gradient.ravel(), hessian.ravel()])
+        yield pa.RecordBatch.from_pydict({"sums": [sums]})
+
+    standardised = examples.select(*model.scaler.standardised(), "target", COPIES).toDF(*FEATURES, "target", COPIES)
+    parts = standardised.mapInArrow(partition_sums, "sums array<double>").collect()
+    return sum((np.array(part.sums) for part in parts), np.zeros(length))
 
 
 def _newton_step(at: Evaluation, damping: float) -> np.ndarray:

@@ -16,7 +16,7 @@ from tardywing.session import side_by_side
 _BINS = 128
 
 
-def fit_forest(examples: DataFrame, trees: int = 12, depth: int = 9, seed: int = SEED) -> PipelineModel:
+def fit_forest(examples: DataFrame, trees: int = 10, depth: int = 8, seed: int = SEED) -> PipelineModel:
     """A random forest for the three classes."""
     assembler, assembled = _assemble(examples)
     forest = RandomForestClassifier(weightCol=COPIES, numTrees=trees, maxDepth=depth, maxBins=_BINS, seed=seed)
@@ -24,7 +24,7 @@ def fit_forest(examples: DataFrame, trees: int = 12, depth: int = 9, seed: int =
 
 
 def fit_boosted(
-    examples: DataFrame, trees: int = 8, depth: int = 5, learning_rate: float = 0.5, seed: int = SEED
+    examples: DataFrame, trees: int = 5, depth: int = 5, learning_rate: float = 0.5, seed: int = SEED
 ) -> PipelineModel:
     """Gradient-boosted trees for the three classes.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.models.evaluation import accuracy
-from tardywing.models.features import with_target
+from tardywing.models.features import FEATURES, with_target
 from tardywing.models.registry import latest_model
 from tardywing.plans.incremental import deliveries
 from tardywing.plans.metrics import open_store
@@ -121,7 +121,7 @@ def stream_online_training(
     """Learn the delay model batch by batch from delivered flights, without rereading earlier batches."""
     workspace = Workspace(spark, output_dir)
     job = OnlineTrainer(spark, workspace.path("online_training"))
-    return job.catch_up(stream_in_batches(workspace, data_dir, "flights", batches))
+    return job.catch_up(stream_in_batches(workspace, data_dir, "flights", FEATURES, batches))
 
 
 def event_driven_retraining(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardywing.functions.dates import calendar_date, is_clock_time
+from tardywing.functions.keys import fingerprint
 from tardywing.operators.flights import completed, is_completed
 from tardywing.operators.tally import COPIES, tally
 from tardywing.schemas import DATE
@@ -29,27 +30,26 @@ def file_verdicts(load: CsvLoad) -> DataFrame:
 def faults_by_carrier(flights: DataFrame) -> DataFrame:
     """Per carrier: the rows that cleaning drops, and the bad dates, bad times and repeats that remain.
 
-    A repeat equals another row in all but ``received_at``. Remarks can be long, so they are compared
-    by their SHA-256 digest and never shuffled.
+    A repeat equals another row in all but ``received_at``. Rows are compared by their fingerprints,
+    so their long remarks are never shuffled.
     """
-    records = flights.drop("received_at")
-    if "remarks" in records.columns:
-        records = records.withColumn("remarks", F.unhex(F.sha2("remarks", 256)))
-
-    copies, kept = F.col(COPIES), is_completed()
-    has_valid_times = is_clock_time(F.col("dep_time")) & is_clock_time(F.col("arr_time"))
+    findings = flights.select(
+        "carrier",
+        *fingerprint(flights.drop("received_at").columns),
+        is_completed().alias("is_kept"),
+        calendar_date().isNull().alias("has_bad_date"),
+        (~is_clock_time(F.col("dep_time")) | ~is_clock_time(F.col("arr_time"))).alias("has_bad_time"),
+    )
+    copies, is_kept = F.col(COPIES), F.col("is_kept")
     counts = {
         "total_rows": copies,
-        "dropped_rows": F.when(~kept, copies),
-        "bad_dates": F.when(kept & calendar_date().isNull(), copies),
-        "bad_times": F.when(kept & ~has_valid_times, copies),
-        "repeats": F.when(kept, copies - 1),
+        "dropped_rows": F.when(~is_kept, copies),
+        "bad_dates": F.when(is_kept & F.col("has_bad_date"), copies),
+        "bad_times": F.when(is_kept & F.col("has_bad_time"), copies),
+        "repeats": F.when(is_kept, copies - 1),
     }
-    return (
-        tally(records)
-        .groupBy("carrier")
-        .agg(*[F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in counts.items()])
-    )
+    totals = [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in counts.items()]
+    return tally(findings).groupBy("carrier").agg(*totals)
 
 
 def merge_fanout(flights: DataFrame, weather: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -61,12 +62,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_shared_path(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing else uses, under ``tardywing/<purpose>`` in the shared folder."""
+    return f"{shared_folder(spark)}/tardywing/{purpose}/{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute a summary once into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint` for rows that grow with the data: compressed Parquet is many times smaller."""
+    path = new_shared_path(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside a ``with`` block; blocks lost with an executor are recomputed."""

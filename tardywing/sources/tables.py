@@ -58,9 +58,11 @@ class PartitionedTable:
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
-    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], cluster: bool = True) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``, which must stay within them.
 
+        Turn ``cluster`` off to save a shuffle if ``change`` leaves each partition's rows together.
+
         Swapping several folders is not atomic. The new rows are therefore stored aside first, and a
         swap that was interrupted is finished from there before the next change begins.
         """
@@ -68,13 +70,15 @@ class PartitionedTable:
         if not partitions:
             return
         stored = [name for name in partitions if exists(self.spark, f"{self.path}/{name}")]
-        changed = change(self.read(stored))
+        changed = change(self.read(stored)).select(*self.schema.names)
+        if cluster:
+            changed = self.clustered(changed)
         if stored:
-            overwrite_parquet(changed.select(*self.schema.names), self._pending_rows)
+            overwrite_parquet(changed, self._pending_rows)
             write_marker(self.spark, self._pending_marker, {"partitions": stored})
             self.recover()
         else:
-            self.put(self.clustered(changed))
+            self.put(changed)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of every key in ``changes``. A key must never change partition."""
@@ -94,7 +98,7 @@ class PartitionedTable:
         if not replaced:
             return
         rows = self.spark.read.schema(self.schema).parquet(self._pending_rows)
-        self.put(self.clustered(rows))
+        self.put(rows)
         # A dynamic overwrite leaves a partition alone if no rows are left for it.
         for emptied in sorted(set(replaced) - set(self.partitions_of(rows))):
             overwrite_parquet(rows.drop(*self.partition_by).limit(0), f"{self.path}/{emptied}")

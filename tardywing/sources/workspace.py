@@ -2,12 +2,11 @@
 
 import hashlib
 import os
-import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardywing.session import shared_folder
+from tardywing.session import new_shared_path
 from tardywing.sources.datasets import overwrite_parquet
 from tardywing.sources.warehouse import Warehouse
 
@@ -22,7 +21,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        root = root or f"{shared_folder(spark)}/tardywing-{uuid.uuid4().hex}"
+        root = root or new_shared_path(spark, "runs")
         self.spark = spark
         # The catalog and the file writers would resolve a relative path against different folders.
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)

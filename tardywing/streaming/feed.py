@@ -1,5 +1,9 @@
 """The live feed of departure, arrival and cancellation messages."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +25,22 @@ def each_message_once(feed: DataFrame, max_lateness: str | None = None) -> DataF
     ``max_lateness`` such as ``"7 days"``, a watermark frees the state of ids and windows that are
     older than that, and Spark discards messages that come later still.
     """
-    messages = feed.withColumn("event_time", to_instant(F.col("event_ts")))
+    messages = _without_nearby_copies(feed).withColumn("event_time", to_instant(F.col("event_ts")))
     if max_lateness is not None:
         messages = messages.withWatermark("event_time", max_lateness)
     return messages.dropDuplicates(["message_id", "event_time"])
+
+
+def _without_nearby_copies(feed: DataFrame) -> DataFrame:
+    """Drop the copies inside each Arrow batch.
+
+    Streaming deduplication has no map-side step, so a storm of redeliveries would otherwise be
+    shuffled whole to the one task that owns the message.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(first_of_each, feed.schema)

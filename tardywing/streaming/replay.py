@@ -1,6 +1,7 @@
 """Replaying stored history as a sequence of deliveries, to bring a new stream job up to date."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +13,20 @@ from tardywing.sources.tables import PartitionedTable
 from tardywing.sources.workspace import Workspace
 
 
-def stream_in_batches(workspace: Workspace, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input table as a stream that gets through its present files in about ``batches`` batches.
+def stream_in_batches(workspace: Workspace, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
+    """Columns of an input table as a stream that gets through its present files in about ``batches`` batches.
 
-    A batch holds whole files, so a table that is a single file is first copied into several.
+    A batch holds whole files, so the columns of a table that is a single file are first copied into several.
     """
     spark = workspace.spark
     if is_file(spark, f"{data_dir}/{name}.parquet"):
         copy = workspace.path("replay", f"{name}.parquet")
         if not exists(spark, f"{copy}/_SUCCESS"):
-            table = read_input(spark, data_dir, name)
-            table.repartition(max(batches, table.rdd.getNumPartitions())).write.parquet(copy, mode="overwrite")
+            table = read_input(spark, data_dir, name).select(*columns)
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(copy, mode="overwrite")
         data_dir = workspace.path("replay")
     files = len(read_input(spark, data_dir, name).inputFiles())
-    return stream_input(spark, data_dir, name, files_per_batch=math.ceil(files / batches))
+    return stream_input(spark, data_dir, name, files_per_batch=max(files // batches, 1)).select(*columns)
 
 
 def file_waves(archive: DataFrame, waves: int) -> list[DataFrame]:
