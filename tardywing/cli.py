@@ -9,6 +9,8 @@ from dataclasses import fields
 from datetime import datetime
 from typing import get_args
 
+from pyspark.sql import SparkSession
+
 from tardywing import plans
 from tardywing.daily.run import DailySettings, run_daily
 from tardywing.session import get_session
@@ -18,13 +20,13 @@ from tardywing.sources.workspace import Workspace
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, or on the process's own command line."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command in ``argv``, or on the process's own command line, in the given session or a new one."""
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tardywing").setLevel(logging.INFO)
     command = options.pop("command")
-    spark = get_session(f"tardywing {command}")
+    spark = spark or get_session(f"tardywing {command}")
 
     if command == "daily":
         settings = DailySettings(**{field.name: options.pop(field.name) for field in fields(DailySettings)})

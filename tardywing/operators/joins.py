@@ -90,9 +90,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
         keys = [*keys, "_tile_row", "_tile_column"]
 
     tasks = max(parallelism(left.sparkSession), math.ceil((matches or 0) / _ROWS_PER_TASK))
-    # Null fields of structs compare as equal, and one plain key lets the join reuse this shuffle.
-    left, right = (side.withColumn("_tile", F.struct(*keys)).repartition(tasks, "_tile") for side in (left, right))
-    return left.join(right.drop(*keys).hint("merge"), "_tile").drop("_tile", "_tile_row", "_tile_column")
+    return _join_in_tasks(left, right, keys, tasks).drop("_tile_row", "_tile_column")
+
+
+def _join_in_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """A null-safe inner join in exactly ``tasks`` tasks.
+
+    Spark reshuffles unless it joins on just the column that was partitioned by. So the keys' hash is
+    the only equality, and the keys themselves are confirmed by a range condition.
+    """
+
+    def hashed(side: DataFrame, name: str) -> DataFrame:
+        return side.withColumns({"_hash": row_hash(keys, "join"), name: F.struct(*keys)}).repartition(tasks, "_hash")
+
+    joined = hashed(left, "_left").join(hashed(right, "_right").drop(*keys).hint("merge"), "_hash")
+    return joined.where(F.col("_left").between(F.col("_right"), F.col("_right"))).drop("_hash", "_left", "_right")
 
 
 def _place_in_tiles(

@@ -1,0 +1,40 @@
+"""The skew-proof joins give the same rows as plain joins."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tardywing.operators.joins import join_null_safe, lookup_join, size_in_bytes, tiled_join
+from tardywing.session import small_frame
+from tests.support import bag, physical_plan
+
+
+def skewed(spark, rows, name):
+    """Half of the rows have the null key."""
+    key = F.when(F.col("id") % 2 == 0, F.col("id") % 14)
+    return spark.range(rows, numPartitions=4).select(key.alias("key"), F.col("id").alias(name))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_beyond_the_size_limit_is_salted_instead_of_broadcast(spark, how):
+    rows = skewed(spark, 100, "id")
+    lookup = small_frame(spark, [(None, "a"), (2, "b"), (2, "c"), (99, "d")], "key long, name string")
+
+    broadcast, salted = (lookup_join(rows, lookup, ["key"], how, limit) for limit in (1_000, 10))
+
+    assert "BroadcastHashJoin" in physical_plan(broadcast)
+    assert "Broadcast" not in physical_plan(salted)
+    assert bag(salted) == bag(broadcast) == bag(join_null_safe(rows, lookup, ["key"], how))
+
+
+def test_measured_size_includes_long_values(spark):
+    assert size_in_bytes(small_frame(spark, [(1, "x" * 1_000), (2, None)], "key int, text string")) == 1_032
+
+
+def test_tiles_cover_a_hot_key_exactly_once_and_share_out_its_matches(spark):
+    left, right = skewed(spark, 400, "a"), skewed(spark, 300, "b")
+
+    tiled = tiled_join(left, right, ["key"], tile_side=16)
+
+    assert bag(tiled) == bag(join_null_safe(left, right, ["key"]))
+    per_task = [row[1] for row in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
