@@ -16,7 +16,7 @@ from tardywing.operators.tally import expand
 from tardywing.reports.monthly import category_counts, in_month_order, monthly_chart, monthly_stats
 from tardywing.reports.publishing import publish_categories, published_categories
 from tardywing.session import checkpoint
-from tardywing.sources.csv_files import FLIGHT_LAYOUT, WEATHER_LAYOUT, load_csv, read_lines, require_usable_file
+from tardywing.sources.csv_files import FLIGHT_LAYOUT, WEATHER_LAYOUT, load_csv, read_lines
 from tardywing.sources.datasets import overwrite_csv
 from tardywing.sources.metric_store import MetricStore
 from tardywing.sources.warehouse import FACT_TABLE
@@ -25,6 +25,8 @@ from tardywing.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 # Where the stages leave their Parquet outputs in the workspace.
+FLIGHT_LANDING = "landing/flights"
+WEATHER_LANDING = "landing/weather"
 FLIGHTS = "staged/flights"
 WEATHER = "staged/weather"
 DEPARTURES = "staged/departures"
@@ -37,8 +39,7 @@ MODEL_REPORT = "reports/model_quality"
 
 def ingest_flights(workspace: Workspace, csv_path: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Figures:
     """Read flight CSV files and stage a sample of the completed flights' working columns."""
-    load = load_csv(read_lines(workspace.spark, csv_path), FLIGHT_LAYOUT, workspace.path("landing", "flights"))
-    require_usable_file(load)
+    load = load_csv(read_lines(workspace.spark, csv_path), FLIGHT_LAYOUT, workspace.path(FLIGHT_LANDING))
     read, usable = load.rows.agg(F.count("*"), F.count_if(is_completed())).first()
     staged = workspace.write(FLIGHTS, sample_rows(clean(load.rows), fraction, seed))
     return {"flights_read": read, "flights_clean": usable, "flights_sampled": staged.count()}
@@ -46,8 +47,7 @@ def ingest_flights(workspace: Workspace, csv_path: str, fraction: float = SAMPLE
 
 def ingest_weather(workspace: Workspace, csv_path: str) -> Figures:
     """Read the weather CSV file and stage its accepted lines."""
-    load = load_csv(read_lines(workspace.spark, csv_path), WEATHER_LAYOUT, workspace.path("landing", "weather"))
-    require_usable_file(load)
+    load = load_csv(read_lines(workspace.spark, csv_path), WEATHER_LAYOUT, workspace.path(WEATHER_LANDING))
     return {"weather_rows": workspace.write(WEATHER, load.rows.drop("file_id")).count()}
 
 

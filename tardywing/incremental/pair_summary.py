@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tardywing.operators.joins import lookup_join
 from tardywing.operators.pair_stats import daily_pair_totals, delay_histogram, summarise_pairs
 from tardywing.schemas import DATE
+from tardywing.session import checkpoint
 from tardywing.sources.tables import PartitionedTable
 
 _HISTOGRAMS = "year int, month int, day int, is_arrival boolean, delay double, copies long, load_no int"
@@ -20,15 +21,16 @@ class PairSummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._histograms = PartitionedTable(spark, f"{folder}/histograms", _HISTOGRAMS, ["load_no", "year"])
+        self._histograms = PartitionedTable(spark, f"{folder}/histograms", _HISTOGRAMS, ["year", "load_no"])
         self._summary = PartitionedTable(spark, f"{folder}/summary", _SUMMARY, ["year"])
 
     def update(self, flights: DataFrame, load_no: int) -> None:
         """Take in ``flights`` as load ``load_no`` and replace the figures of the dates they fall on."""
-        self._histograms.put(self._histograms.clustered(delay_histogram(flights).withColumn("load_no", F.lit(load_no))))
+        new = delay_histogram(flights).withColumn("load_no", F.lit(load_no))
+        self._histograms.put(self._histograms.clustered(new))
 
-        histograms = self._histograms.read()
-        touched = histograms.where(F.col("load_no") == load_no).select(*DATE).distinct()
+        touched = checkpoint(self._histograms.read().where(F.col("load_no") == load_no).select(*DATE).distinct())
+        histograms = self._histograms.read(self._histograms.partitions_of(touched, levels=1))
         totals = daily_pair_totals(lookup_join(histograms, touched, DATE, "left_semi"))
         figures = summarise_pairs(totals, [*DATE, "delay_category"])
         self._summary.upsert(figures.withColumn("load_no", F.lit(load_no)), DATE)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardywing.functions.delays import CATEGORIES, category_name
@@ -11,7 +11,7 @@ from tardywing.functions.numbers import ratio_or_zero
 from tardywing.models.features import FEATURES, Scaler
 from tardywing.models.linear import PROBABILITIES, LinearModel
 from tardywing.operators.flights import completed
-from tardywing.operators.tally import weight_of
+from tardywing.operators.tally import weight_of, weighted_mean
 from tardywing.schemas import DELAYS
 from tardywing.session import small_frame
 
@@ -23,11 +23,6 @@ def confusion(scored: DataFrame) -> DataFrame:
     return scored.groupBy("target", "prediction").agg(F.sum(weight_of(scored)).alias("n"))
 
 
-def weighted_mean(scored: DataFrame, value: Column) -> Column:
-    """Aggregate: the mean of ``value`` over the rows that ``scored`` stands for."""
-    return F.sum(weight_of(scored) * value.cast("double")) / F.sum(weight_of(scored))
-
-
 def accuracy(scored: DataFrame) -> Column:
     """Aggregate: the share of rows whose ``prediction`` is their ``target``."""
     return weighted_mean(scored, F.col("prediction") == F.col("target")).alias("accuracy")
@@ -83,6 +78,33 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def forecast_skill(forecast: DataFrame, by: str, resolution: int = 10_000) -> DataFrame:
+    """Per group of forecast rows: log loss, that of the best constant forecast, and how well ``p_late`` ranks.
+
+    ``late_auc`` is the area under the ROC curve of late flights against the others. Probabilities are
+    counted in steps of 1 / ``resolution`` and tie within a step, so no group is ever sorted whole.
+    """
+    own_probability = F.get(F.array(*PROBABILITIES), "target")
+    steps = forecast.groupBy(by, F.floor(F.col("p_late") * resolution).alias("step")).agg(
+        F.count("*").alias("n"),
+        F.sum(-F.log(own_probability)).alias("loss"),
+        *[F.count_if(F.col("target") == number).cast("double").alias(name) for number, name in enumerate(CATEGORIES)],
+    )
+    others, flights = F.col("n") - F.col("late"), F.sum("n")
+    outranked = F.sum(others).over(Window.partitionBy(by).orderBy("step")) - others / 2
+    shares = [F.sum(name) / flights for name in CATEGORIES]
+    return (
+        steps.withColumn("outranked", outranked)
+        .groupBy(by)
+        .agg(
+            flights.alias("flights"),
+            (F.sum("loss") / flights).alias("log_loss"),
+            sum(F.zeroifnull(-share * F.log(share)) for share in shares).alias("constant_log_loss"),
+            F.try_divide(F.sum(F.col("late") * F.col("outranked")), F.sum("late") * F.sum(others)).alias("late_auc"),
+        )
+    )
+
+
 def drift(flights: DataFrame, scaler: Scaler) -> DataFrame:
     """Per month and delay feature, its mean and spread in units of the scaler that a model was fitted with."""
     features = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tardywing.functions.delays import CATEGORIES, class_number, encode_category, total_delay
 from tardywing.operators.flights import completed
-from tardywing.operators.tally import COPIES, combine_tallies, weight_of
+from tardywing.operators.tally import COPIES, combine_tallies, weight_of, weighted_mean
 from tardywing.session import checkpoint, small_frame
 
 FEATURES = ("month", "dep_delay", "arr_delay")
@@ -68,17 +68,16 @@ class Scaler:
     @classmethod
     def fit(cls, examples: DataFrame) -> "Scaler":
         """The means and population deviations of a tally of examples; a constant feature has scale 1."""
-
-        def mean(value: Column) -> Column:
-            return F.sum(value.cast("double") * F.col(COPIES)) / F.sum(COPIES)
-
         # The mean of a constant is taken as it is, so that its deviation is exactly zero.
-        centres = [F.when(F.min(name) == F.max(name), F.min(name)).otherwise(mean(F.col(name))) for name in FEATURES]
+        centres = [
+            F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted_mean(examples, F.col(name)))
+            for name in FEATURES
+        ]
         means = tuple(examples.agg(*centres).first())
         if None in means:
             raise NoTrainingRowsError("there are no training rows")
         offsets = [F.col(name) - centre for name, centre in zip(FEATURES, means)]
-        variances = examples.agg(*[mean(offset * offset) for offset in offsets]).first()
+        variances = examples.agg(*[weighted_mean(examples, offset * offset) for offset in offsets]).first()
         return cls(means, tuple(math.sqrt(variance) or 1.0 for variance in variances))
 
     def standardised(self) -> list[Column]:

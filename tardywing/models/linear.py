@@ -64,8 +64,9 @@ class LinearModel:
     def unscaled(self) -> "LinearModel":
         """The same model with the scaler folded into the weights, so that they apply to raw features."""
         coefficients = self.coefficients / self.scaler.scales
+        intercepts = self.intercepts - coefficients @ self.scaler.means
         identity = Scaler((0.0,) * len(FEATURES), (1.0,) * len(FEATURES))
-        return LinearModel(identity, np.column_stack([coefficients, self.intercepts - coefficients @ self.scaler.means]))
+        return LinearModel(identity, np.column_stack([coefficients, intercepts]))
 
 
 def with_prediction(rows: DataFrame, model: Column) -> DataFrame:

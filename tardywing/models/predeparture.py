@@ -36,7 +36,9 @@ _HASH_SLOTS = 2**14
 _LEAST_PROBABILITY = 1e-12
 
 
-def fit_predeparture(flights: DataFrame, weather: DataFrame, c: float = 0.02, max_iterations: int = 40) -> PipelineModel:
+def fit_predeparture(
+    flights: DataFrame, weather: DataFrame, c: float = 0.02, max_iterations: int = 40
+) -> PipelineModel:
     """Fit to flights that have a ``target``. The pipeline includes all of its feature preparation.
 
     The small ``c`` keeps the weights of rare airports and carriers near zero until the data says otherwise.

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardywing.functions.dates import as_utc, utc_now
+from tardywing.functions.dates import utc_now
 from tardywing.models.linear import LinearModel
 from tardywing.operators.joins import lookup_join
 from tardywing.schemas import MODEL_WEIGHTS, SAVED_MODELS
@@ -69,11 +69,11 @@ class ModelRegistry:
             return small_frame(self.spark, [], SAVED_MODELS)
         return self.spark.read.schema(SAVED_MODELS).parquet(self.path)
 
-    def add(self, model: LinearModel, saved_at: datetime | None = None) -> int:
-        """Save ``model`` as a new version beside the earlier ones, and return its id."""
-        model_id = (self.versions().agg(F.max("model_id")).first()[0] or 0) + 1
-        row = (model_id, as_utc(saved_at or utc_now()), *model.to_row())
-        self._append(small_frame(self.spark, [row], SAVED_MODELS))
+    def add(self, model: LinearModel) -> int:
+        """Save ``model`` as the latest version, even if a clock has run ahead before, and return its id."""
+        last_id, last_saved = self.versions().agg(F.max("model_id"), F.max("saved_at")).first()
+        model_id, saved_at = (last_id or 0) + 1, max(utc_now(), last_saved or datetime.min)
+        self._append(small_frame(self.spark, [(model_id, saved_at, *model.to_row())], SAVED_MODELS))
         return model_id
 
     def _append(self, versions: DataFrame) -> None:

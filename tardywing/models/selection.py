@@ -10,11 +10,11 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tardywing.models.evaluation import accuracy, weighted_mean
+from tardywing.models.evaluation import accuracy
 from tardywing.models.features import FIRST_TEST_YEAR, Scaler, distinct_examples
 from tardywing.models.linear import LinearModel, cross_entropy, with_prediction
 from tardywing.models.logistic import fit_logistic
-from tardywing.operators.tally import COPIES, total_copies
+from tardywing.operators.tally import COPIES, total_copies, weighted_mean
 from tardywing.session import side_by_side, small_frame
 
 _SMALLEST_PROBABILITY = 1e-15
@@ -37,11 +37,9 @@ def compare_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _score_versions(examples: DataFrame, versions: Sequence[Row]) -> DataFrame:
-    candidates = [
-        F.struct(F.lit(row.model_id).cast("long").alias("model_id"), LinearModel.from_row(row).to_column().alias("model"))
-        for row in versions
-    ]
-    scored = with_prediction(examples.select("*", F.inline(F.array(*candidates))), F.col("model"))
+    candidates = [F.struct(F.lit(row.model_id).cast("long"), LinearModel.from_row(row).to_column()) for row in versions]
+    applied = examples.select("*", F.inline(F.array(*candidates)).alias("model_id", "model"))
+    scored = with_prediction(applied, F.col("model"))
     loss = F.least(cross_entropy(), -F.log(F.lit(_SMALLEST_PROBABILITY)))
     return scored.groupBy("model_id").agg(
         F.sum(COPIES).alias("flights"), accuracy(scored), weighted_mean(scored, loss).alias("log_loss")

@@ -36,6 +36,11 @@ def weight_of(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
 
 
+def weighted_mean(rows: DataFrame, value: Column) -> Column:
+    """Aggregate: the mean of ``value`` over all that ``rows`` stand for."""
+    return F.sum(weight_of(rows) * value.cast("double")) / F.sum(weight_of(rows))
+
+
 def total_copies(tallied: DataFrame) -> int:
     """The number of rows that a tally stands for."""
     return tallied.agg(F.sum(COPIES)).first()[0] or 0

@@ -27,7 +27,9 @@ from tardywing.plans.incremental import (
 from tardywing.plans.ingest import (
     arrival_status,
     clean_flights,
+    delivery_lateness,
     departure_status,
+    feed_lateness,
     flight_quality_report,
     ingest_flights,
     ingest_weather,
@@ -84,6 +86,7 @@ from tardywing.plans.training import (
     feature_importance,
     forest_delay_model,
     predeparture_delay_model,
+    predeparture_model_skill,
     scale_features,
     split_training_rows,
     train_delay_model,
@@ -100,6 +103,8 @@ __all__ = [
     "read_flight_files",
     "validate_flight_files",
     "flight_quality_report",
+    "delivery_lateness",
+    "feed_lateness",
     "clean_flights",
     "sample_flights",
     "departure_status",
@@ -154,6 +159,7 @@ __all__ = [
     "forest_delay_model",
     "boosted_delay_model",
     "predeparture_delay_model",
+    "predeparture_model_skill",
     "stream_flight_files",
     "stream_fact_flights",
     "stream_category_metrics",

@@ -82,6 +82,21 @@ LEFT JOIN kept k ON d.carrier IS NOT DISTINCT FROM k.carrier
 LEFT JOIN different u ON d.carrier IS NOT DISTINCT FROM u.carrier
 """
 
+DELIVERY_LAGS = f"""
+WITH lags AS (SELECT carrier, (received_at::DATE - {REAL_DATE})::INT AS days FROM flights),
+sorted AS (SELECT carrier, count(*) AS n, list(days ORDER BY days) AS d FROM lags WHERE days IS NOT NULL GROUP BY ALL)
+SELECT carrier, n AS records, d[(50 * n + 99) // 100] AS p50_days, d[(90 * n + 99) // 100] AS p90_days,
+       d[(99 * n + 99) // 100] AS p99_days, d[n] AS max_days
+FROM sorted
+"""
+
+REPORTING_LAGS = """
+SELECT kind, count(*) AS messages, count(*) FILTER (lag > 1) AS over_1h, count(*) FILTER (lag > 6) AS over_6h,
+       count(*) FILTER (lag > 24) AS over_24h, count(*) FILTER (lag > 72) AS over_72h, max(lag) AS max_hours
+FROM (SELECT DISTINCT *, epoch(sent_at - event_ts) / 3600 AS lag FROM flight_feed WHERE event_ts IS NOT NULL)
+GROUP BY ALL
+"""
+
 CLEANED_FLIGHTS = f"WITH {COMPLETED} SELECT {', '.join(WORKING_COLUMNS)} FROM completed"
 
 LABELLED_DEPARTURES = f"WITH {COMPLETED} SELECT year, month, day, dep_delay, dep_status FROM completed"

@@ -3,7 +3,9 @@
 from tardywing.plans.shared_sql import COMPLETED, LABELS, merged_of
 
 _STAMP = "SELECT 'last_update', NULL, '2025-02-01T06:00:00.250000'"
-_UNTOUCHED = "SELECT * FROM metric_store m ANTI JOIN updates u ON m.key = u.key AND m.field IS NOT DISTINCT FROM u.field"
+_UNTOUCHED = """
+SELECT * FROM metric_store m ANTI JOIN updates u ON m.key = u.key AND m.field IS NOT DISTINCT FROM u.field
+"""
 
 STORE_WITH_CATEGORY_COUNTS = f"""
 WITH {merged_of("staged_flights")},

@@ -32,7 +32,9 @@ CONFUSION_COUNTS = f"WITH {SCORED_BY_LATEST} SELECT target, prediction, count(*)
 PROBABILITY_BINS = f"""
 WITH {SCORED_BY_LATEST},
 bins AS (SELECT label, unnest(range(10))::INT AS bin FROM labels),
-binned AS (SELECT label, least(floor(10 * probability[number + 1]), 9) AS bin, target = number AS hit FROM scored, labels)
+binned AS (
+    SELECT label, least(floor(10 * probability[number + 1]), 9) AS bin, target = number AS hit FROM scored, labels
+)
 SELECT label, bins.bin, count(hit) AS n, count(*) FILTER (hit) AS hits
 FROM bins LEFT JOIN binned USING (label, bin) GROUP BY ALL
 """

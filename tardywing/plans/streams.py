@@ -1,7 +1,8 @@
 """Streaming jobs. Each processes the input that has arrived and stops.
 
 Run again with the same ``output_dir``, a job resumes from its checkpoint and takes only new files.
-To keep a stream running instead, call ``start`` on the class that the job uses.
+To keep a stream running instead, call ``start`` on the class that the job uses. No message is
+ever discarded for being late, unless a job is given a ``max_lateness`` such as ``"7 days"``.
 """
 
 from contextlib import ExitStack
@@ -23,7 +24,7 @@ from tardywing.sources.line_archive import deliver_new_files
 from tardywing.sources.workspace import Workspace
 from tardywing.streaming.boards import AirportBoard, CarrierMonitor
 from tardywing.streaming.deliveries import CategoryMetrics, FactAppender, FlightFileLoader
-from tardywing.streaming.matching import FlightMatcher
+from tardywing.streaming.matching import FlightMatcher, RecentFlightMatcher
 from tardywing.streaming.overdue import OverdueArrivals
 from tardywing.streaming.replay import FlightInbox, file_waves, stream_in_batches
 from tardywing.streaming.scoring import FlightScorer, ModelMonitor, NewestModelScorer
@@ -52,9 +53,15 @@ def stream_category_metrics(spark: SparkSession, data_dir: str, output_dir: str
     return job.catch_up(stream_input(spark, data_dir, "flights"))
 
 
-def stream_merge_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_merge_delays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """Match live departure and arrival messages of the same flight, and give its total delay and category."""
-    job = FlightMatcher(spark, Workspace(spark, output_dir).path("live_matches"))
+    workspace = Workspace(spark, output_dir)
+    if max_lateness is None:
+        job = FlightMatcher(spark, workspace.path("live_matches"))
+    else:
+        job = RecentFlightMatcher(spark, workspace.path("recent_matches"), max_lateness)
     return job.catch_up(stream_input(spark, data_dir, "flight_feed"))
 
 

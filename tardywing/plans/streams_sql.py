@@ -49,7 +49,8 @@ FROM statuses
 
 AIRPORT_HOURS = f"""
 WITH {_DELAYS}
-SELECT CASE kind WHEN 'departure' THEN origin ELSE dest END AS airport, kind, date_trunc('hour', event_ts) AS hour_start,
+SELECT CASE kind WHEN 'departure' THEN origin ELSE dest END AS airport, kind,
+       date_trunc('hour', event_ts) AS hour_start,
        count(*) FILTER (delay < 0) AS early, count(*) FILTER (delay BETWEEN 0 AND 15) AS on_time,
        count(*) FILTER (delay > 15) AS late, avg(delay) AS avg_delay
 FROM delays WHERE kind IN ('departure', 'arrival') GROUP BY ALL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.daily import stages
-from tardywing.models.evaluation import class_report, importances
+from tardywing.models.evaluation import class_report, forecast_skill, importances
 from tardywing.models.features import (
     FEATURES,
     FIRST_TEST_YEAR,
@@ -26,6 +26,7 @@ from tardywing.models.registry import ModelRegistry, latest_model
 from tardywing.models.selection import backtest, tune_regularisation
 from tardywing.models.trees import fit_boosted, fit_forest, with_tree_prediction
 from tardywing.operators.sampling import SEED, TEST_FRACTION, split_tally
+from tardywing.operators.tally import expand
 from tardywing.plans.facts import staged_pairs
 from tardywing.sources.datasets import read_input
 from tardywing.sources.workspace import Workspace
@@ -50,7 +51,7 @@ def split_training_rows(
     spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Build the model's features and class numbers, and split them repeatably into training and test rows."""
-    return split_tally(distinct_examples(_examples(spark, data_dir)), test_fraction, seed)
+    return expand(split_tally(distinct_examples(_examples(spark, data_dir)), test_fraction, seed))
 
 
 def scale_features(
@@ -67,7 +68,8 @@ def scale_features(
         Workspace(spark, output_dir).write("scaler", scaler.to_frame(spark))
         scaled = scaler.standardised()
     side = F.when(F.col("year") < first_test_year, "train").otherwise("test").alias("side")
-    return rows.select(side, "year", *FEATURES, *[value.alias(f"{name}_scaled") for name, value in zip(FEATURES, scaled)])
+    named = [value.alias(f"{name}_scaled") for name, value in zip(FEATURES, scaled)]
+    return rows.select(side, "year", *FEATURES, *named)
 
 
 def train_delay_model(
@@ -164,3 +166,10 @@ def predeparture_delay_model(
     model = fit_predeparture(train, weather)
     model.write().overwrite().save(Workspace(spark, output_dir).path("predeparture_model"))
     return with_forecast(test, weather, model)
+
+
+def predeparture_model_skill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
+) -> DataFrame:
+    """Tell for each later year whether the pre-departure forecast beats a constant one, and by how much."""
+    return forecast_skill(predeparture_delay_model(spark, data_dir, output_dir, first_test_year), by="year")

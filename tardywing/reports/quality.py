@@ -1,4 +1,6 @@
-"""Checks on delivered data: what cleaning drops, what it lets through, and how large the merge gets."""
+"""Checks on delivered data: its faults, its lateness, and how large the merge gets."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from tardywing.functions.dates import calendar_date, is_clock_time
 from tardywing.functions.keys import fingerprint
 from tardywing.operators.flights import completed, is_completed
+from tardywing.operators.percentiles import exact_percentiles
 from tardywing.operators.tally import COPIES, tally
 from tardywing.schemas import DATE
 from tardywing.sources.csv_files import CsvLoad
@@ -62,3 +65,23 @@ def merge_fanout(flights: DataFrame, weather: DataFrame) -> DataFrame:
         .agg(F.count_if("is_flight").alias("flights"), F.count_if(~F.col("is_flight")).alias("weather_rows"))
         .withColumns({"merged_rows": count * count * F.greatest(readings, F.lit(1)), "weather_state": state})
     )
+
+
+def delivery_lags(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per carrier, exact percentiles and the maximum of the days from a flight's date to its record's delivery."""
+    lag = F.datediff(F.col("received_at").cast("date"), calendar_date())
+    percentiles = exact_percentiles(flights.where(lag.isNotNull()), ["carrier"], lag, [*percents, 100])
+    names = {"n": "records", **{f"p{percent}": f"p{percent}_days" for percent in percents}, "p100": "max_days"}
+    return percentiles.withColumnsRenamed(names)
+
+
+def reporting_lags(feed: DataFrame, hours: Sequence[int] = (1, 6, 24, 72)) -> DataFrame:
+    """Per kind of message, how many were reported more than so many hours after their event.
+
+    These are the messages that a watermark of that length puts at risk.
+    """
+    seconds = (F.col("sent_at") - F.col("event_ts")).cast("decimal(18, 6)").cast("double")
+    messages = feed.dropna(subset="event_ts").select("message_id", "kind", (seconds / 3600).alias("lag")).distinct()
+    lag = F.col("lag")
+    beyond = [F.count_if(lag > limit).alias(f"over_{limit}h") for limit in hours]
+    return messages.groupBy("kind").agg(F.count("*").alias("messages"), *beyond, F.max(lag).alias("max_hours"))

@@ -1,10 +1,13 @@
 """Reading the input tables, and writing outputs that each run replaces whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tardywing.schemas import INPUT_TABLES
 from tardywing.sources.files import is_file
 
+FILES_PER_BATCH = 1_000
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder.
@@ -15,13 +18,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that takes every new file, in batches of bounded size.
+
+    By default Spark silently skips a file whose modification time is a week behind the newest one,
+    which would lose a late delivery that is moved into the folder.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream with its declared schema; files added to its folder are picked up."""
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(INPUT_TABLES[name]).parquet(path)
 
 
 def overwrite_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tardywing.operators.joins import join_null_safe
@@ -58,7 +57,9 @@ class PartitionedTable:
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
-    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], cluster: bool = True) -> None:
+    def rewrite(
+        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], cluster: bool = True
+    ) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``, which must stay within them.
 
         Turn ``cluster`` off to save a shuffle if ``change`` leaves each partition's rows together.

@@ -38,7 +38,9 @@ class WindowedFigures(BatchwiseJob):
 class AirportBoard(WindowedFigures):
     """Departures and arrivals by category, with their mean delay, per airport and clock hour."""
 
-    schema = "airport string, kind string, hour_start timestamp_ntz, early long, on_time long, late long, avg_delay double"
+    schema = (
+        "airport string, kind string, hour_start timestamp_ntz, early long, on_time long, late long, avg_delay double"
+    )
     groups = ("airport", "kind")
     start_column = "hour_start"
 

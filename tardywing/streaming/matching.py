@@ -3,16 +3,19 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tardywing.operators.flights import with_totals
 from tardywing.operators.joins import tiled_join
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.feed import ARRIVAL, DEPARTURE, timed_delays
-from tardywing.streaming.job import BatchwiseJob
+from tardywing.streaming.feed import ARRIVAL, DEPARTURE, each_message_once, timed_delays
+from tardywing.streaming.job import BatchwiseJob, StreamJob
+
+LONGEST_FLIGHT = timedelta(hours=24)
 
 _MESSAGES = """
     message_id long, flight_id long, kind string, carrier string, origin string, dest string,
@@ -21,7 +24,7 @@ _MESSAGES = """
 _MATCHES = """
     dep_message_id long, arr_message_id long, flight_id long, carrier string, origin string, dest string,
     dep_ts timestamp_ntz, arr_ts timestamp_ntz, dep_delay double, arr_delay double, total_delay double,
-    delay_category string, batch_no long
+    delay_category string
 """
 
 
@@ -33,11 +36,11 @@ class FlightMatcher(BatchwiseJob):
     its own messages, so old days cost nothing and a message of any lateness still finds its partners.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, longest: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, folder: str, longest: timedelta = LONGEST_FLIGHT):
         super().__init__(spark, folder)
         self._longest = longest
         self._log = PartitionedTable(spark, f"{folder}/messages", _MESSAGES, ["event_day", "batch_no"])
-        self._matches = PartitionedTable(spark, f"{folder}/matches", _MATCHES, ["batch_no"])
+        self._matches = PartitionedTable(spark, f"{folder}/matches", f"{_MATCHES}, batch_no long", ["batch_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = timed_delays(stream, DEPARTURE, ARRIVAL).withColumn("event_day", F.col("event_ts").cast("date"))
@@ -62,18 +65,54 @@ class FlightMatcher(BatchwiseJob):
 
     def _new_matches(self, messages: DataFrame) -> DataFrame:
         """New departures against all arrivals and old departures against new arrivals, in one join."""
-
-        def side(kind: str, prefix: str) -> DataFrame:
-            names = {"message_id": f"{prefix}_message_id", "event_ts": f"{prefix}_ts", "delay": f"{prefix}_delay"}
-            return messages.where(F.col("kind") == kind).drop("kind", "batch_no").withColumnsRenamed(names)
-
         departure_days = F.sequence((F.col("arr_ts") - self._longest).cast("date"), "event_day")
         departure_ages = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+        departures = _side(messages, DEPARTURE, *CODES, "event_day", "is_new")
         arrivals = (
-            side(ARRIVAL, "arr")
-            .drop(*CODES)
+            _side(messages, ARRIVAL, "event_day", "is_new")
             .withColumn("event_day", F.explode(departure_days))
             .withColumn("is_new", F.explode(departure_ages))
         )
-        candidates = tiled_join(side(DEPARTURE, "dep"), arrivals, ["flight_id", "event_day", "is_new"])
-        return with_totals(candidates.where(F.col("arr_ts").between(F.col("dep_ts"), F.col("dep_ts") + self._longest)))
+        candidates = tiled_join(departures, arrivals, ["flight_id", "event_day", "is_new"])
+        return with_totals(candidates.where(_follows("arr_ts", "dep_ts", self._longest)))
+
+
+class RecentFlightMatcher(StreamJob):
+    """The matches of ``FlightMatcher`` from a stream-stream join, among messages at most ``max_lateness`` late.
+
+    A batch reads no log, so this suits short trigger intervals. The watermark bounds the state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str, longest: timedelta = LONGEST_FLIGHT):
+        super().__init__(spark, folder)
+        self._max_lateness = max_lateness
+        self._longest = longest
+        self._path = f"{folder}/matches"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def unique(kind: str, *columns: Column | str) -> DataFrame:
+            return _side(each_message_once(timed_delays(stream, kind), self._max_lateness), kind, *columns)
+
+        departures = unique(DEPARTURE, *CODES, F.col("event_time").alias("dep_time"))
+        arrivals = unique(ARRIVAL, F.col("event_time").alias("arr_time"))
+        matches = departures.join(arrivals, "flight_id").where(_follows("arr_time", "dep_time", self._longest))
+        rows = with_totals(matches).drop("dep_time", "arr_time")
+        return rows.writeStream.format("parquet").option("path", self._path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(_MATCHES).parquet(self._path)
+
+
+def _side(messages: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
+    prefix = "dep" if kind == DEPARTURE else "arr"
+    return messages.where(F.col("kind") == kind).select(
+        "flight_id",
+        F.col("message_id").alias(f"{prefix}_message_id"),
+        F.col("event_ts").alias(f"{prefix}_ts"),
+        F.col("delay").alias(f"{prefix}_delay"),
+        *columns,
+    )
+
+
+def _follows(later: str, earlier: str, longest: timedelta) -> Column:
+    return F.col(later).between(F.col(earlier), F.col(earlier) + longest)

@@ -81,7 +81,8 @@ class OverdueArrivals(BatchwiseJob):
         )
         is_answered = (F.col("last_here") >= F.col("dep_ts")) | (F.col("first_next") <= F.col("due_ts"))
         return (
-            join_null_safe(departures.withColumn("slot", self._slot(F.col("dep_ts"))), slots, ["flight_id", "slot"], "left")
+            departures.withColumn("slot", self._slot(F.col("dep_ts")))
+            .transform(join_null_safe, slots, ["flight_id", "slot"], "left")
             .where(~is_answered.eqNullSafe(True))
             .select(*departures.columns)
         )

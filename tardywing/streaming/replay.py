@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.schemas import FLIGHTS
-from tardywing.sources.datasets import read_input, stream_input
+from tardywing.sources.datasets import file_stream, read_input, stream_input
 from tardywing.sources.files import exists, is_file, make_folder
 from tardywing.sources.tables import PartitionedTable
 from tardywing.sources.workspace import Workspace
 
 
-def stream_in_batches(workspace: Workspace, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
+def stream_in_batches(
+    workspace: Workspace, data_dir: str, name: str, columns: Sequence[str], batches: int
+) -> DataFrame:
     """Columns of an input table as a stream that gets through its present files in about ``batches`` batches.
 
     A batch holds whole files, so the columns of a table that is a single file are first copied into several.
@@ -53,4 +55,4 @@ class FlightInbox:
 
     def stream(self) -> DataFrame:
         """The flights of all deliveries, past and future."""
-        return self.spark.readStream.schema(FLIGHTS).option("recursiveFileLookup", "true").parquet(self.folder)
+        return file_stream(self.spark).schema(FLIGHTS).option("recursiveFileLookup", "true").parquet(self.folder)

@@ -35,9 +35,8 @@ class FlightStatus(BatchwiseJob):
         return stream.where(F.col("kind").isin(*_KINDS)).select(self._shard.alias("shard"), "flight_id", *by_kind)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._flights.rewrite(
-            self._flights.partitions_of(batch), lambda stored: _current(stored.select(*batch.columns).unionByName(batch))
-        )
+        shards = self._flights.partitions_of(batch)
+        self._flights.rewrite(shards, lambda stored: _current(stored.select(*batch.columns).unionByName(batch)))
 
     def read(self) -> DataFrame:
         return self._flights.read().drop(*_KINDS, "shard")

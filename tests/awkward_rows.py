@@ -8,6 +8,8 @@ _TICK = timedelta(microseconds=1)
 _LATE_EVENING = datetime(2024, 12, 27, 23, 45)
 # Clocks skip this time in the zone of the test session.
 _SKIPPED_HOUR = datetime(2024, 3, 10, 2, 15)
+_CODES = (None, "", "aaa", " AAA", "Ж")
+_REVISED = datetime(2025, 3, 1)
 _HEADER = "year,month,day,dep_time,dep_delay,arr_time,arr_delay,carrier,origin,dest"
 
 _COMPLETED = [
@@ -24,7 +26,7 @@ _COMPLETED = [
     flight(3.0, 4.0, month=2, day=29),
     flight(3.0, 4.0, year=2024, month=2, day=29),
     flight(30.0, 4.0, year=2013, month=13),
-    *[flight(20.0, -1.0, carrier=code, origin=code, dest=code, tailnum=code) for code in (None, "", "aaa", " AAA", "Ж")],
+    *[flight(20.0, -1.0, carrier=code, origin=code, dest=code, tailnum=code) for code in _CODES],
     *[flight(2.0, 2.0, day=18, dep_time=time, sched_dep_time=time) for time in (None, -1, 0, 875, 2359, 2400, 2401)],
     flight(4.0, 4.0, day=19, distance=NAN, air_time=60.0, remarks="é" * 5_000),
     flight(4.0, 4.0, day=19, distance=NAN, air_time=60.0, remarks="é" * 5_000, received_at=datetime(2024, 8, 1)),
@@ -71,7 +73,7 @@ _LINES = [
     *csv_file(
         -1,
         _HEADER,
-        "2020,1,2,517.0,1e1,+830,-.5, A ,\"B,\"\"C\",D\\",
+        '2020,1,2,517.0,1e1,+830,-.5, A ,"B,""C",D\\',
         "2020,1,2,517,1,830,2,A,B,C,",
         "2020,1,12.5,517,1,830,2,A,B,C",
         "2020,1,2,517,12d,830,2,A,B,C",
@@ -109,10 +111,10 @@ AWKWARD_ROWS = {
         {"year": 2022, "month": 2, "day": 29, "temp_c": 5.0},
     ],
     "weather_revisions": [
-        {"revision_id": -1, "revised_at": datetime(2025, 3, 1), "temp_c": 1.0},
-        {"revision_id": -2, "revised_at": datetime(2025, 3, 1), "temp_c": 2.0},
-        *[{"revision_id": -3, "revised_at": datetime(2025, 3, 1), "year": 2022, "month": 3, "day": 16, "temp_c": NAN}] * 2,
-        {"revision_id": -4, "revised_at": datetime(2025, 3, 1), "year": 0, "month": 0, "day": 0, "temp_c": 4.0},
+        {"revision_id": -1, "revised_at": _REVISED, "temp_c": 1.0},
+        {"revision_id": -2, "revised_at": _REVISED, "temp_c": 2.0},
+        *[{"revision_id": -3, "revised_at": _REVISED, "year": 2022, "month": 3, "day": 16, "temp_c": NAN}] * 2,
+        {"revision_id": -4, "revised_at": _REVISED, "year": 0, "month": 0, "day": 0, "temp_c": 4.0},
     ],
     "metric_store": [
         {"key": "airport:GONE", "field": None, "value": "kept"},

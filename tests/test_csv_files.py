@@ -63,8 +63,9 @@ def test_a_file_read_in_many_splits_is_bound_by_its_one_header(spark, inbox):
 
 def test_a_delivery_without_any_usable_file_fails_with_the_missing_column(spark, inbox):
     (inbox / "bad.csv").write_text(HEADER.replace(",origin", ""))
+    assert load(spark, inbox).rows.isEmpty()
     with pytest.raises(MissingColumnsError, match="origin"):
-        require_usable_file(load(spark, inbox))
+        require_usable_file(spark, str(inbox.parent / "loaded"))
 
 
 def test_a_long_archived_file_is_restored_in_ordered_pieces_with_headers(spark, tmp_path):

@@ -13,7 +13,9 @@ def exact(data_dir, sql, key_length):
 
 
 def test_sampled_monthly_report(spark, medium_dir):
-    sql = "SELECT month, delay_category, count(*), avg(total_delay), stddev_pop(total_delay) FROM completed GROUP BY ALL"
+    sql = """
+        SELECT month, delay_category, count(*), avg(total_delay), stddev_pop(total_delay) FROM completed GROUP BY ALL
+    """
     groups = exact(medium_dir, sql, 2)
     estimates = {row[:2]: row for row in plans.sampled_monthly_stats(spark, medium_dir).collect()}
 

@@ -60,5 +60,6 @@ def test_utc_times_ignore_the_session_zone(spark):
 
 
 def test_row_hash_tells_the_places_of_nulls_apart(spark):
-    first, second = small_frame(spark, [(None, 5), (5, None)], "a int, b int").select(row_hash(["a", "b"], "")).collect()
+    rows = small_frame(spark, [(None, 5), (5, None)], "a int, b int")
+    first, second = rows.select(row_hash(["a", "b"], "")).collect()
     assert first != second

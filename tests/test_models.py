@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tardywing import plans
-from tardywing.models.evaluation import class_report
+from tardywing.models.evaluation import class_report, forecast_skill
 from tardywing.models.features import FEATURES, NoTrainingRowsError, Scaler
 from tardywing.models.linear import PROBABILITIES, LinearModel, with_prediction
 from tardywing.models.logistic import fit_logistic
@@ -211,6 +211,19 @@ def test_forecast_beats_the_class_shares_and_copes_with_any_flight(spark, medium
     assert (forecast > 0).all(axis=None) and np.allclose(forecast.sum(axis=1), 1)
 
 
+def test_forecast_skill_by_hand(spark):
+    rows = [(1, 2, 0.1, 0.1, 0.8), (1, 2, 0.3, 0.3, 0.4), (1, 0, 0.3, 0.3, 0.4), (1, 0, 0.5, 0.4, 0.1)]
+    forecast = small_frame(spark, rows, "year int, target int, p_early double, p_on_time double, p_late double")
+    expected = (1, 4, -math.log(0.8 * 0.4 * 0.3 * 0.5) / 4, math.log(2), 3.5 / 4)
+    assert tuple(forecast_skill(forecast, "year").first()) == pytest.approx(expected)
+
+
+def test_forecast_has_skill_in_each_later_year(spark, medium_dir):
+    years = plans.predeparture_model_skill(spark, medium_dir).collect()
+    assert {row.year for row in years} == {2023, 2024}
+    assert all(row.log_loss < row.constant_log_loss and row.late_auc > 0.6 for row in years)
+
+
 def test_online_model_learns_from_several_batches_and_none_twice(spark, medium_dir, examples, tmp_path):
     result = plans.stream_online_training(spark, medium_dir, str(tmp_path)).toPandas()
 

@@ -1,6 +1,7 @@
 """Samples and splits have their exact size, are uniform, and do not depend on partitioning."""
 
 import math
+import statistics
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tardywing import plans
 from tardywing.operators.flights import clean
 from tardywing.operators.sampling import held_out_size, sample_rows, sample_size, sample_tally, split_tally
-from tardywing.operators.tally import numbered_copies, tally
+from tardywing.operators.tally import expand, numbered_copies, tally, total_copies
 from tardywing.plans import facts_sql, ingest_sql
 from tardywing.plans.shared_sql import LABELLED
 from tardywing.schemas import WORKING_COLUMNS
@@ -82,11 +83,31 @@ def test_split_is_independent_of_a_sample_with_the_same_seed(spark):
 
 def test_copies_of_a_hot_row_are_drawn_one_by_one(spark):
     rows = small_frame(spark, [("hot", 2_000_000), ("warm", 1_000_000), ("rare", 5)], "name string, copies long")
-    drawn = dict(sample_tally(rows).groupBy("name").count().collect())
+    drawn = dict(expand(sample_tally(rows)).groupBy("name").count().collect())
     assert sum(drawn.values()) == 300_000
     assert drawn["hot"] == pytest.approx(200_000, abs=1_500)
 
 
+def test_billions_of_copies_are_split_with_the_spread_of_a_uniform_draw(spark):
+    rows = spark.range(2_000).withColumn("copies", F.when(F.col("id") % 2 == 0, 10**7).otherwise(100).cast("long"))
+
+    def held_out(tallied):
+        return dict(split_tally(tallied).where("side = 'test'").groupBy("id").sum("copies").collect())
+
+    counts = held_out(rows)
+    assert counts == held_out(rows.repartition(3, "id"))
+    assert sum(counts.values()) == (10**10 + 10**5) // 5
+    for parity, copies in enumerate((10**7, 100)):
+        scores = [(counts[number] - 0.2 * copies) / math.sqrt(0.16 * copies) for number in range(parity, 2_000, 2)]
+        assert abs(statistics.mean(scores)) < 0.15 and 0.9 < statistics.stdev(scores) < 1.1
+
+
+@pytest.mark.parametrize("fraction", [0, 0.0001, 1])
+def test_extreme_fractions_of_a_hot_row(spark, fraction):
+    rows = small_frame(spark, [("hot", 30_000)], "name string, copies long")
+    assert total_copies(sample_tally(rows, fraction)) == sample_size(30_000, fraction)
+
+
 def test_copies_of_a_hot_row_are_spread_over_tasks(spark):
     copies = numbered_copies(small_frame(spark, [("hot", 100_001)], "name string, copies long"), run_length=500)
     per_task = [row[1] for row in copies.groupBy(F.spark_partition_id()).count().collect()]

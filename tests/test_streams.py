@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, lateness, restarts and repeated batches."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,8 +12,9 @@ from tardywing import plans
 from tardywing.plans import facts_sql, streams_sql
 from tardywing.sources.datasets import stream_input
 from tardywing.streaming.job import BatchwiseJob
+from tardywing.streaming.matching import RecentFlightMatcher
 from tardywing.streaming.status import FlightStatus
-from tests.support import assert_same_table, bag, data_files, message, run_sql, write_rows, write_tables
+from tests.support import assert_same_table, bag, data_files, flight, message, run_sql, write_rows, write_tables
 
 NOON = datetime(2024, 12, 25, 12)
 
@@ -75,6 +77,17 @@ def test_result_survives_disorder_restarts_and_a_repeated_batch(spark, awkward_t
     assert_same_table(result, run_sql(str(data), sql))
 
 
+def test_a_file_with_an_old_modification_time_is_still_loaded(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    write_tables(data, weather=[])
+    plans.stream_fact_flights(spark, deliver(data, "flights", [flight()]), output)
+    deliver(data, "flights", [flight()])
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(data / "flights.parquet" / "delivery-1.parquet", (long_ago, long_ago))
+
+    assert plans.stream_fact_flights(spark, str(data), output).count() == 2
+
+
 def test_late_message_joins_two_spells_across_midnight(spark, tmp_path):
     midnight, step = datetime(2024, 12, 26), timedelta(minutes=30)
     data, output = tmp_path / "data", tmp_path / "output"
@@ -113,6 +126,21 @@ def test_max_lateness_discards_only_messages_beyond_it(spark, tmp_path):
     assert bag(board.select("hour_start", "late")) == {(NOON, 1): 1, (NOON - timedelta(days=1), 1): 1}
 
 
+def test_matching_within_a_max_lateness_is_exact_and_frees_its_state(spark, awkward_tables, tmp_path):
+    data, job = tmp_path / "data", RecentFlightMatcher(spark, str(tmp_path / "output"), "10 days")
+    last_week = [row for row in awkward_tables["flight_feed"] if row["sent_at"] > datetime(2024, 12, 24)]
+    for delivery in scattered(last_week, 2):
+        deliver(data, "flight_feed", delivery)
+    job.catch_up(stream_input(spark, str(data), "flight_feed", files_per_batch=1))
+
+    next_month = [message(-n, 0, kind, datetime(2025, 2, 1)) for n, kind in enumerate(["departure", "arrival"])]
+    query = job.start(stream_input(spark, deliver(data, "flight_feed", next_month), "flight_feed"), every=None)
+    query.awaitTermination()
+
+    assert_same_table(job.read(), run_sql(str(data), streams_sql.MATCHED_MESSAGES))
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 4
+
+
 def test_flight_is_looked_up_in_its_own_shard(spark, tmp_path):
     feed = [message(1, 1, "departure", NOON), message(2, 50, "cancellation", NOON, delay=None)]
     job = FlightStatus(spark, str(tmp_path / "output"), shards=8, ids_per_block=10)
