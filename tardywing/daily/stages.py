@@ -12,9 +12,9 @@ from tardywing.models.features import labelled_merged
 from tardywing.models.logistic import fit_with_holdout
 from tardywing.operators.flights import arrivals, clean, completed, departures, is_completed
 from tardywing.operators.sampling import SAMPLE_FRACTION, SEED, TEST_FRACTION, sample_rows
-from tardywing.operators.tally import expand
 from tardywing.reports.monthly import category_counts, in_month_order, monthly_chart, monthly_stats
 from tardywing.reports.publishing import publish_categories, published_categories
+from tardywing.schemas import MERGED_COLUMNS
 from tardywing.session import checkpoint
 from tardywing.sources.csv_files import FLIGHT_LAYOUT, WEATHER_LAYOUT, load_csv, read_lines
 from tardywing.sources.datasets import overwrite_csv
@@ -61,9 +61,9 @@ def label_arrivals(workspace: Workspace, flights: DataFrame) -> Figures:
     return {"arrivals": workspace.write(ARRIVALS, arrivals(completed(flights))).count()}
 
 
-def merge(workspace: Workspace, pairs: DataFrame) -> Figures:
-    """Stage one row for each same-day pair in the tally ``pairs``."""
-    merged_rows = workspace.write(MERGED, expand(pairs)).count()
+def merge(workspace: Workspace, rows: DataFrame) -> Figures:
+    """Stage the merged rows: same-day pairs, or single flights, with their weather."""
+    merged_rows = workspace.write(MERGED, rows.select(*MERGED_COLUMNS)).count()
     logger.info("merged %d rows", merged_rows)
     return {"merged_rows": merged_rows}
 

@@ -19,20 +19,14 @@ def total_delay() -> Column:
     return F.col("dep_delay") + F.col("arr_delay")
 
 
-def _by_class(delay: Column, early: object, on_time: object, late: object) -> Column:
-    return (
-        F.when(delay < ON_TIME_FROM, early).when(delay <= ON_TIME_THROUGH, on_time).when(is_late(delay), late)
-    )
-
-
-def category(delay: Column) -> Column:
-    """``early`` below 0, ``on_time`` from 0 through 15, else ``late``; null for a null delay."""
-    return _by_class(delay, *CATEGORIES)
+def category(delay: Column, on_time_from: float = ON_TIME_FROM, on_time_through: float = ON_TIME_THROUGH) -> Column:
+    """``early``, ``on_time`` (by default from 0 through 15) or ``late``; null for a null delay."""
+    return _classify(delay, CATEGORIES, on_time_from, on_time_through)
 
 
 def class_number(delay: Column) -> Column:
     """The category of a delay as the models number it: early 0, on time 1, late 2."""
-    return _by_class(delay, EARLY, ON_TIME, LATE)
+    return _classify(delay, (EARLY, ON_TIME, LATE), ON_TIME_FROM, ON_TIME_THROUGH)
 
 
 def encode_category(label: Column) -> Column:
@@ -70,3 +64,8 @@ def delay_band(delay: Column) -> Column:
     """
     clamped = F.greatest(F.least(delay, F.lit(_MINUTES_PER_DAY)), F.lit(-_MINUTES_PER_DAY))
     return F.floor(clamped * _BANDS_PER_MINUTE)
+
+
+def _classify(delay: Column, labels: tuple, lowest: float, highest: float) -> Column:
+    below, within, above = labels
+    return F.when(delay < lowest, below).when(delay <= highest, within).when(delay > highest, above)

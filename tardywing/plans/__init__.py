@@ -7,7 +7,7 @@ one it writes to a new folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results as plain DuckDB SQL, which the tests compare the jobs with.
 """
 
-from tardywing.plans.daily import daily_delay_run, daily_run_restart
+from tardywing.plans.daily import daily_delay_run, daily_flight_run, daily_run_restart
 from tardywing.plans.facts import (
     analyze_monthly_delays,
     export_fact_database,
@@ -97,6 +97,7 @@ from tardywing.plans.training import (
 
 __all__ = [
     "daily_delay_run",
+    "daily_flight_run",
     "daily_run_restart",
     "ingest_flights",
     "ingest_weather",

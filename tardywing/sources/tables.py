@@ -42,7 +42,7 @@ class PartitionedTable:
     def partitions_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
         """The partitions into which ``rows`` fall, or only the first ``levels`` of their folders."""
         names = self.partition_by[:levels]
-        values = rows.select(*names).distinct().collect()
+        values = rows.select(*names).distinct().select(*[rows[name].cast("string") for name in names]).collect()
         return sorted(
             "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in zip(names, row))
             for row in values

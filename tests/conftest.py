@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 from tardywing.schemas import INPUT_TABLES
 from tardywing.session import get_session
 from tests.awkward_rows import AWKWARD_ROWS
+from tests.simulated import simulated_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a failed task as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -42,9 +44,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root: Path) -> str:
-    """About 30,000 flights: enough for the models and the sampling statistics."""
-    return str(data_root / "sf0.01")
+def simulated_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables that are large enough for the models and the sampling statistics."""
+    return write_tables(tmp_path_factory.mktemp("simulated"), **simulated_tables())
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,11 @@ from tardywing.cli import main
 from tardywing.daily import stages
 from tardywing.daily.progress import run_stages
 from tardywing.models.linear import LinearModel
-from tardywing.plans import ingest_sql
+from tardywing.plans import ingest_sql, streams_sql
+from tardywing.plans.shared_sql import same_date
 from tardywing.sources.metric_store import MetricStore
 from tardywing.sources.workspace import Workspace
-from tests.support import bag, data_files, run_sql, write_tables
+from tests.support import assert_same_table, bag, data_files, run_sql, write_tables
 
 
 class Script:
@@ -70,14 +71,14 @@ def test_an_empty_fact_table_gives_no_report(spark, tmp_path):
 
 
 def test_daily_run_and_a_second_one_that_fails_in_training_and_is_resumed(
-    spark, medium_dir, tmp_path, monkeypatch, capsys
+    spark, simulated_dir, tmp_path, monkeypatch, capsys
 ):
-    first = plans.daily_delay_run(spark, medium_dir, str(tmp_path)).first()
+    first = plans.daily_delay_run(spark, simulated_dir, str(tmp_path)).first()
 
-    lines = run_sql(medium_dir, ingest_sql.TYPED_FLIGHT_ROWS).to_pandas()
+    lines = run_sql(simulated_dir, ingest_sql.TYPED_FLIGHT_ROWS).to_pandas()
     assert first.flights_read == len(lines)
     assert first.flights_clean == len(lines.dropna(subset=["dep_delay", "arr_delay"]))
-    assert first.weather_rows == len(run_sql(medium_dir, ingest_sql.TYPED_WEATHER_ROWS))
+    assert first.weather_rows == len(run_sql(simulated_dir, ingest_sql.TYPED_WEATHER_ROWS))
     assert first.merged_rows >= first.flights_sampled == round(first.flights_clean / 10)
     assert first.report_flights == first.published_flights == first.fact_rows == round(first.merged_rows / 10)
     assert first.accuracy > 0.85
@@ -100,6 +101,19 @@ def test_daily_run_and_a_second_one_that_fails_in_training_and_is_resumed(
     assert {entry[0] for entry in bag(store.entries()) - published} == {"last_update"}
 
 
+def test_daily_run_per_flight_loads_every_usable_line_once_per_weather_row(spark, awkward_dir, tmp_path):
+    figures = plans.daily_flight_run(spark, awkward_dir, str(tmp_path)).first()
+
+    sql = f"""
+        SELECT f.month, delay_category, count(*) AS num_flights, avg(total_delay) AS avg_delay
+        FROM ({streams_sql.COMPLETED_FILE_FLIGHTS}) f
+        LEFT JOIN ({ingest_sql.TYPED_WEATHER_ROWS}) w ON {same_date("f", "w")}
+        GROUP BY ALL
+    """
+    assert_same_table(Workspace(spark, str(tmp_path)).read(stages.MONTHLY_STATS), run_sql(awkward_dir, sql))
+    assert figures.flights_clean == figures.flights_sampled <= figures.fact_rows == figures.published_flights
+
+
 def test_command_line_passes_a_jobs_own_options(spark, awkward_dir, tmp_path):
     main(["worst_routes", "--data-dir", awkward_dir, "--places", "2", "--result-dir", str(tmp_path / "result")], spark)
     assert {row.place for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {1, 2}

@@ -12,12 +12,12 @@ def exact(data_dir, sql, key_length):
     return {row[:key_length]: row[key_length:] for row in rows}
 
 
-def test_sampled_monthly_report(spark, medium_dir):
+def test_sampled_monthly_report(spark, simulated_dir):
     sql = """
         SELECT month, delay_category, count(*), avg(total_delay), stddev_pop(total_delay) FROM completed GROUP BY ALL
     """
-    groups = exact(medium_dir, sql, 2)
-    estimates = {row[:2]: row for row in plans.sampled_monthly_stats(spark, medium_dir).collect()}
+    groups = exact(simulated_dir, sql, 2)
+    estimates = {row[:2]: row for row in plans.sampled_monthly_stats(spark, simulated_dir).collect()}
 
     assert sum(row.sample_rows for row in estimates.values()) == round(sum(n for n, _, _ in groups.values()) / 10)
     assert all(key in estimates for key, (n, _, _) in groups.items() if n >= 200)
@@ -28,10 +28,10 @@ def test_sampled_monthly_report(spark, medium_dir):
         assert row.sample_rows < 100 or abs(row.est_avg_delay - mean) <= 6 * deviation / math.sqrt(row.sample_rows)
 
 
-def test_route_percentiles_are_values_at_nearly_the_right_place(spark, medium_dir):
+def test_route_percentiles_are_values_at_nearly_the_right_place(spark, simulated_dir):
     sql = "SELECT origin, dest, carrier, list(total_delay ORDER BY total_delay) FROM completed GROUP BY ALL"
-    groups = exact(medium_dir, sql, 3)
-    estimates = plans.approx_route_percentiles(spark, medium_dir).collect()
+    groups = exact(simulated_dir, sql, 3)
+    estimates = plans.approx_route_percentiles(spark, simulated_dir).collect()
 
     assert len(estimates) == len(groups)
     for row in estimates:

@@ -19,6 +19,7 @@ def test_both_limits_are_on_time(spark):
     delays = [-0.01, 0.0, 15.0, 15.01, None]
     assert results(spark, delays, "double", category) == ["early", "on_time", "on_time", "late", None]
     assert results(spark, delays, "double", class_number) == [0, 1, 1, 2, None]
+    assert results(spark, delays[:3], "double", lambda delay: category(delay, -5, 5)) == ["on_time", "on_time", "late"]
 
 
 def test_only_category_names_have_numbers(spark):

@@ -83,8 +83,8 @@ class Examples:
 
 
 @pytest.fixture(scope="module")
-def examples(medium_dir):
-    return Examples.read(medium_dir)
+def examples(simulated_dir):
+    return Examples.read(simulated_dir)
 
 
 def model_in(result, scaler):
@@ -120,8 +120,8 @@ def test_fit_copes_with_absent_classes(spark, targets):
     assert tuple(row.prediction for row in with_prediction(rows, model.to_column()).collect()) == targets
 
 
-def test_feature_importance_has_the_coefficients_of_the_minimiser(spark, medium_dir, examples):
-    result = plans.feature_importance(spark, medium_dir).toPandas()
+def test_feature_importance_has_the_coefficients_of_the_minimiser(spark, simulated_dir, examples):
+    result = plans.feature_importance(spark, simulated_dir).toPandas()
     expected = examples.minimiser().coefficients
 
     assert result.coefficient.to_numpy() == pytest.approx(expected.ravel(), abs=0.01 * np.abs(expected).max())
@@ -129,11 +129,11 @@ def test_feature_importance_has_the_coefficients_of_the_minimiser(spark, medium_
     assert result.importance_rank.tolist() == result.importance.rank(method="dense", ascending=False).tolist()
 
 
-def test_warm_start_reaches_the_minimum_and_saves_a_new_version(spark, medium_dir, examples, tmp_path):
-    saved = read_input(spark, medium_dir, "saved_models")
+def test_warm_start_reaches_the_minimum_and_saves_a_new_version(spark, simulated_dir, examples, tmp_path):
+    saved = read_input(spark, simulated_dir, "saved_models")
     _, start = latest_model(saved)
 
-    result = plans.warm_start_retrain(spark, medium_dir, str(tmp_path)).toPandas()
+    result = plans.warm_start_retrain(spark, simulated_dir, str(tmp_path)).toPandas()
 
     end = model_in(result, start.scaler)
     assert result.start_objective.tolist() == pytest.approx([examples.objective(start)] * 3)
@@ -154,8 +154,8 @@ def test_refit_recovers_from_a_confidently_wrong_start(spark):
     assert end.objective == pytest.approx(in_memory.objective(best), rel=1e-4)
 
 
-def test_backtest_matches_the_minimiser_year_by_year(spark, medium_dir, examples):
-    results = plans.backtest_delay_model(spark, medium_dir, first_year=2023, last_year=2025).collect()
+def test_backtest_matches_the_minimiser_year_by_year(spark, simulated_dir, examples):
+    results = plans.backtest_delay_model(spark, simulated_dir, first_year=2023, last_year=2025).collect()
 
     assert [row.test_year for row in results] == [2023, 2024]
     for row in results:
@@ -164,10 +164,10 @@ def test_backtest_matches_the_minimiser_year_by_year(spark, medium_dir, examples
         assert row.accuracy == pytest.approx(test.accuracy(train.minimiser()), abs=0.002)
 
 
-def test_tuning_matches_the_minimisers_and_saves_the_best(spark, medium_dir, examples, tmp_path):
+def test_tuning_matches_the_minimisers_and_saves_the_best(spark, simulated_dir, examples, tmp_path):
     train, test = examples.where("year < 2023"), examples.where("year >= 2023")
 
-    results = plans.tune_delay_model(spark, medium_dir, str(tmp_path)).collect()
+    results = plans.tune_delay_model(spark, simulated_dir, str(tmp_path)).collect()
 
     expected = {exponent: test.losses(train.minimiser(c=10.0**exponent)).mean() for exponent in range(-2, 2)}
     assert {row.c_exponent: row.log_loss for row in results} == pytest.approx(expected, rel=0.01)
@@ -176,9 +176,9 @@ def test_tuning_matches_the_minimisers_and_saves_the_best(spark, medium_dir, exa
     assert test.losses(saved).mean() == pytest.approx(min(row.log_loss for row in results))
 
 
-def test_pair_model_is_reported_on_a_fifth_of_the_pairs(spark, medium_dir):
-    pairs = len(run_sql(medium_dir, f"{facts_sql.MERGED_PAIRS} WHERE month IS NOT NULL"))
-    report = plans.train_delay_model(spark, medium_dir).toPandas().set_index("label")
+def test_pair_model_is_reported_on_a_fifth_of_the_pairs(spark, simulated_dir):
+    pairs = len(run_sql(simulated_dir, f"{facts_sql.MERGED_PAIRS} WHERE month IS NOT NULL"))
+    report = plans.train_delay_model(spark, simulated_dir).toPandas().set_index("label")
 
     assert report.support[["early", "on_time", "late"]].sum() == report.support["accuracy"] == math.ceil(pairs / 5)
     assert report.recall["weighted_avg"] == pytest.approx(report.recall["accuracy"])
@@ -186,8 +186,8 @@ def test_pair_model_is_reported_on_a_fifth_of_the_pairs(spark, medium_dir):
 
 
 @pytest.mark.parametrize("job", [plans.train_flight_model, plans.forest_delay_model, plans.boosted_delay_model])
-def test_reloaded_model_predicts_every_class_of_the_later_years(spark, medium_dir, examples, job):
-    result = job(spark, medium_dir).toPandas()
+def test_reloaded_model_predicts_every_class_of_the_later_years(spark, simulated_dir, examples, job):
+    result = job(spark, simulated_dir).toPandas()
     is_right = result.prediction == result.target
 
     assert len(result) == len(examples.where("year >= 2023").rows)
@@ -195,8 +195,8 @@ def test_reloaded_model_predicts_every_class_of_the_later_years(spark, medium_di
     assert is_right.groupby(result.target).mean().min() >= 0.9
 
 
-def test_forecast_beats_the_class_shares_and_copes_with_any_flight(spark, medium_dir, awkward_dir, examples, tmp_path):
-    result = plans.predeparture_delay_model(spark, medium_dir, str(tmp_path)).toPandas()
+def test_forecast_beats_the_class_shares_and_scores_any_flight(spark, simulated_dir, awkward_dir, examples, tmp_path):
+    result = plans.predeparture_delay_model(spark, simulated_dir, str(tmp_path)).toPandas()
 
     own = result[list(PROBABILITIES)].to_numpy()[np.arange(len(result)), result.target]
     shares = examples.where("year < 2023").rows.target.value_counts(normalize=True)
@@ -218,28 +218,28 @@ def test_forecast_skill_by_hand(spark):
     assert tuple(forecast_skill(forecast, "year").first()) == pytest.approx(expected)
 
 
-def test_forecast_has_skill_in_each_later_year(spark, medium_dir):
-    years = plans.predeparture_model_skill(spark, medium_dir).collect()
+def test_forecast_has_skill_in_each_later_year(spark, simulated_dir):
+    years = plans.predeparture_model_skill(spark, simulated_dir).collect()
     assert {row.year for row in years} == {2023, 2024}
     assert all(row.log_loss < row.constant_log_loss and row.late_auc > 0.6 for row in years)
 
 
-def test_online_model_learns_from_several_batches_and_none_twice(spark, medium_dir, examples, tmp_path):
-    result = plans.stream_online_training(spark, medium_dir, str(tmp_path)).toPandas()
+def test_online_model_learns_from_several_batches_and_none_twice(spark, simulated_dir, examples, tmp_path):
+    result = plans.stream_online_training(spark, simulated_dir, str(tmp_path)).toPandas()
 
     assert len(list(tmp_path.glob("online_training/checkpoint/commits/[0-9]*"))) >= 3
     assert result.rows_seen.tolist() == np.bincount(examples.rows.target).tolist()
     assert examples.accuracy(model_in(result, Scaler((0, 0, 0), (1, 1, 1)))) >= 0.98
 
     trainer = OnlineTrainer(spark, str(tmp_path / "online_training"))
-    trainer.write_batch(trainer.prepare(read_input(spark, medium_dir, "flights")), batch_no=2)
-    assert plans.stream_online_training(spark, medium_dir, str(tmp_path)).toPandas().equals(result)
+    trainer.write_batch(trainer.prepare(read_input(spark, simulated_dir, "flights")), batch_no=2)
+    assert plans.stream_online_training(spark, simulated_dir, str(tmp_path)).toPandas().equals(result)
 
 
-def test_running_scorer_switches_to_each_retrained_model(spark, medium_dir, examples):
-    first_id, _ = latest_model(read_input(spark, medium_dir, "saved_models"))
+def test_running_scorer_switches_to_each_retrained_model(spark, simulated_dir, examples):
+    first_id, _ = latest_model(read_input(spark, simulated_dir, "saved_models"))
 
-    served = plans.event_driven_retraining(spark, medium_dir).orderBy("first_received_at").collect()
+    served = plans.event_driven_retraining(spark, simulated_dir).orderBy("first_received_at").collect()
 
     assert len(served) == 3 and first_id == served[0].model_id < served[1].model_id < served[2].model_id
     assert sum(row.flights for row in served) == len(examples.rows)

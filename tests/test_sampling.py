@@ -44,20 +44,20 @@ def test_tiny_samples_have_their_exact_size(spark, rows, fraction):
     assert sample_rows(spark.range(rows), fraction).count() == sample_size(rows, fraction)
 
 
-def test_flight_sample_is_uniform_and_depends_on_the_seed_alone(spark, medium_dir):
-    population = run_sql(medium_dir, ingest_sql.CLEANED_FLIGHTS)
-    sample = plans.sample_flights(spark, medium_dir)
+def test_flight_sample_is_uniform_and_depends_on_the_seed_alone(spark, simulated_dir):
+    population = run_sql(simulated_dir, ingest_sql.CLEANED_FLIGHTS)
+    sample = plans.sample_flights(spark, simulated_dir)
     assert_uniform_sample(sample, population, round(len(population) / 10), "year", "month", "carrier", "origin")
 
-    reshuffled = clean(read_input(spark, medium_dir, "flights")).repartition(7, "dest")
+    reshuffled = clean(read_input(spark, simulated_dir, "flights")).repartition(7, "dest")
     assert bag(sample_rows(reshuffled)) == bag(sample)
     assert bag(sample_rows(reshuffled, seed=43)) != bag(sample)
 
 
-def test_ingest_stages_a_tenth_of_the_usable_lines(spark, medium_dir):
+def test_ingest_stages_a_tenth_of_the_usable_lines(spark, simulated_dir):
     usable = f"SELECT {', '.join(WORKING_COLUMNS)} FROM ({ingest_sql.TYPED_FLIGHT_ROWS})"
-    population = run_sql(medium_dir, f"{usable} WHERE dep_delay + arr_delay IS NOT NULL")
-    sample = plans.ingest_flights(spark, medium_dir)
+    population = run_sql(simulated_dir, f"{usable} WHERE dep_delay + arr_delay IS NOT NULL")
+    sample = plans.ingest_flights(spark, simulated_dir)
     assert_uniform_sample(sample, population, round(len(population) / 10), "month", "origin")
 
 
