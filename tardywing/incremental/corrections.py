@@ -41,7 +41,8 @@ class CurrentFlights:
 
         def keep_latest(stored: DataFrame) -> DataFrame:
             candidates = stored.select(*versions.columns).unionByName(versions)
-            return with_totals(latest_per_key(candidates, FLIGHT_KEY, VERSION_ORDER))
+            current = with_totals(latest_per_key(candidates, FLIGHT_KEY, VERSION_ORDER))
+            return self._table.clustered(current, sized_like=candidates)
 
         self._table.rewrite(self._table.partitions_of(versions), keep_latest)
 

@@ -49,13 +49,18 @@ def split_by_year(rows: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> tu
     return rows.where(F.col("year") < first_test_year), rows.where(F.col("year") >= first_test_year)
 
 
+def example_tally(rows: DataFrame, *keep: str) -> DataFrame:
+    """The tally of features, target and the columns to ``keep``, from labelled rows or a tally of them."""
+    return combine_tallies(rows.select(*keep, *FEATURES, "target", weight_of(rows).alias(COPIES)))
+
+
 def distinct_examples(rows: DataFrame, *keep: str) -> DataFrame:
-    """The checkpointed tally of features and target, from labelled rows or a tally of them.
+    """The checkpointed :func:`example_tally`, to which models are fitted.
 
     Fitting with ``copies`` as weights gives the same model as fitting to the rows, but every
     iteration then reads the distinct examples instead of the flights.
     """
-    return checkpoint(combine_tallies(rows.select(*keep, *FEATURES, "target", weight_of(rows).alias(COPIES))))
+    return checkpoint(example_tally(rows, *keep))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from tardywing.models.linear import PROBABILITIES
 from tardywing.operators.tally import COPIES, tally, total_copies
 from tardywing.operators.weather import daily_peaks, with_weather
 from tardywing.schemas import CODES, DATE
-from tardywing.session import spill
+from tardywing.session import materialise
 
 SCHEDULE_COLUMNS = (*DATE, "sched_dep_time", *CODES)
 
@@ -50,7 +50,7 @@ def fit_predeparture(
     )
 
     categorised = categorise.transform(with_weather(flights, daily_peaks(weather)))
-    examples = spill(tally(categorised.select(*_CATEGORIES, "target")))
+    examples = materialise(tally(categorised.select(*_CATEGORIES, "target")))
     rows = total_copies(examples)
     if not rows:
         raise NoTrainingRowsError("there are no training rows")

@@ -14,6 +14,7 @@ from tardywing.models.features import (
     NoTrainingRowsError,
     Scaler,
     distinct_examples,
+    example_tally,
     labelled,
     split_by_year,
     with_target,
@@ -51,7 +52,7 @@ def split_training_rows(
     spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Build the model's features and class numbers, and split them repeatably into training and test rows."""
-    return expand(split_tally(distinct_examples(_examples(spark, data_dir)), test_fraction, seed))
+    return expand(split_tally(example_tally(_examples(spark, data_dir)), test_fraction, seed))
 
 
 def scale_features(

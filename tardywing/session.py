@@ -73,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint` for rows that grow with the data: compressed Parquet is many times smaller."""
     path = new_shared_path(rows.sparkSession, "scratch")
     rows.write.parquet(path)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tardywing.operators.clustering import cluster_by
 from tardywing.operators.joins import join_null_safe
 from tardywing.session import cached, small_frame
 from tardywing.sources.datasets import overwrite_parquet
@@ -50,20 +51,16 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        overwrite_parquet(self.clustered(rows.select(*self.schema.names)), self.path, *self.partition_by)
+        overwrite_parquet(self.clustered(rows, sized_like=rows), self.path, *self.partition_by)
 
     def put(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall by these rows, so a repeat changes nothing."""
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
-    def rewrite(
-        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], cluster: bool = True
-    ) -> None:
+    def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``, which must stay within them.
 
-        Turn ``cluster`` off to save a shuffle if ``change`` leaves each partition's rows together.
-
         Swapping several folders is not atomic. The new rows are therefore stored aside first, and a
         swap that was interrupted is finished from there before the next change begins.
         """
@@ -72,8 +69,6 @@ class PartitionedTable:
             return
         stored = [name for name in partitions if exists(self.spark, f"{self.path}/{name}")]
         changed = change(self.read(stored)).select(*self.schema.names)
-        if cluster:
-            changed = self.clustered(changed)
         if stored:
             overwrite_parquet(changed, self._pending_rows)
             write_marker(self.spark, self._pending_marker, {"partitions": stored})
@@ -83,15 +78,17 @@ class PartitionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of every key in ``changes``. A key must never change partition."""
+
+        def merge(stored: DataFrame) -> DataFrame:
+            unchanged = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+            return self.clustered(unchanged.unionByName(changes))
+
         with cached(changes):
-            self.rewrite(
-                self.partitions_of(changes),
-                lambda stored: join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(changes),
-            )
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each partition gets few files; Spark splits oversized partitions."""
-        return rows.hint("rebalance", *self.partition_by)
+            self.rewrite(self.partitions_of(changes), merge)
+
+    def clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """The table's columns of ``rows``, arranged for writing by :func:`cluster_by`."""
+        return cluster_by(rows.select(*self.schema.names), self.partition_by, sized_like)
 
     def recover(self) -> None:
         """Finish the swap of a ``rewrite`` whose rows are stored aside, if there is one."""

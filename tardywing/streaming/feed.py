@@ -1,6 +1,8 @@
 """The live feed of departure, arrival and cancellation messages."""
 
+import math
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,13 @@ def timed_delays(feed: DataFrame, *kinds: str) -> DataFrame:
     return feed.where(F.col("kind").isin(*kinds) & F.col("event_ts").isNotNull() & has_value(F.col("delay")))
 
 
+def days_around(messages: DataFrame, before: timedelta, after: timedelta = timedelta(0)) -> DataFrame:
+    """Every ``event_day`` that an event up to ``before`` earlier or ``after`` later than a message can fall on."""
+    back, ahead = (math.ceil(span / timedelta(days=1)) for span in (before, after))
+    days = F.sequence(F.date_sub("event_day", back), F.date_add("event_day", ahead))
+    return messages.select(F.explode(days).alias("event_day"))
+
+
 def each_message_once(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Drop redeliveries, and add ``event_time``, the zoned form of ``event_ts`` on which windows are built.
 

@@ -1,6 +1,5 @@
 """Matching each live departure with the arrivals of the same flight."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tardywing.operators.joins import tiled_join
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.feed import ARRIVAL, DEPARTURE, each_message_once, timed_delays
+from tardywing.streaming.feed import ARRIVAL, DEPARTURE, days_around, each_message_once, timed_delays
 from tardywing.streaming.job import BatchwiseJob, StreamJob
 
 LONGEST_FLIGHT = timedelta(hours=24)
@@ -47,13 +46,11 @@ class FlightMatcher(BatchwiseJob):
         return messages.select("message_id", "flight_id", "kind", *CODES, "event_ts", "delay", "event_day")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        reach = math.ceil(self._longest / timedelta(days=1))
-        nearby = F.explode(F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", reach)))
-        days = self._log.partitions_of(batch.select(nearby.alias("event_day")), levels=1)
-
+        days = self._log.partitions_of(days_around(batch, self._longest, self._longest), levels=1)
         seen = self._log.read(days).where(F.col("batch_no") < batch_no)
-        unseen = batch.distinct().join(seen, "message_id", "left_anti")
-        self._log.put(self._log.clustered(unseen.withColumn("batch_no", F.lit(batch_no))))
+        arrived = batch.withColumn("batch_no", F.lit(batch_no))
+        unseen = arrived.distinct().join(seen, "message_id", "left_anti")
+        self._log.put(self._log.clustered(unseen, sized_like=arrived))
 
         known = self._log.read(days).withColumn("is_new", F.col("batch_no") == batch_no)
         changed_flights = known.where("is_new").select("flight_id").distinct()

@@ -1,6 +1,5 @@
 """Departures that no arrival or cancellation follows in time."""
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from tardywing.operators.joins import join_null_safe
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.feed import ARRIVAL, CANCELLATION, DEPARTURE
+from tardywing.streaming.feed import ARRIVAL, CANCELLATION, DEPARTURE, days_around
 from tardywing.streaming.job import BatchwiseJob
 
 _ENDINGS = "flight_id long, event_ts timestamp_ntz, event_day date, batch_no long"
@@ -41,25 +40,21 @@ class OverdueArrivals(BatchwiseJob):
         return messages.select("message_id", "flight_id", "kind", *CODES, "event_ts", event_day)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        reach = math.ceil(self._patience / timedelta(days=1))
+        ended = batch.where(F.col("kind") != DEPARTURE).withColumn("batch_no", F.lit(batch_no))
+        departed = (
+            batch.where(F.col("kind") == DEPARTURE)
+            .withColumns({"dep_ts": F.col("event_ts"), "due_ts": F.col("event_ts") + self._patience})
+            .select(*self._waiting.schema.names)
+        )
 
-        def days_through(days_after: int) -> list[str]:
-            span = F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", days_after))
-            return self._waiting.partitions_of(batch.select(F.explode(span).alias("event_day")))
+        def still_waiting(stored: DataFrame) -> DataFrame:
+            days = self._endings.partitions_of(days_around(batch, self._patience, self._patience), levels=1)
+            unanswered = self._unanswered(stored.unionByName(departed).distinct(), self._endings.read(days))
+            return self._waiting.clustered(unanswered)
 
         with cached(batch):
-            ended = batch.where(F.col("kind") != DEPARTURE).select("flight_id", "event_ts", "event_day").distinct()
-            self._endings.put(self._endings.clustered(ended.withColumn("batch_no", F.lit(batch_no))))
-
-            departed = (
-                batch.where(F.col("kind") == DEPARTURE)
-                .withColumns({"dep_ts": F.col("event_ts"), "due_ts": F.col("event_ts") + self._patience})
-                .select(*self._waiting.schema.names)
-            )
-            endings = self._endings.read(days_through(reach))
-            self._waiting.rewrite(
-                days_through(0), lambda stored: self._unanswered(stored.unionByName(departed).distinct(), endings)
-            )
+            self._endings.put(self._endings.clustered(ended, sized_like=ended))
+            self._waiting.rewrite(self._waiting.partitions_of(days_around(batch, self._patience)), still_waiting)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The unanswered departures whose deadline lies before ``as_of``; without it, all deadlines have passed."""

@@ -65,7 +65,7 @@ class DelaySpells(WindowedFigures):
         with cached(self._chain(slots).where(is_open)) as current:
             self._spells.rewrite(
                 self._spells.partitions_of(outdated.unionByName(current)),
-                lambda stored: stored.where(~is_open).unionByName(current),
+                lambda stored: self._spells.clustered(stored.where(~is_open).unionByName(current)),
             )
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tardywing.functions.numbers import nan_to_null
 from tardywing.operators.flights import with_totals
+from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
 from tardywing.streaming.feed import ARRIVAL, CANCELLATION, DEPARTURE
 from tardywing.streaming.job import BatchwiseJob
@@ -35,8 +36,12 @@ class FlightStatus(BatchwiseJob):
         return stream.where(F.col("kind").isin(*_KINDS)).select(self._shard.alias("shard"), "flight_id", *by_kind)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        shards = self._flights.partitions_of(batch)
-        self._flights.rewrite(shards, lambda stored: _current(stored.select(*batch.columns).unionByName(batch)))
+        def merge(stored: DataFrame) -> DataFrame:
+            messages = stored.select(*batch.columns).unionByName(batch)
+            return self._flights.clustered(_current(messages), sized_like=messages)
+
+        with cached(batch):
+            self._flights.rewrite(self._flights.partitions_of(batch), merge)
 
     def read(self) -> DataFrame:
         return self._flights.read().drop(*_KINDS, "shard")

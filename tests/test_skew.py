@@ -1,10 +1,11 @@
-"""The skew-proof joins give the same rows as plain joins."""
+"""The skew-proof joins and shuffles give the same rows as plain ones, and spread a hot key."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from tardywing.operators.clustering import cluster_by
 from tardywing.operators.joins import join_null_safe, lookup_join, size_in_bytes, tiled_join
-from tardywing.session import small_frame
+from tardywing.session import small_frame, temporary_settings
 from tests.support import bag, physical_plan
 
 
@@ -38,3 +39,12 @@ def test_tiles_cover_a_hot_key_exactly_once_and_share_out_its_matches(spark):
     assert bag(tiled) == bag(join_null_safe(left, right, ["key"]))
     per_task = [row[1] for row in tiled.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_clustering_keeps_small_groups_together_and_splits_a_hot_one(spark):
+    rows = skewed(spark, 200_000, "id")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = cluster_by(rows, ["key"], sized_like=rows).withColumn("task", F.spark_partition_id())
+        tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(None) > 1
+    assert set(tasks.values()) == {1}
