@@ -7,13 +7,16 @@ from tardywing.functions.keys import all_of
 from tardywing.functions.numbers import nan_to_null
 from tardywing.operators.flights import with_totals
 from tardywing.operators.latest import latest_per_key
+from tardywing.operators.tally import tally
 from tardywing.schemas import DATE, DELAYS
+from tardywing.session import checkpoint
 from tardywing.sources.datasets import overwrite_parquet
 from tardywing.sources.tables import PartitionedTable
 
 FLIGHT_KEY = (*DATE, "carrier", "flight", "origin")
 VERSION_ORDER = ("received_at", "arr_delay", "dep_delay")
 
+_MONTH = ("year", "month")
 _SCHEMA = """
     year int, month int, day int, carrier string, flight long, origin string, dep_delay double, arr_delay double,
     total_delay double, delay_category string, received_at timestamp_ntz
@@ -25,7 +28,7 @@ class CurrentFlights:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._table = PartitionedTable(spark, f"{folder}/flights", _SCHEMA, ["year", "month"])
+        self._table = PartitionedTable(spark, f"{folder}/flights", _SCHEMA, _MONTH)
         self._quarantine = f"{folder}/quarantine"
 
     def merge(self, records: DataFrame, load_no: int) -> None:
@@ -38,13 +41,14 @@ class CurrentFlights:
             .withColumns({name: nan_to_null(F.col(name)) for name in DELAYS})
             .select(*FLIGHT_KEY, *VERSION_ORDER)
         )
+        months = checkpoint(tally(versions.select(*_MONTH)))
 
         def keep_latest(stored: DataFrame) -> DataFrame:
             candidates = stored.select(*versions.columns).unionByName(versions)
             current = with_totals(latest_per_key(candidates, FLIGHT_KEY, VERSION_ORDER))
-            return self._table.clustered(current, sized_like=candidates)
+            return self._table.clustered(current, sized_like=months.unionByName(tally(stored.select(*_MONTH))))
 
-        self._table.rewrite(self._table.partitions_of(versions), keep_latest)
+        self._table.rewrite(self._table.partitions_of(months), keep_latest)
 
     def read(self) -> DataFrame:
         """One row per flight."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.functions.keys import row_hash
+from tardywing.operators.tally import weight_of
 from tardywing.session import parallelism
 
 _MIN_ROWS_PER_TASK = 20_000
@@ -23,8 +24,8 @@ def cluster_by(rows: DataFrame, columns: Sequence[str], sized_like: DataFrame |
     """Bring the rows of each value of the partition ``columns`` together, so that it gets few files.
 
     Spark splits a group once it exceeds the advisory partition size. If a group may hold much of the
-    data, pass ``sized_like``, a table with about the same groups that is cheap to count. Any group
-    above a task's fair share is then salted as well, whatever its size in bytes.
+    data, pass ``sized_like``, a table or tally with about the same groups that is cheap to count. Any
+    group above a task's fair share is then salted as well, whatever its size in bytes.
     """
     salt = F.lit(0) if sized_like is None else F.spark_partition_id() % _pieces_per_group(sized_like, columns)
     return rows.withColumn("_salt", salt).hint("rebalance", *columns, "_salt").drop("_salt")
@@ -32,7 +33,7 @@ def cluster_by(rows: DataFrame, columns: Sequence[str], sized_like: DataFrame |
 
 def _pieces_per_group(rows: DataFrame, columns: Sequence[str]) -> Column:
     group = row_hash(columns, "group")
-    sizes = dict(rows.groupBy(*columns).count().select(group, "count").collect())
+    sizes = dict(rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias("size")).select(group, "size").collect())
     share = fair_share(rows.sparkSession, sum(sizes.values()))
     crowded = {key: math.ceil(_PIECES_PER_SHARE * size / share) for key, size in sizes.items() if size > share}
     if not crowded:

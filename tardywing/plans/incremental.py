@@ -29,7 +29,11 @@ def incremental_fact_append(
     cutoffs: Sequence[datetime] = (datetime(2024, 12, 30), datetime(2024, 12, 31), datetime(2025, 1, 1)),
     repeated_load: int = 3,
 ) -> DataFrame:
-    """Append each delivery to the fact table as a load of its own; running one twice adds nothing."""
+    """Grow the per-flight fact table delivery by delivery, never rewriting what is already loaded.
+
+    A new load begins at each of the ``cutoffs``. Load ``repeated_load`` runs twice, as after a retry, which
+    adds nothing.
+    """
     table = FactLoads(spark, Workspace(spark, output_dir).path("fact_loads"))
     for load_no, flights in deliveries(read_input(spark, data_dir, "flights"), cutoffs):
         for _ in range(2 if load_no == repeated_load else 1):
@@ -40,7 +44,11 @@ def incremental_fact_append(
 def incremental_pair_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
-    """Store daily same-day pair figures up to ``cutoff``, then refresh only the dates that later rows touch."""
+    """Maintain pair counts and means per date: load what was received before ``cutoff``, then update with the rest.
+
+    The update recomputes only the dates that it brings flights for, which ``refreshed`` marks. The figures
+    equal a rebuild from all flights.
+    """
     summary = PairSummary(spark, Workspace(spark, output_dir).path("pair_summary"))
     for load_no, flights in deliveries(read_input(spark, data_dir, "flights"), [cutoff]):
         summary.update(flights, load_no)
@@ -50,7 +58,11 @@ def incremental_pair_refresh(
 def upsert_flight_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """Store the current version of each flight up to ``cutoff``, then merge in resent and corrected records."""
+    """Reduce the delivered records to one per flight: load those before ``cutoff``, then merge in the later ones.
+
+    A flight is its date, carrier, number and origin, and its last-received record wins. Records that lack part
+    of that key are quarantined.
+    """
     table = CurrentFlights(spark, Workspace(spark, output_dir).path("current_flights"))
     for load_no, records in deliveries(read_input(spark, data_dir, "flights"), [cutoff]):
         table.merge(records, load_no)
@@ -58,7 +70,10 @@ def upsert_flight_corrections(
 
 
 def merge_weather_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load flights with their weather, then upsert the revised days and carry them into the loaded flights."""
+    """Load flights with their weather, then correct both stored tables by the latest revision of each date.
+
+    Only the months with a revised date are rewritten. ``revision_id`` shows which rows changed.
+    """
     facts = RevisableFacts(spark, Workspace(spark, output_dir).path("revisable_facts"))
     facts.load(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "weather"))
     facts.revise(read_input(spark, data_dir, "weather_revisions"))

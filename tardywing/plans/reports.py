@@ -14,7 +14,11 @@ CORRELATED = ("dep_delay", "arr_delay", "total_delay", "distance", "air_time")
 
 
 def monthly_pair_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export as CSV the monthly report over all same-day pairs of the unsampled history, without forming them."""
+    """Report number and mean delay of same-day pairs per month and category, exactly and without sampling.
+
+    The pairs are counted rather than formed, so the cost is linear in the flights. The report is exported as
+    CSV.
+    """
     totals = merged_pair_totals(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "weather"))
     report = monthly.in_month_order(summarise_pairs(totals, monthly.MONTH_AND_CATEGORY))
     return overwrite_csv(report, Workspace(spark, output_dir).path("reports", "monthly_pair_stats"))
@@ -23,82 +27,117 @@ def monthly_pair_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 def sampled_monthly_stats(
     spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Estimate the per-flight monthly report from a sample, scaled up to the whole history."""
+    """Show what the per-flight monthly report looks like when it is computed from a sample.
+
+    ``sample_rows`` tells how much evidence stands behind each estimated count and mean.
+    """
     return monthly.estimated_monthly_stats(read_input(spark, data_dir, "flights"), fraction, seed)
 
 
 def grain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far same-day pairing distorts the monthly category shares of the flights themselves."""
+    """Set each category's monthly share among flights beside its share among same-day pairs.
+
+    A late departure tends to arrive late, and pairing breaks that link. The gap between the two shares is the
+    error of reading a pair report as if it described flights.
+    """
     return monthly.flights_against_pairs(read_input(spark, data_dir, "flights"))
 
 
 def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean delay by month and season, to show whether summer is worse."""
+    """Put each month's mean total delay beside that of its season, to expose the yearly cycle."""
     return trends.by_season(read_input(spark, data_dir, "flights"))
 
 
 def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how departure delay builds up over the day at each airport."""
+    """Profile each airport by scheduled hour: flights, mean departure delay and share of late departures.
+
+    It shows from which hour on an airport falls behind its schedule.
+    """
     return trends.by_departure_hour(read_input(spark, data_dir, "flights"))
 
 
 def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each airport's daily mean delay with trailing 7-day and 28-day means."""
+    """Follow each airport's mean total delay day by day, smoothed over the last week and four weeks.
+
+    The spans are calendar days, and every flight in a span weighs the same.
+    """
     return trends.by_day(read_input(spark, data_dir, "flights"))
 
 
 def year_over_year_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each carrier's monthly delay with the same month a year before."""
+    """Measure whether a carrier improves, free of the seasons: each month against itself a year earlier."""
     return trends.year_over_year(read_input(spark, data_dir, "flights"))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correlate both delays, their total, distance and air time, and export the matrix as CSV."""
+    """Export as CSV the Pearson correlations among the delays, their total, distance and air time.
+
+    Each cell uses the flights that have both of its values, and is null if one of them never varies.
+    """
     matrix = pearson_matrix(with_totals(completed(read_input(spark, data_dir, "flights"))), CORRELATED)
     return overwrite_csv(matrix, Workspace(spark, output_dir).path("reports", "correlation_matrix"))
 
 
 def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare delays across bands of temperature, wind, humidity, precipitation and visibility."""
+    """Find the weather in which flights run late: mean delay and late share per band of each measure.
+
+    Bands reveal effects that a correlation misses, such as delays in both frost and heat.
+    """
     return weather.delay_by_band(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "weather"))
 
 
 def weather_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each weather measure with departure, arrival and total delay."""
+    """Rate the five weather measures by how closely departure, arrival and total delay follow them."""
     return weather.delay_correlations(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "weather"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per carrier how departure status turns into arrival status, and the minutes made up on the way."""
+    """Tell which carriers recover in the air: flights by departure status and arrival status.
+
+    ``share`` is taken among the carrier's flights with the same departure status, and ``avg_gain`` is the mean
+    of departure minus arrival delay.
+    """
     return punctuality.status_changes(read_input(spark, data_dir, "flights"))
 
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's carriers by their share of late flights."""
+    """Draw up a yearly league table of carriers, in which the smallest share of late flights ranks first."""
     return punctuality.carrier_ranking(read_input(spark, data_dir, "flights"))
 
 
 def worst_routes(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Find each year's routes that lose the most minutes to late flights."""
+    """List per year the ``places`` routes whose late flights add up to the most minutes.
+
+    Summing minutes puts busy routes with regular delays ahead of rare routes with one bad day.
+    """
     return punctuality.costliest_routes(read_input(spark, data_dir, "flights"), places)
 
 
 def delay_dashboard_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the dashboard table: delay figures for every combination of year, carrier and airport filters."""
+    """Precompute the dashboard's table, so that any filter on year, carrier and origin is a single-row lookup.
+
+    The flags ``all_years``, ``all_carriers`` and ``all_origins`` mark the filters that a row leaves unset.
+    """
     cube = punctuality.dashboard_cube(read_input(spark, data_dir, "flights"))
     return Workspace(spark, output_dir).write("dashboard_totals", cube)
 
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each airport's exact median and tail delays, which the mean hides."""
+    """Describe each origin's long-tailed total delays by their exact 50th, 90th and 99th percentile and maximum."""
     return punctuality.airport_percentiles(read_input(spark, data_dir, "flights"))
 
 
 def approx_route_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail delays for every route and carrier."""
+    """Sketch the 50th, 90th and 99th percentile of total delay per route and carrier, in a single shuffle.
+
+    Each value is a delay that occurred, at most 0.05% of the group away from its exact place.
+    """
     return punctuality.route_percentiles(read_input(spark, data_dir, "flights"))
 
 
 def approx_late_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different routes and aircraft late flights touch, per month and per year."""
+    """Tell whether lateness is widespread or concentrated: the distinct routes and aircraft with a late flight.
+
+    Returns estimates per month, and per year in the rows whose month is null.
+    """
     return punctuality.late_reach(read_input(spark, data_dir, "flights"))

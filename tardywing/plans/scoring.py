@@ -22,7 +22,10 @@ def _scored_by_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every flight's class and class probabilities under the latest saved model; negligible ones are 0."""
+    """Store the newest saved model's verdict on every flight: its class number and three probabilities.
+
+    Probabilities below ``NEGLIGIBLE_PROBABILITY`` are stored as 0.
+    """
     probabilities = [
         F.when(F.col(name) < NEGLIGIBLE_PROBABILITY, 0.0).otherwise(F.col(name)).alias(name) for name in PROBABILITIES
     ]
@@ -33,27 +36,34 @@ def score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1 and accuracy of the latest saved model over all flights."""
+    """Grade the newest saved model: precision, recall and F1 per class, their averages, and accuracy."""
     return evaluation.class_report(_scored_by_latest(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count flights by true and predicted class under the latest saved model."""
+    """Show which classes the newest saved model mixes up, as flights per ``target`` and ``prediction``."""
     return evaluation.confusion(_scored_by_latest(spark, data_dir))
 
 
 def probability_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Show how the latest saved model's probabilities spread per class, and how often each range comes true."""
+    """Check whether the newest saved model's probabilities can be taken at face value.
+
+    Per class and probability bin, ``hits`` of the ``n`` flights really have that class. In a calibrated model
+    that share lies inside the bin.
+    """
     return evaluation.calibration(with_probabilities(_scored_by_latest(spark, data_dir)), bins)
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every saved model version by its accuracy on all flights, to decide which one to serve."""
+    """Score all saved model versions on the same flights; the most accurate, rank 1, is the one to serve."""
     flights = labelled(read_input(spark, data_dir, "flights"))
     return compare_versions(flights, read_input(spark, data_dir, "saved_models"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by month how far delays have moved from the latest saved scaler, to tell when to retrain."""
+    """Warn of a model going stale: each month's delays in units of the newest saved scaler.
+
+    While the data is like the training data, ``mean_shift`` stays near 0 and ``spread_ratio`` near 1.
+    """
     _, model = latest_model(read_input(spark, data_dir, "saved_models"))
     return evaluation.drift(read_input(spark, data_dir, "flights"), model.scaler)

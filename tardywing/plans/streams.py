@@ -34,20 +34,26 @@ from tardywing.streaming.training import OnlineTrainer, Retrainer
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load flight CSV files as they land in a folder, each exactly once; archived files land there first."""
+    """Watch an inbox for flight CSV files and append each file's completed flights once.
+
+    Archived files that are not in the inbox yet are put there first. Rejected lines are quarantined per batch.
+    """
     workspace = Workspace(spark, output_dir)
     inbox = deliver_new_files(read_input(spark, data_dir, "flight_lines"), workspace.path("flight_files", "inbox"))
     return FlightFileLoader(spark, workspace.path("flight_files")).catch_up(stream_lines(spark, inbox))
 
 
 def stream_fact_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and label flights as they are delivered, add the day's weather and append them to a fact table."""
+    """Build the per-flight fact table, with statuses and weather, from flight records as they come in."""
     job = FactAppender(spark, Workspace(spark, output_dir).path("fact_stream"), read_input(spark, data_dir, "weather"))
     return job.catch_up(stream_input(spark, data_dir, "flights"))
 
 
 def stream_category_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each category's count and mean delay current in the metric store while flights stream in."""
+    """Publish running per-flight counts and mean delays as ``delay:<category>`` after every batch.
+
+    Returns the values as read back from the metric store.
+    """
     workspace = Workspace(spark, output_dir)
     job = CategoryMetrics(spark, workspace.path("category_metrics"), open_store(workspace, data_dir))
     return job.catch_up(stream_input(spark, data_dir, "flights"))
@@ -56,7 +62,10 @@ def stream_category_metrics(spark: SparkSession, data_dir: str, output_dir: str
 def stream_merge_delays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lateness: str | None = None
 ) -> DataFrame:
-    """Match live departure and arrival messages of the same flight, and give its total delay and category."""
+    """Complete a flight's total delay as soon as the feed has both its departure and an arrival within a day.
+
+    A correction is a message of its own, so a flight can have several rows.
+    """
     workspace = Workspace(spark, output_dir)
     if max_lateness is None:
         job = FlightMatcher(spark, workspace.path("live_matches"))
@@ -66,7 +75,10 @@ def stream_merge_delays(
 
 
 def stream_flight_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a lookup table with each flight's current status and delays, for customer service."""
+    """Maintain one row per flight that says whether it has departed, arrived or been cancelled, and how late.
+
+    Of several messages of one kind, the one sent last counts.
+    """
     job = FlightStatus(spark, Workspace(spark, output_dir).path("flight_status"))
     return job.catch_up(stream_input(spark, data_dir, "flight_feed"))
 
@@ -74,7 +86,7 @@ def stream_flight_status(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_airport_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lateness: str | None = None
 ) -> DataFrame:
-    """Keep hourly departure and arrival figures current for each airport's displays."""
+    """Feed airport displays with early, on-time and late movements and their mean delay, per clock hour."""
     job = AirportBoard(spark, Workspace(spark, output_dir).path("airport_board"), max_lateness)
     return job.catch_up(stream_input(spark, data_dir, "flight_feed"))
 
@@ -82,7 +94,7 @@ def stream_airport_board(
 def stream_carrier_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lateness: str | None = None
 ) -> DataFrame:
-    """Monitor each carrier's share of late departures over three hours, hour by hour."""
+    """Spot a carrier in trouble: its late share and worst departure delay in overlapping three-hour windows."""
     job = CarrierMonitor(spark, Workspace(spark, output_dir).path("carrier_monitor"), max_lateness)
     return job.catch_up(stream_input(spark, data_dir, "flight_feed"))
 
@@ -90,7 +102,7 @@ def stream_carrier_monitor(
 def stream_delay_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_lateness: str | None = None
 ) -> DataFrame:
-    """Detect spells in which late departures at an airport follow each other within half an hour."""
+    """Group an airport's late departures into disruptions, each ended by more than half an hour without one."""
     job = DelaySpells(spark, Workspace(spark, output_dir).path("delay_spells"), max_lateness)
     return job.catch_up(stream_input(spark, data_dir, "flight_feed"))
 
@@ -98,9 +110,10 @@ def stream_delay_spells(
 def stream_overdue_arrivals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Store the departures that no arrival or cancellation follows within twelve hours.
+    """Store the departures whose flight is not heard of again within twelve hours.
 
-    Only deadlines before ``as_of`` count as passed. Without it the feed has ended, and all of them do.
+    They never get a total delay, so no other figure would show them. Only deadlines before ``as_of`` count as
+    passed; without it the feed has ended, and all of them do.
     """
     workspace = Workspace(spark, output_dir)
     job = OverdueArrivals(spark, workspace.path("overdue_arrivals"))
@@ -109,14 +122,17 @@ def stream_overdue_arrivals(
 
 
 def stream_score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each incoming flight's delay class with the newest model that was saved by then."""
+    """Score flights as they come in, each by the model version that was in force when it was received.
+
+    A replay therefore gives the same predictions. They are null for flights from before the first version.
+    """
     folder = Workspace(spark, output_dir).path("scoring_stream")
     job = FlightScorer(spark, folder, versions=lambda: read_input(spark, data_dir, "saved_models"))
     return job.catch_up(stream_input(spark, data_dir, "flights"))
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track the latest saved model's accuracy and missed late flights day by day as flights stream in."""
+    """Watch the newest saved model in service: per delivery date, its accuracy and the late flights it misses."""
     _, model = latest_model(read_input(spark, data_dir, "saved_models"))
     job = ModelMonitor(spark, Workspace(spark, output_dir).path("model_monitor"), model)
     return job.catch_up(stream_input(spark, data_dir, "flights"))
@@ -125,7 +141,10 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_online_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Learn the delay model batch by batch from delivered flights, without rereading earlier batches."""
+    """Train the linear model in a single pass over arriving flights, saving it after every batch.
+
+    Returns per class the rows seen and the weights, which apply to unscaled features.
+    """
     workspace = Workspace(spark, output_dir)
     job = OnlineTrainer(spark, workspace.path("online_training"))
     return job.catch_up(stream_in_batches(workspace, data_dir, "flights", FEATURES, batches))
@@ -137,11 +156,11 @@ def event_driven_retraining(
     output_dir: str | None = None,
     cutoffs: tuple[datetime, ...] = (datetime(2019, 1, 1), datetime(2022, 1, 1)),
 ) -> DataFrame:
-    """Retrain whenever flight files land, and switch a running scoring stream to each new model.
+    """Let landing flight files set off retraining, while a scoring stream picks up each new model as it runs.
 
-    The history is replayed into two streams that run side by side. Flights reach the scoring stream
-    in order of delivery, and at each cutoff another wave of the archived files lands and sets off a
-    retraining. Returns a row per model that served: its flights, their delivery times and its accuracy.
+    The history is replayed into two streams that run side by side. Flights reach the scoring stream in order of
+    delivery, and at each cutoff another wave of the archived files lands. Returns a row per model that served:
+    its flights, their delivery times and its accuracy.
     """
     workspace = Workspace(spark, output_dir)
     registry = open_registry(workspace, data_dir)

@@ -51,14 +51,17 @@ def _saved_and_reloaded(model: PipelineModel, path: str) -> PipelineModel:
 def split_training_rows(
     spark: SparkSession, data_dir: str, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Build the model's features and class numbers, and split them repeatably into training and test rows."""
+    """Prepare a labelled data set whose ``side`` column holds out an exact, seeded share of the rows for testing."""
     return expand(split_tally(example_tally(_examples(spark, data_dir)), test_fraction, seed))
 
 
 def scale_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Fit and save the scaler on the training years alone, and standardise training and test rows with it."""
+    """Standardise the features of all years by a scaler that has seen only the training years, and save that scaler.
+
+    The scaled columns are null if there are no training rows.
+    """
     rows = _examples(spark, data_dir).dropna(subset="year")
     train, _ = split_by_year(rows, first_test_year)
     try:
@@ -80,7 +83,10 @@ def train_delay_model(
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train and save the delay model on the same-day pairs, and report its quality on the held-out ones."""
+    """Fit and save the daily run's logistic model on the same-day pairs, and grade it on a held-out share of them.
+
+    Pairs with equal features are one weighted example, so they are never written out.
+    """
     workspace = Workspace(spark, output_dir)
     stages.train(workspace, staged_pairs(spark, data_dir), test_fraction, seed)
     return workspace.read(stages.MODEL_REPORT)
@@ -89,7 +95,10 @@ def train_delay_model(
 def train_flight_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Train the delay model on each flight's own delays, save it, load it again and predict the later years."""
+    """Fit the logistic model to the flights before ``first_test_year``, and predict those from then on.
+
+    The predictions come from the model as read back from its saved file, which is the one that would be served.
+    """
     path = Workspace(spark, output_dir).path("flight_model")
     train, test = split_by_year(_examples(spark, data_dir), first_test_year)
     fit_logistic(distinct_examples(train)).save(spark, path)
@@ -97,12 +106,19 @@ def train_flight_model(
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the delay model to all flights and rank its features by their standardised coefficients."""
+    """Reveal what drives the logistic model: its coefficients on standardised features, fitted to all flights.
+
+    A feature's ``importance`` is its mean absolute coefficient over the three classes.
+    """
     return importances(spark, fit_logistic(distinct_examples(_examples(spark, data_dir))))
 
 
 def warm_start_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retrain from the latest saved model's weights until the fit converges, and save a new version."""
+    """Bring the newest saved model up to date on all flights, and add the result to the registry as a new version.
+
+    Starting from its weights takes about ten passes. Returns the new weights with the objective before and
+    after.
+    """
     registry = open_registry(Workspace(spark, output_dir), data_dir)
     _, latest = latest_model(registry.versions())
     start, end = refit(distinct_examples(_examples(spark, data_dir)), latest)
@@ -114,7 +130,7 @@ def warm_start_retrain(spark: SparkSession, data_dir: str, output_dir: str | Non
 def backtest_delay_model(
     spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2024
 ) -> DataFrame:
-    """Replay yearly retraining: for each year, train on all earlier years and test on that year."""
+    """Estimate how yearly retraining would have done: each year's accuracy under a model of the years before it."""
     return backtest(_examples(spark, data_dir), range(first_year, last_year + 1))
 
 
@@ -126,7 +142,7 @@ def tune_delay_model(
     lowest_exponent: int = -2,
     highest_exponent: int = 1,
 ) -> DataFrame:
-    """Choose the regularisation strength C among powers of ten on held-out years, and save the best model."""
+    """Try powers of ten for the regularisation parameter C, and save the model with the best held-out log loss."""
     exponents = range(lowest_exponent, highest_exponent + 1)
     best, report = tune_regularisation(_examples(spark, data_dir), exponents, first_test_year)
     best.save(spark, Workspace(spark, output_dir).path("tuned_model"))
@@ -136,14 +152,20 @@ def tune_delay_model(
 def forest_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Train and save a random forest on the delay model's features, and predict the later years with it."""
+    """Fit and save a random forest as an alternative to the logistic model, and predict the test years.
+
+    Its precision, recall and F1 per class are stored as ``reports/forest_quality``.
+    """
     return _tree_predictions(Workspace(spark, output_dir), data_dir, "forest", fit_forest, first_test_year)
 
 
 def boosted_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Train and save gradient-boosted trees on the delay model's features, and predict the later years."""
+    """Fit and save boosted trees as an alternative to the logistic model, and predict the test years.
+
+    Their precision, recall and F1 per class are stored as ``reports/boosted_quality``.
+    """
     return _tree_predictions(Workspace(spark, output_dir), data_dir, "boosted", fit_boosted, first_test_year)
 
 
@@ -160,7 +182,10 @@ def _tree_predictions(
 def predeparture_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Forecast the later years' delay classes from schedule and weather alone, and save the model."""
+    """Fit and save a model that needs only timetable and weather, and give its odds for the test years' flights.
+
+    Unlike the other models it sees no delay, so it can be used before a flight leaves.
+    """
     flights = with_target(read_input(spark, data_dir, "flights")).select(*SCHEDULE_COLUMNS, "target")
     weather = read_input(spark, data_dir, "weather")
     train, test = split_by_year(flights, first_test_year)

@@ -26,9 +26,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with a half-hour offset and daylight saving time shows up any dependence on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The tests run many tiny queries: they gain nothing from checksum files or the optimising compiler.
+        # The tests write many tiny files, and a checksum file for each would double that work.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
     }
     session = get_session("tardywing tests", settings)
