@@ -32,6 +32,7 @@ def with_model_as_of(rows: DataFrame, versions: DataFrame, time_column: str) ->
     saved_on = F.col("saved_at").cast("date")
     first_day, last_day = (F.lit(day).cast("date") for day in versions.agg(F.min(saved_on), F.max(saved_on)).first())
 
+    # There is one version per training run, so ordering all of them in one window is cheap.
     terms = versions.select(
         "model_id",
         F.struct(*MODEL_WEIGHTS.names).alias("model"),

@@ -1,14 +1,16 @@
 """Replaying stored history as a sequence of deliveries, to bring a new stream job up to date."""
 
+import hashlib
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.schemas import FLIGHTS
 from tardywing.sources.datasets import file_stream, read_input, stream_input
-from tardywing.sources.files import exists, is_file, make_folder
+from tardywing.sources.files import exists, make_folder
 from tardywing.sources.tables import PartitionedTable
 from tardywing.sources.workspace import Workspace
 
@@ -18,17 +20,21 @@ def stream_in_batches(
 ) -> DataFrame:
     """Columns of an input table as a stream that gets through its present files in about ``batches`` batches.
 
-    A batch holds whole files, so the columns of a table that is a single file are first copied into several.
+    A batch holds whole files. If the table starts out with too few, the stream reads a copy of the
+    columns instead, in which each file, also one that is added later, is cut into several.
     """
-    spark = workspace.spark
-    if is_file(spark, f"{data_dir}/{name}.parquet"):
-        copy = workspace.path("replay", f"{name}.parquet")
-        if not exists(spark, f"{copy}/_SUCCESS"):
-            table = read_input(spark, data_dir, name).select(*columns)
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(copy, mode="overwrite")
-        data_dir = workspace.path("replay")
-    files = len(read_input(spark, data_dir, name).inputFiles())
-    return stream_input(spark, data_dir, name, files_per_batch=max(files // batches, 1)).select(*columns)
+    spark, copy = workspace.spark, workspace.path("replay", name)
+    sources = read_input(spark, data_dir, name).inputFiles()
+    if len(sources) >= batches and not exists(spark, copy):
+        return stream_input(spark, data_dir, name, files_per_batch=len(sources) // batches).select(*columns)
+
+    for source in sources:
+        folder = f"{copy}/{hashlib.sha256(source.encode()).hexdigest()}"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            rows = spark.read.parquet(unquote(source)).select(*columns)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="overwrite")
+    pieces = spark.read.parquet(f"{copy}/*")
+    return file_stream(spark, max(len(pieces.inputFiles()) // batches, 1)).schema(pieces.schema).parquet(f"{copy}/*")
 
 
 def file_waves(archive: DataFrame, waves: int) -> list[DataFrame]:

@@ -22,7 +22,7 @@ from tardywing.schemas import SAVED_MODELS
 from tardywing.session import small_frame
 from tardywing.sources.datasets import read_input
 from tardywing.streaming.training import OnlineTrainer
-from tests.support import bag, run_sql
+from tests.support import NAN, bag, flight, run_sql, write_rows
 
 EXAMPLES = "month int, dep_delay double, arr_delay double, target int, copies long"
 
@@ -236,6 +236,14 @@ def test_online_model_learns_from_several_batches_and_none_twice(spark, simulate
     assert plans.stream_online_training(spark, simulated_dir, str(tmp_path)).toPandas().equals(result)
 
 
+def test_online_model_resumes_with_a_file_that_is_delivered_later(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    for name, delays in (("day one", [-9.0, -5.0, 3.0]), ("day two", [40.0, NAN])):
+        write_rows(data / "flights.parquet" / f"{name}.parquet", "flights", map(flight, delays))
+        model = plans.stream_online_training(spark, str(data), output, batches=2)
+    assert [row.rows_seen for row in model.collect()] == [2, 1, 1]
+
+
 def test_running_scorer_switches_to_each_retrained_model(spark, simulated_dir, examples):
     first_id, _ = latest_model(read_input(spark, simulated_dir, "saved_models"))
 
