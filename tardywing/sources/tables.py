@@ -61,6 +61,7 @@ class PartitionedTable:
     def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``, which must stay within them.
 
+        A ``change`` that shuffles should end in :meth:`clustered`, or every task writes to every partition.
         Swapping several folders is not atomic. The new rows are therefore stored aside first, and a
         swap that was interrupted is finished from there before the next change begins.
         """
