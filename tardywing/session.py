@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tardywing.sources.files import make_temporary_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -67,6 +69,11 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tardywing/{purpose}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder for intermediate data. It lasts no longer than the application."""
+    return make_temporary_folder(spark, f"{shared_folder(spark)}/tardywing/scratch")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -75,7 +82,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint` for rows that grow with the data: compressed Parquet is many times smaller."""
-    path = new_shared_path(rows.sparkSession, "scratch")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 """Existence checks and small JSON markers on any file system that Spark can write to."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder under ``parent`` that is removed when the application ends, and return its full URI."""
+    file_system, location = _locate(spark, f"{parent}/{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
 def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write or replace a marker."""
     file_system, location = _locate(spark, path)
