@@ -12,7 +12,6 @@ from tardywing.session import parallelism
 COPIES = "copies"
 COPY_NO = "copy_no"
 
-_EXPAND_IN_PLACE = 16
 _RUN_LENGTH = 65_536
 
 
@@ -49,19 +48,15 @@ def total_copies(tallied: DataFrame) -> int:
 def numbered_copies(tallied: DataFrame, run_length: int = _RUN_LENGTH) -> DataFrame:
     """One row per copy, with a ``copy_no`` that counts the copies of each distinct row from 0.
 
-    Rows with few copies expand where they are. The others are cut into runs that are spread over
-    the cluster first, so a row that stands for a third of the data does not land in one task.
+    The copies are cut into runs that are spread over the cluster first, so a row that stands for a
+    third of the data does not land in one task. The tally is read once.
     """
     columns = value_columns(tallied)
     copies, start = F.col(COPIES), F.col("_start")
-    rare = tallied.where(copies <= _EXPAND_IN_PLACE).withColumn("_start", F.lit(0).cast("long"))
-    frequent = (
-        tallied.where(copies > _EXPAND_IN_PLACE)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run_length))))
-        .repartition(parallelism(tallied.sparkSession), *columns, "_start")
-    )
-    numbers = F.sequence(start, F.least(start + run_length, copies) - 1)
-    return rare.unionByName(frequent).select(*columns, F.explode(numbers).alias(COPY_NO))
+    starts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(run_length)))
+    runs = tallied.withColumn("_start", F.explode(starts))
+    spread = runs.repartition(parallelism(tallied.sparkSession), *columns, "_start")
+    return spread.select(*columns, F.explode(F.sequence(start, F.least(start + run_length, copies) - 1)).alias(COPY_NO))
 
 
 def expand(tallied: DataFrame) -> DataFrame:
