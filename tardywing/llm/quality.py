@@ -19,7 +19,9 @@ from tardywing.llm.texts import PLAIN_SPACES, TextBlock, map_texts
 
 # Character n-grams are taken over UTF-8 bytes, with case and punctuation, which is where junk shows.
 _CHARACTER_NGRAMS = (2, 3, 4)
-_FEATURE_KINDS = len(_CHARACTER_NGRAMS) + 2
+# A word or word pair weighs as much as five character n-grams, so that each kind has a similar say in the mean.
+_KIND_WEIGHTS = np.array([1] * len(_CHARACTER_NGRAMS) + [5, 5])
+_FEATURE_KINDS = len(_KIND_WEIGHTS)
 _BUCKET_BITS = 17
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _MIN_STEPS = 2_000
@@ -108,9 +110,9 @@ def _scorer(spark: SparkSession, model: SubwordClassifier) -> Callable[[Sequence
 
     def score(texts: Sequence[bytes]) -> list[np.ndarray]:
         sums, counts = np.zeros(len(texts)), np.zeros(len(texts))
-        for log_odds, (buckets, bounds) in zip(tables.value, _features(texts)):
-            sums += sums_between(log_odds.take(buckets), bounds)
-            counts += np.diff(bounds)
+        for weight, log_odds, (buckets, bounds) in zip(_KIND_WEIGHTS, tables.value, _features(texts)):
+            sums += weight * sums_between(log_odds.take(buckets), bounds)
+            counts += weight * np.diff(bounds)
         return [sigmoid(sums / counts + bias)]
 
     return score
@@ -134,6 +136,7 @@ def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The distinct embedding rows of a text, and each one's share of its features."""
     rows = [buckets + (kind << _BUCKET_BITS) for kind, (buckets, _) in enumerate(_features([text]))]
     distinct, counts = np.unique(np.concatenate(rows), return_counts=True)
+    counts *= _KIND_WEIGHTS[distinct >> _BUCKET_BITS]
     return distinct, (counts / counts.sum()).astype(np.float32)
 
 
