@@ -59,10 +59,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, it
     """Fit the model to distinct rows of ``votes``, each of which occurs ``counts`` times.
 
     ``known`` is a row's true class or ``UNLABELLED``. Known classes anchor the hidden one; the other
-    rows start from the number of their positive votes.
+    rows start from the number of their positive votes. Unanchored, the tree alone could explain the
+    voters' agreement, so if a class has no known row, the rows with clear votes stand in as anchors.
     """
     indicators = np.eye(_OUTCOMES)[votes].reshape(len(votes), votes.shape[1] * _OUTCOMES)
-    belief = sigmoid(3.0 * ((votes == POSITIVE).sum(axis=1) - 1.5))
+    positive_votes = (votes == POSITIVE).sum(axis=1)
+    if not {NEGATIVE, POSITIVE} <= set(known.tolist()):
+        clear = [known != UNLABELLED, positive_votes > 1, (votes == NEGATIVE).all(axis=1)]
+        known = np.select(clear, [known, POSITIVE, NEGATIVE], UNLABELLED)
+    belief = sigmoid(3.0 * (positive_votes - 1.5))
     for _ in range(iterations):
         belief = np.where(known == UNLABELLED, belief, known)
         model = _most_likely(indicators, np.stack([counts * (1 - belief), counts * belief]))

@@ -111,9 +111,12 @@ def _votes(width: int) -> Column:
 
 
 def _features(width: int) -> list[Column]:
-    """A constant, and per voter the logarithm of its matches' density and whether they are dense."""
-    densities = [f"log1p(hits[{voter}] * {_WORDS_PER_MATCH} / (words + 1))" for voter in range(width)]
-    return [F.expr(sql) for sql in ["1D", *densities, *(f"double({_is_dense(voter)})" for voter in range(width))]]
+    """A constant, and per voter: whether it matches, whether densely, and the log density beyond the first match."""
+    features = ["1D"]
+    for voter in range(width):
+        further = f"log1p(greatest(hits[{voter}] - 1, 0) * {_WORDS_PER_MATCH} / (words + 1))"
+        features += [f"double(hits[{voter}] > 0)", f"double({_is_dense(voter)})", further]
+    return [F.expr(feature) for feature in features]
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
