@@ -99,6 +99,11 @@ def data_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*.parquet") if not path.relative_to(folder).parts[0].startswith("_")}
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in Parquet files."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def _sorted(table: pa.Table) -> pd.DataFrame:
     frame = table.to_pandas()
     doubles = [field.name for field in table.schema if field.type == pa.float64()]
