@@ -16,7 +16,7 @@ from tardywing.plans.shared_sql import LABELLED
 from tardywing.schemas import WORKING_COLUMNS
 from tardywing.session import small_frame
 from tardywing.sources.datasets import read_input
-from tests.support import bag, run_sql
+from tests.support import bag, physical_plan, run_sql
 
 
 def assert_uniform_sample(sample, population, size, *group_columns):
@@ -63,7 +63,7 @@ def test_ingest_stages_a_tenth_of_the_usable_lines(spark, simulated_dir):
 
 def test_fact_table_holds_one_tenth_of_the_pairs_after_two_loads(spark, awkward_dir):
     population = run_sql(awkward_dir, facts_sql.MERGED_PAIRS)
-    sample = plans.load_fact_flights(spark, awkward_dir)
+    sample = plans.load_fact_flights(spark, awkward_dir, loads=2)
     assert_uniform_sample(sample, population, round(len(population) / 10), "month", "delay_category")
 
 
@@ -102,6 +102,21 @@ def test_billions_of_copies_are_split_with_the_spread_of_a_uniform_draw(spark):
         assert abs(statistics.mean(scores)) < 0.15 and 0.9 < statistics.stdev(scores) < 1.1
 
 
+def test_rows_with_few_or_many_copies_are_drawn_binomially_without_python(spark):
+    sizes, rows_each = [2, 3, 6, 1_024, 1_025], 4_000
+    copies = F.lit(sizes)[(F.col("id") % len(sizes)).cast("int")].cast("long")
+    sample = sample_tally(spark.range(rows_each * len(sizes)).withColumn("copies", copies), 0.3)
+    drawn = Counter(dict(sample.collect()))
+
+    assert "Python" not in physical_plan(sample)
+    for place, size in enumerate(sizes):
+        found = Counter(drawn[number] for number in range(place, rows_each * len(sizes), len(sizes)))
+        for count in range(size + 1):
+            log_chance = math.log(math.comb(size, count)) + count * math.log(0.3) + (size - count) * math.log(0.7)
+            expected = rows_each * math.exp(log_chance)
+            assert abs(found[count] - expected) <= 4 * math.sqrt(expected) + 2
+
+
 @pytest.mark.parametrize("fraction", [0, 0.0001, 1])
 def test_extreme_fractions_of_a_hot_row(spark, fraction):
     rows = small_frame(spark, [("hot", 30_000)], "name string, copies long")
