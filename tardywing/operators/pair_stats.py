@@ -4,6 +4,10 @@ A departure delayed by d makes an early pair with the arrivals below -d, and an
 with those up to 15 - d. Put those two limits among the date's arrival delays in rising order, and
 the running count and sum of arrivals at a limit give all of that departure's pairs at once. The work
 is one aggregation of the flights plus a sort of each date's distinct delays.
+
+An extreme delay must not spoil the sums of a category that it has no part in. So early and late pairs
+each add up only their own delays, and on-time pairs, which need a difference of running sums, add up
+remainders modulo 16: an on-time total is the sum of its two remainders, less 16 if that sum reaches 16.
 """
 
 import math
@@ -21,10 +25,13 @@ from tardywing.schemas import DATE
 # The place of a limit among entries of equal position: before or after the arrivals there.
 _BEFORE, _ARRIVAL, _AFTER = -1, 0, 1
 
-# Each departure sets one limit per category: the last arrival delay that keeps a pair in that
-# category or an earlier one. For ``late`` that is any arrival, so it needs no limit.
-_LIMITED = CATEGORIES[:-1]
-_ROLES = ("arrival", *_LIMITED)
+# A power of two above the largest on-time total, so that remainders are exact.
+_MODULUS = 16.0
+
+# In each category, a pair is made of a ``first`` and a ``second`` entry that comes after it.
+_FIRSTS = [f"{name}_first_{what}" for name in CATEGORIES for what in ("n", "sum")]
+_SECONDS = [f"{name}_second_{what}" for name in CATEGORIES for what in ("n", "sum")]
+_TOTALS = ("pairs", "minutes")
 
 
 def delay_histogram(flights: DataFrame) -> DataFrame:
@@ -48,16 +55,9 @@ def daily_pair_totals(histogram: DataFrame) -> DataFrame:
     entries = _entries(histogram).withColumn("band", delay_band(F.col("position")))
     bands = _sweep(entries, [*DATE, "band"], order=["position", "place"])
     days = _sweep(bands, DATE, order=["band"])
-
-    every_pair = _cross_totals(F.col("arrival_n"), F.col("arrival_sum"), _LIMITED[0])
-    cumulative = [(0, 0.0), *[(F.col(f"{name}_pairs"), F.col(f"{name}_minutes")) for name in _LIMITED], every_pair]
     categories = [
-        F.struct(
-            F.lit(name).alias("delay_category"),
-            (pairs - pairs_before).alias("pairs"),
-            (minutes - minutes_before).alias("minutes"),
-        )
-        for name, (pairs_before, minutes_before), (pairs, minutes) in zip(CATEGORIES, cumulative, cumulative[1:])
+        F.struct(F.lit(name).alias("delay_category"), *[F.col(f"{name}_{what}").alias(what) for what in _TOTALS])
+        for name in CATEGORIES
     ]
     return days.select(*DATE, F.inline(F.array(*categories))).where(F.col("pairs") > 0)
 
@@ -83,28 +83,40 @@ def summarise_pairs(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _entries(histogram: DataFrame) -> DataFrame:
     """One entry per arrival delay and one per limit of a departure delay, with the sweep's columns."""
-    delay = F.col("delay")
-
-    def entry(role: str, position: Column, place: Column | int) -> Column:
-        return F.struct(F.lit(role).alias("role"), position.alias("position"), F.lit(place).alias("place"))
-
-    last_on_time = _last_on_time_arrival(delay)
-    is_included = delay + last_on_time <= ON_TIME_THROUGH
-    limits = F.array(
-        entry("early", ON_TIME_FROM - delay, _BEFORE),
-        entry("on_time", last_on_time, F.when(is_included, _AFTER).otherwise(_BEFORE)),
-    )
-    entries = F.when(F.col("is_arrival"), F.array(entry("arrival", delay, _ARRIVAL))).otherwise(limits)
-
-    columns = {}
-    for role in _ROLES:
-        has_role = F.col("role") == role
-        columns[f"{role}_n"] = F.when(has_role, F.col(COPIES)).otherwise(0)
-        columns[f"{role}_sum"] = F.when(has_role, F.col(COPIES) * delay).otherwise(0.0)
-    for name in _LIMITED:
-        columns[f"{name}_pairs"] = F.lit(0)
-        columns[f"{name}_minutes"] = F.lit(0.0)
-    return histogram.select("*", F.inline(entries)).withColumns(columns)
+    delay, copies = F.col("delay"), F.col(COPIES)
+    is_finite = F.abs(delay) < float("inf")
+    signed_remainder = F.when(is_finite, delay % _MODULUS).otherwise(0.0)
+    borrowed = F.when(signed_remainder < 0, _MODULUS).otherwise(0.0)
+    remainder = signed_remainder + borrowed
+
+    def spot(position: Column, place: Column | int) -> Column:
+        return F.struct(position.alias("position"), F.lit(place).alias("place"))
+
+    # No pair with an infinite delay is on time, so all its limits coincide.
+    last = F.when(is_finite, _last_on_time_arrival(delay)).otherwise(-delay)
+    upper = spot(last, F.when(delay + last <= ON_TIME_THROUGH, _AFTER).otherwise(_BEFORE))
+    # The remainders reach the modulus with the arrivals from the lower limit up to its next multiple.
+    carry = F.least(spot(signed_remainder - delay + borrowed, _BEFORE), F.col("upper"))
+    roles = {"lower": spot(ON_TIME_FROM - delay, _BEFORE), "carry": carry, "upper": F.col("upper")}
+    limits = F.array(*[F.struct(F.lit(role).alias("role"), at.alias("at")) for role, at in roles.items()])
+    arrival = F.array(F.struct(F.lit("arrival").alias("role"), spot(delay, _ARRIVAL).alias("at")))
+
+    # What one flight adds, by the role of its entry: a count and a value.
+    shares = {
+        "early_first": {"arrival": (1, delay)},
+        "early_second": {"lower": (1, delay)},
+        "on_time_first": {"arrival": (1, remainder)},
+        "on_time_second": {"lower": (-1, _MODULUS - remainder), "carry": (0, -_MODULUS), "upper": (1, remainder)},
+        "late_first": {"upper": (1, delay)},
+        "late_second": {"arrival": (1, delay)},
+    }
+    columns = [F.lit(0).alias(f"{name}_{what}") for name in CATEGORIES for what in _TOTALS]
+    for side, by_role in shares.items():
+        for index, what in enumerate(("n", "sum")):
+            cases = [F.when(F.col("role") == role, copies * share[index]) for role, share in by_role.items()]
+            columns.append(F.coalesce(*cases, F.lit(0)).alias(f"{side}_{what}"))
+    entries = F.inline(F.when(F.col("is_arrival"), arrival).otherwise(limits))
+    return histogram.withColumn("upper", upper).select("*", entries).select(*DATE, "at.*", *columns)
 
 
 def _last_on_time_arrival(dep_delay: Column) -> Column:
@@ -120,21 +132,20 @@ def _last_on_time_arrival(dep_delay: Column) -> Column:
     return difference + (error + math.ulp(ON_TIME_THROUGH) / 2)
 
 
-def _cross_totals(arrivals: Column, arrival_minutes: Column, limit: str) -> tuple[Column, Column]:
-    """Number and total delay of the pairs between some arrivals and the departures behind a limit."""
-    count, minutes = F.col(f"{limit}_n"), F.col(f"{limit}_sum")
-    return count * arrivals, count * arrival_minutes + minutes * arrivals
-
-
 def _sweep(parts: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge each group's ordered parts: every limit gains the arrivals of the parts before its own."""
+    """Merge each group's ordered parts: every second entry pairs with the first entries of the parts before."""
     before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = parts.withColumns(
-        {f"earlier_{what}": F.coalesce(F.sum(f"arrival_{what}").over(before), F.lit(0)) for what in ("n", "sum")}
-    )
-    sums = [F.sum(f"{role}_{what}").alias(f"{role}_{what}") for role in _ROLES for what in ("n", "sum")]
-    for name in _LIMITED:
-        pairs, minutes = _cross_totals(F.col("earlier_n"), F.col("earlier_sum"), name)
+    running = parts.withColumns({f"earlier_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in _FIRSTS})
+    sums = [F.sum(name).alias(name) for name in (*_FIRSTS, *_SECONDS)]
+    for name in CATEGORIES:
+        first, second = f"earlier_{name}_first", f"{name}_second"
+        pairs = F.col(f"{first}_n") * F.col(f"{second}_n")
+        minutes = _times(f"{first}_n", f"{second}_sum") + _times(f"{second}_n", f"{first}_sum")
         sums.append(F.sum(F.col(f"{name}_pairs") + pairs).alias(f"{name}_pairs"))
         sums.append(F.sum(F.col(f"{name}_minutes") + minutes).alias(f"{name}_minutes"))
     return running.groupBy(*group).agg(*sums)
+
+
+def _times(count: str, minutes: str) -> Column:
+    """A product in which no partners give no minutes, even of an infinite delay."""
+    return F.when(F.col(count) != 0, F.col(count) * F.col(minutes)).otherwise(0.0)

@@ -2,7 +2,11 @@
 
 import math
 import random
+from collections import defaultdict
 
+import pytest
+
+from tardywing import plans
 from tardywing.operators.flights import arrivals, departures
 from tardywing.operators.pair_stats import merged_pair_totals, summarise_pairs
 from tardywing.operators.pairs import merge_flights, merge_sides
@@ -10,7 +14,7 @@ from tardywing.operators.tally import expand
 from tardywing.plans import facts_sql, reports_sql
 from tardywing.reports.monthly import MONTH_AND_CATEGORY, category_counts, monthly_chart, monthly_stats
 from tardywing.sources.datasets import read_input
-from tests.support import assert_same_table, bag, flight, run_sql, write_tables
+from tests.support import assert_same_table, bag, flight, physical_plan, run_sql, write_tables
 
 
 def test_five_flights_by_hand(spark, tmp_path):
@@ -50,6 +54,37 @@ def test_sweep_classes_pairs_exactly_as_floating_point_addition_does(spark, tmp_
     assert_same_table(summarise_pairs(totals, MONTH_AND_CATEGORY), run_sql(data_dir, reports_sql.MONTHLY_PAIR_FIGURES))
 
 
+def test_extreme_delays_spoil_no_other_category(spark, tmp_path):
+    outliers = [(-1e17, 1.0), (math.inf, 1.0), (1.0, -math.inf), (-math.inf, math.inf), (-1e17, 1e17), (-1e-20, 1e300)]
+    months = {month: [(1.0, 2.0), (3.0, 4.0), (30.0, 5.0), outlier] for month, outlier in enumerate(outliers, start=1)}
+    flights = [flight(*delays, month=month) for month, pairs in months.items() for delays in pairs]
+    data_dir = write_tables(tmp_path, flights=flights, weather=[], metric_store=[])
+    totals = defaultdict(list)
+    for month, pairs in months.items():
+        for total in (departure + arrival for departure, _ in pairs for _, arrival in pairs):
+            category = "early" if total < 0 else "on_time" if total <= 15 else "late"
+            totals[month, category].append(total)
+            totals[category,].append(total)
+
+    for result in (
+        plans.monthly_pair_stats(spark, data_dir),
+        plans.incremental_pair_refresh(spark, data_dir).drop("year", "day", "refreshed"),
+        plans.category_summary(spark, data_dir),
+    ):
+        found = {row[:-2]: row[-2:] for row in result.collect()}
+        assert found == {
+            key: pytest.approx((len(values), sum(values) / len(values)), nan_ok=True)
+            for key, values in totals.items()
+            if len(key) == len(result.columns) - 2
+        }
+    assert_same_table(plans.grain_comparison(spark, data_dir), run_sql(data_dir, reports_sql.FLIGHT_AND_PAIR_SHARES))
+
+
+def test_expanding_all_pairs_joins_them_once(spark, awkward_dir):
+    pairs = merge_flights(read_input(spark, awkward_dir, "staged_flights"), read_input(spark, awkward_dir, "weather"))
+    assert physical_plan(expand(pairs)).count("SortMergeJoin") == 1
+
+
 def test_a_trillion_pairs_of_one_date_are_counted_without_forming_them(spark, awkward_dir):
     flights = spark.range(1_000_000).selectExpr(
         "1999 AS year", "1 AS month", "1 AS day", "double(id % 1000) AS dep_delay", "double(-(id % 1000)) AS arr_delay"
