@@ -1,16 +1,25 @@
 """Reading real CSV files. The damaged lines are made up for the tests."""
 
 import gzip
+import shutil
 
 import pytest
 
 from tardywing import plans
 from tardywing.operators.flights import MissingColumnsError
 from tardywing.session import temporary_settings
-from tardywing.sources.csv_files import FLIGHT_LAYOUT, load_csv, read_lines, require_usable_file
+from tardywing.sources.csv_files import (
+    FLIGHT_LAYOUT,
+    inspect_headers,
+    load_csv,
+    read_lines,
+    require_usable_file,
+    stream_lines,
+)
 from tardywing.sources.datasets import read_input
-from tardywing.sources.line_archive import restore_files
-from tests.support import bag, csv_file, write_tables
+from tardywing.sources.line_archive import deliver_new_files, restore_files
+from tardywing.streaming.deliveries import FlightFileLoader
+from tests.support import bag, csv_file, physical_plan, write_tables
 
 HEADER = "year,month,day,dep_time,dep_delay,arr_time,arr_delay,carrier,origin,dest"
 
@@ -77,6 +86,42 @@ def test_a_long_archived_file_is_restored_in_ordered_pieces_with_headers(spark,
     assert pieces == [[HEADER, *map(line, delays)] for delays in ([0, 1], [2, 3, 4], [5, 6])]
 
 
+def test_a_half_delivered_long_file_is_completed_and_loaded_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, flight_lines=csv_file(7, HEADER, *map(line, range(50_000))))
+    archive, inbox = read_input(spark, data_dir, "flight_lines"), tmp_path / "inbox"
+    deliver_new_files(archive, str(tmp_path / "whole"), lines_per_file=20_000)
+    shutil.copytree(tmp_path / "whole/file_id=7/file_piece=0", inbox / "file_id=7/file_piece=0")
+    loader = FlightFileLoader(spark, str(tmp_path / "loaded"))
+    assert loader.catch_up(stream_lines(spark, str(inbox))).count() == 19_999
+
+    deliver_new_files(archive, str(inbox), lines_per_file=20_000)
+
+    loaded = loader.catch_up(stream_lines(spark, str(inbox)))
+    assert sorted(loaded.toArrow()["dep_delay"].to_pylist()) == list(range(50_000))
+
+
+def test_a_rejected_file_in_pieces_is_reported_once(spark, inbox, caplog):
+    data_dir = write_tables(inbox.parent, flight_lines=csv_file(7, "year,month", *["2020,1"] * 8))
+    restore_files(read_input(spark, data_dir, "flight_lines"), str(inbox), lines_per_file=3)
+
+    loaded = load(spark, inbox)
+
+    assert [(row.file_id, len(row.pieces)) for row in loaded.files.collect()] == [(7, 3)]
+    assert loaded.quarantine.count() == 8 and "1 delivered files" in caplog.text
+
+
+def test_a_very_wide_file_is_read_beside_narrow_ones(spark, inbox):
+    extra = [f"extra_{number}" for number in range(21_000)]
+    (inbox / "wide.csv").write_text(f"{','.join(extra)},{HEADER}\n{',' * len(extra)}{line(7)}\n")
+    (inbox / "narrow.csv").write_text(f"{HEADER}\n{line(1)}\n")
+    assert bag(load(spark, inbox).rows.select("dep_delay")) == {(1,): 1, (7,): 1}
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, inbox):
+    (inbox / "flights.csv").write_text(HEADER)
+    assert "Sort" not in physical_plan(inspect_headers(read_lines(spark, str(inbox)), FLIGHT_LAYOUT))
+
+
 def test_an_archive_of_one_file_is_restored_in_order(spark, tmp_path):
     data_dir = write_tables(tmp_path, weather_lines=reversed(csv_file(1, "c", "a", "b")))
     restore_files(read_input(spark, data_dir, "weather_lines"), str(tmp_path / "inbox"))
