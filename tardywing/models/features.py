@@ -57,8 +57,8 @@ def example_tally(rows: DataFrame, *keep: str) -> DataFrame:
 def distinct_examples(rows: DataFrame, *keep: str) -> DataFrame:
     """The checkpointed :func:`example_tally`, to which models are fitted.
 
-    Fitting with ``copies`` as weights gives the same model as fitting to the rows, but every
-    iteration then reads the distinct examples instead of the flights.
+    A learner that does not resample finds the same model with ``copies`` as weights as on the rows,
+    but every iteration then reads the distinct examples instead of the flights.
     """
     return checkpoint(example_tally(rows, *keep))
 
@@ -73,17 +73,22 @@ class Scaler:
     @classmethod
     def fit(cls, examples: DataFrame) -> "Scaler":
         """The means and population deviations of a tally of examples; a constant feature has scale 1."""
+        return cls.fit_and_count(examples)[0]
+
+    @classmethod
+    def fit_and_count(cls, examples: DataFrame) -> tuple["Scaler", int]:
+        """:meth:`fit`, and from the same pass the number of rows that the examples stand for."""
         # The mean of a constant is taken as it is, so that its deviation is exactly zero.
         centres = [
             F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted_mean(examples, F.col(name)))
             for name in FEATURES
         ]
-        means = tuple(examples.agg(*centres).first())
+        rows, *means = examples.agg(F.sum(weight_of(examples)), *centres).first()
         if None in means:
             raise NoTrainingRowsError("there are no training rows")
         offsets = [F.col(name) - centre for name, centre in zip(FEATURES, means)]
         variances = examples.agg(*[weighted_mean(examples, offset * offset) for offset in offsets]).first()
-        return cls(means, tuple(math.sqrt(variance) or 1.0 for variance in variances))
+        return cls(tuple(means), tuple(math.sqrt(variance) or 1.0 for variance in variances)), rows
 
     def standardised(self) -> list[Column]:
         """Each feature minus its mean, over its scale."""

@@ -17,9 +17,15 @@ _BINS = 128
 
 
 def fit_forest(examples: DataFrame, trees: int = 10, depth: int = 8, seed: int = SEED) -> PipelineModel:
-    """A random forest for the three classes."""
+    """A random forest for the three classes, whose trees differ by their random choice of features.
+
+    MLlib's bootstrap would take or leave all copies of an example together, so it is off and every
+    tree counts every row.
+    """
     assembler, assembled = _assemble(examples)
-    forest = RandomForestClassifier(weightCol=COPIES, numTrees=trees, maxDepth=depth, maxBins=_BINS, seed=seed)
+    forest = RandomForestClassifier(
+        weightCol=COPIES, numTrees=trees, maxDepth=depth, maxBins=_BINS, bootstrap=False, seed=seed
+    )
     return PipelineModel([assembler, forest.fit(assembled.select("features", three_class_target(), COPIES))])
 
 
