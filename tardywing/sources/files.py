@@ -1,7 +1,9 @@
-"""Existence checks and small JSON markers on any file system that Spark can write to."""
+"""Listings, own folders and small JSON markers on any file system that Spark can write to."""
 
+import hashlib
 import json
 import uuid
+from collections.abc import Container
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names and sizes in bytes of the Parquet files directly in a folder."""
+    file_system, location = _locate(spark, folder)
+    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if name.endswith(".parquet")}
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system, location = _locate(spark, path)
@@ -34,6 +43,34 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+class OwnFolder:
+    """A folder that a run makes for itself under ``parent``, and that it may therefore remove.
+
+    The name is always generated here, so no caller, setting or stored value can point a removal at
+    other files. It is new each time, unless a ``run_id`` is given: a resumed run gets its folder back.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, run_id: str | None = None):
+        self.name = hashlib.sha256(run_id.encode()).hexdigest()[:32] if run_id else uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+        self._spark = spark
+
+    def file_count(self) -> int:
+        """The number of files in the folder and below it."""
+        file_system, location = _locate(self._spark, self.path)
+        return file_system.getContentSummary(location).getFileCount() if file_system.exists(location) else 0
+
+    def remove(self, only: Container[str] | None = None) -> None:
+        """Remove the folder if it exists, or ``only`` those of its files that have one of these names."""
+        file_system, location = _locate(self._spark, self.path)
+        if only is None:
+            file_system.delete(location, True)
+            return
+        for status in file_system.listStatus(location):
+            if status.getPath().getName() in only:
+                file_system.delete(status.getPath(), False)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write or replace a marker."""
     file_system, location = _locate(spark, path)

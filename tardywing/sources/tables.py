@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tardywing.operators.clustering import cluster_by
@@ -32,30 +33,36 @@ class PartitionedTable:
         self._pending_marker = f"{path}/_pending/replaces.json"
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without even listing the others."""
+        """The whole table, or the given partitions without even listing the others.
+
+        While a swap is unfinished, its partitions are read from the rows that were stored aside.
+        """
         folders = [self.path] if partitions is None else [f"{self.path}/{name}" for name in partitions]
         present = [folder for folder in folders if exists(self.spark, folder)]
-        if not present:
-            return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*present).select(*self.schema.names)
+        rows = reader.parquet(*present) if present else small_frame(self.spark, [], self.schema)
+        if swapped := read_marker(self.spark, self._pending_marker).get("partitions"):
+            aside = self.spark.read.schema(self.schema).parquet(self._pending_rows)
+            wanted = aside if partitions is None else aside.where(self.lies_in(partitions))
+            rows = rows.where(~self.lies_in(swapped)).unionByName(wanted)
+        return rows.select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame, levels: int | None = None) -> list[str]:
         """The partitions into which ``rows`` fall, or only the first ``levels`` of their folders."""
-        names = self.partition_by[:levels]
-        values = rows.select(*names).distinct().select(*[rows[name].cast("string") for name in names]).collect()
-        return sorted(
-            "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in zip(names, row))
-            for row in values
-        )
+        values = rows.select(*self.partition_by[:levels]).distinct()
+        return sorted(name for (name,) in values.select(self._folder(levels)).collect())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        overwrite_parquet(self.clustered(rows, sized_like=rows), self.path, *self.partition_by)
+    def lies_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row falls into one of ``partitions``."""
+        return self._folder(max((name.count("=") for name in partitions), default=None)).isin(*partitions)
+
+    def replace(self, rows: DataFrame, sized_like: DataFrame) -> None:
+        """Replace the whole table; ``sized_like`` is as in :func:`cluster_by`."""
+        overwrite_parquet(self.clustered(rows, sized_like), self.path, *self.partition_by)
 
-    def put(self, rows: DataFrame) -> None:
+    def put(self, rows: DataFrame, **options: object) -> None:
         """Replace the partitions into which ``rows`` fall by these rows, so a repeat changes nothing."""
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.select(*self.schema.names).write.options(partitionOverwriteMode="dynamic", **options)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
     def rewrite(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -72,7 +79,7 @@ class PartitionedTable:
         changed = change(self.read(stored)).select(*self.schema.names)
         if stored:
             overwrite_parquet(changed, self._pending_rows)
-            write_marker(self.spark, self._pending_marker, {"partitions": stored})
+            write_marker(self.spark, self._pending_marker, {"partitions": list(partitions), "stored": stored})
             self.recover()
         else:
             self.put(changed)
@@ -93,7 +100,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish the swap of a ``rewrite`` whose rows are stored aside, if there is one."""
-        replaced = read_marker(self.spark, self._pending_marker).get("partitions")
+        replaced = read_marker(self.spark, self._pending_marker).get("stored")
         if not replaced:
             return
         rows = self.spark.read.schema(self.schema).parquet(self._pending_rows)
@@ -103,6 +110,10 @@ class PartitionedTable:
             overwrite_parquet(rows.drop(*self.partition_by).limit(0), f"{self.path}/{emptied}")
         write_marker(self.spark, self._pending_marker, {})
 
+    def _folder(self, levels: int | None) -> Column:
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by}
+        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), values[name]) for name in self.partition_by[:levels]])
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
