@@ -7,48 +7,47 @@ from tardywing.functions.keys import all_of
 from tardywing.functions.numbers import nan_to_null
 from tardywing.operators.flights import with_totals
 from tardywing.operators.latest import latest_per_key
-from tardywing.operators.tally import tally
 from tardywing.schemas import DATE, DELAYS
-from tardywing.session import checkpoint
+from tardywing.session import materialise
 from tardywing.sources.datasets import overwrite_parquet
-from tardywing.sources.tables import PartitionedTable
+from tardywing.sources.patched import PatchedTable
 
 FLIGHT_KEY = (*DATE, "carrier", "flight", "origin")
 VERSION_ORDER = ("received_at", "arr_delay", "dep_delay")
+MONTH = ("year", "month")
 
-_MONTH = ("year", "month")
 _SCHEMA = """
     year int, month int, day int, carrier string, flight long, origin string, dep_delay double, arr_delay double,
     total_delay double, delay_category string, received_at timestamp_ntz
 """
 
 
+def identified(records: DataFrame, quarantine: str, load_no: int) -> DataFrame:
+    """Key, delays and time of the records, with NaN as null. Those that lack part of the key go to ``quarantine``."""
+    has_key = all_of([F.col(name).isNotNull() for name in FLIGHT_KEY])
+    overwrite_parquet(records.where(~has_key), f"{quarantine}/load_no={load_no}")
+    delays = {name: nan_to_null(F.col(name)) for name in DELAYS}
+    return records.where(has_key).withColumns(delays).select(*FLIGHT_KEY, *VERSION_ORDER)
+
+
 class CurrentFlights:
     """The record received last wins, even if its delays are null, so the order of loads does not matter."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._table = PartitionedTable(spark, f"{folder}/flights", _SCHEMA, _MONTH)
+        self._table = PatchedTable(spark, f"{folder}/flights", _SCHEMA, MONTH, FLIGHT_KEY)
         self._quarantine = f"{folder}/quarantine"
 
     def merge(self, records: DataFrame, load_no: int) -> None:
-        """Update known flights and insert new ones, rewriting only the months that ``records`` touch."""
-        has_key = all_of([F.col(name).isNotNull() for name in FLIGHT_KEY])
-        overwrite_parquet(records.where(~has_key), f"{self._quarantine}/load_no={load_no}")
-
-        versions = (
-            records.where(has_key)
-            .withColumns({name: nan_to_null(F.col(name)) for name in DELAYS})
-            .select(*FLIGHT_KEY, *VERSION_ORDER)
-        )
-        months = checkpoint(tally(versions.select(*_MONTH)))
-
-        def keep_latest(stored: DataFrame) -> DataFrame:
-            candidates = stored.select(*versions.columns).unionByName(versions)
-            current = with_totals(latest_per_key(candidates, FLIGHT_KEY, VERSION_ORDER))
-            return self._table.clustered(current, sized_like=months.unionByName(tally(stored.select(*_MONTH))))
-
-        self._table.rewrite(self._table.partitions_of(months), keep_latest)
+        """Update known flights and insert new ones, writing only the flights that change."""
+        news = latest_per_key(identified(records, self._quarantine, load_no), FLIGHT_KEY, VERSION_ORDER)
+        if not self._table.is_loaded():
+            self._table.load(with_totals(news), sized_like=records)
+            return
+        news = materialise(news)
+        stored = self._table.read_around(news).select(*FLIGHT_KEY, F.struct(*VERSION_ORDER).alias("stored"))
+        wins = F.col("stored").isNull() | (F.struct(*VERSION_ORDER) > F.col("stored"))
+        self._table.patch(with_totals(news.join(stored, list(FLIGHT_KEY), "left").where(wins)))
 
     def read(self) -> DataFrame:
         """One row per flight."""

@@ -10,7 +10,8 @@ from tardywing.operators.latest import latest_per_key
 from tardywing.operators.weather import clean_weather, with_weather
 from tardywing.schemas import DATE, MEASURES, WEATHER_REVISIONS
 from tardywing.session import checkpoint
-from tardywing.sources.tables import PartitionedTable, SnapshotTable
+from tardywing.sources.patched import PatchedTable
+from tardywing.sources.tables import SnapshotTable
 
 _FACTS = """
     year int, month int, day int, carrier string, origin string, dest string, total_delay double, temp_c double,
@@ -26,7 +27,7 @@ class RevisableFacts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._facts = PartitionedTable(spark, f"{folder}/facts", _FACTS, ["year", "month"])
+        self._facts = PatchedTable(spark, f"{folder}/facts", _FACTS, ["year", "month"], DATE, lookup_join)
         self._weather = SnapshotTable(spark, f"{folder}/weather", WEATHER_REVISIONS)
 
     def load(self, flights: DataFrame, weather: DataFrame) -> None:
@@ -34,10 +35,10 @@ class RevisableFacts:
         self._weather.replace(clean_weather(weather).to(WEATHER_REVISIONS))
         place = F.row_number().over(Window.partitionBy(*DATE).orderBy(*MEASURES))
         facts = with_weather(completed(flights), self.weather().withColumn("is_extra", place > 1))
-        self._facts.replace(facts.withColumn("total_delay", total_delay()))
+        self._facts.load(facts.withColumn("total_delay", total_delay()), sized_like=flights)
 
     def revise(self, revisions: DataFrame) -> None:
-        """Give each date its latest revision. Revisions that are applied or outdated change nothing."""
+        """Give each date its latest revision, writing only that date's rows. Applied or outdated ones do nothing."""
         weather = self.weather()
         candidates = weather.unionByName(clean_weather(revisions)).dropna(subset="revision_id")
         winners = latest_per_key(candidates, DATE, ["revised_at", "revision_id"])
@@ -45,7 +46,7 @@ class RevisableFacts:
         if news.isEmpty():
             return
         # The weather goes last: until it is stored, a restart sees these revisions as new again.
-        self._facts.rewrite(self._facts.partitions_of(news), lambda facts: _revised(facts, news))
+        self._facts.patch(_revised(self._facts.read_around(news), news))
         self._weather.replace(lookup_join(weather, news.select(*DATE), DATE, "left_anti").unionByName(news))
 
     def read(self) -> DataFrame:
@@ -58,11 +59,7 @@ class RevisableFacts:
 
 
 def _revised(facts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The fact rows of the revised dates as they now are."""
     changing = (*MEASURES, "revision_id")
-    is_revised = F.col("revision").isNotNull()
-    return (
-        lookup_join(facts, revisions.select(*DATE, F.struct(*changing).alias("revision")), DATE)
-        .where(~(is_revised & F.col("is_extra").eqNullSafe(True)))
-        .withColumns({name: F.when(is_revised, F.col("revision")[name]).otherwise(F.col(name)) for name in changing})
-        .drop("revision")
-    )
+    flights = facts.where(~F.col("is_extra").eqNullSafe(True)).drop(*changing)
+    return lookup_join(flights, revisions.select(*DATE, *changing), DATE, "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tardywing.incremental.corrections import CurrentFlights
 from tardywing.incremental.fact_loads import FactLoads
+from tardywing.incremental.history import FlightHistory
 from tardywing.incremental.pair_summary import PairSummary
 from tardywing.incremental.weather_revisions import RevisableFacts
 from tardywing.operators.flights import received_between
@@ -27,12 +28,12 @@ def incremental_fact_append(
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[datetime] = (datetime(2024, 12, 30), datetime(2024, 12, 31), datetime(2025, 1, 1)),
-    repeated_load: int = 3,
+    repeated_load: int | None = None,
 ) -> DataFrame:
     """Grow the per-flight fact table delivery by delivery, never rewriting what is already loaded.
 
-    A new load begins at each of the ``cutoffs``. Load ``repeated_load`` runs twice, as after a retry, which
-    adds nothing.
+    A new load begins at each of the ``cutoffs``. A load named as ``repeated_load`` runs twice, as after a retry,
+    which adds nothing.
     """
     table = FactLoads(spark, Workspace(spark, output_dir).path("fact_loads"))
     for load_no, flights in deliveries(read_input(spark, data_dir, "flights"), cutoffs):
@@ -69,10 +70,28 @@ def upsert_flight_corrections(
     return table.read()
 
 
+def flight_version_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = datetime(2024, 7, 1),
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Keep every version of each flight's delays: load the records before ``cutoff``, then merge in the later ones.
+
+    A version is valid from its record's delivery until the next version's. With ``as_of``, only the versions
+    valid at that moment are returned, so that a past report can be reproduced.
+    """
+    history = FlightHistory(spark, Workspace(spark, output_dir).path("flight_history"))
+    for load_no, records in deliveries(read_input(spark, data_dir, "flights"), [cutoff]):
+        history.merge(records, load_no)
+    return history.read() if as_of is None else history.known_at(as_of)
+
+
 def merge_weather_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load flights with their weather, then correct both stored tables by the latest revision of each date.
 
-    Only the months with a revised date are rewritten. ``revision_id`` shows which rows changed.
+    Only the rows of revised dates are written again. ``revision_id`` shows which rows changed.
     """
     facts = RevisableFacts(spark, Workspace(spark, output_dir).path("revisable_facts"))
     facts.load(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "weather"))

@@ -40,6 +40,29 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+FLIGHT_VERSIONS = f"""
+WITH records AS (
+    SELECT year, month, day, carrier, flight, origin, {without_nan("dep_delay", "arr_delay")}, received_at
+    FROM flights WHERE COLUMNS(['year', 'month', 'day', 'carrier', 'flight', 'origin']) IS NOT NULL
+), counted AS (
+    SELECT * FROM records
+    QUALIFY row_number() OVER (
+        PARTITION BY year, month, day, carrier, flight, origin, received_at
+        ORDER BY arr_delay DESC NULLS LAST, dep_delay DESC NULLS LAST
+    ) = 1
+), changes AS (
+    SELECT * FROM counted
+    WINDOW in_order AS (PARTITION BY year, month, day, carrier, flight, origin ORDER BY received_at)
+    QUALIFY row_number() OVER in_order = 1
+         OR dep_delay IS DISTINCT FROM lag(dep_delay) OVER in_order
+         OR arr_delay IS DISTINCT FROM lag(arr_delay) OVER in_order
+)
+SELECT year, month, day, carrier, flight, origin, (row_number() OVER in_order)::INTEGER AS version,
+       dep_delay, arr_delay, received_at AS valid_from, lead(received_at) OVER in_order AS valid_to
+FROM changes
+WINDOW in_order AS (PARTITION BY year, month, day, carrier, flight, origin ORDER BY received_at)
+"""
+
 FACTS_WITH_REVISED_WEATHER = f"""
 WITH {COMPLETED}, {READINGS},
 revisions AS (

@@ -1,16 +1,19 @@
 """Updates can be repeated and reordered, and they leave the rest of a table alone."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from tardywing.incremental.corrections import CurrentFlights
 from tardywing.incremental.fact_loads import FactLoads
+from tardywing.incremental.history import FlightHistory
 from tardywing.incremental.pair_summary import PairSummary
 from tardywing.incremental.weather_revisions import RevisableFacts
+from tardywing.plans import incremental_sql
 from tardywing.schemas import FLIGHTS, WEATHER, WEATHER_REVISIONS
 from tardywing.session import small_frame
-from tests.support import bag, data_files, flight
+from tests.support import assert_same_table, bag, data_files, flight, rows_in, run_sql, write_tables
 
 DAY = {"year": 2022, "month": 3, "day": 14}
 
@@ -67,15 +70,47 @@ def test_repeated_and_outdated_revisions_change_nothing(spark, tmp_path):
         return frame(spark, WEATHER_REVISIONS, DAY | issued)
 
     facts = RevisableFacts(spark, str(tmp_path))
-    facts.load(frame(spark, FLIGHTS, flight(), flight(), flight(month=4)), frame(spark, WEATHER, DAY, DAY))
+    facts.load(frame(spark, FLIGHTS, flight(), flight(), flight(day=15)), frame(spark, WEATHER, DAY, DAY))
     assert facts.read().count() == 5
-    other_month = data_files(tmp_path / "facts" / "year=2022" / "month=4")
+    loaded_files = data_files(tmp_path / "facts")
 
     facts.revise(revision(2, 8.0))
     revised_files = data_files(tmp_path / "facts")
     facts.revise(revision(2, 8.0))
     facts.revise(revision(1, -3.0))
 
-    assert bag(facts.read().select("month", "temp_c", "revision_id")) == {(3, 8.0, 2): 2, (4, None, None): 1}
+    assert bag(facts.read().select("day", "temp_c", "revision_id")) == {(14, 8.0, 2): 2, (15, None, None): 1}
     assert bag(facts.weather().select("temp_c")) == {(8.0,): 1}
-    assert other_month < revised_files == data_files(tmp_path / "facts")
+    assert loaded_files < revised_files == data_files(tmp_path / "facts")
+    assert rows_in(revised_files - loaded_files) == 2
+
+
+def test_one_corrected_flight_is_one_written_row(spark, tmp_path):
+    table, month = CurrentFlights(spark, str(tmp_path)), [flight(flight=number) for number in range(500)]
+    table.merge(frame(spark, FLIGHTS, *month), 1)
+    loaded_files = data_files(tmp_path / "flights")
+
+    table.merge(frame(spark, FLIGHTS, *month, flight(40.0, received_at=datetime(2024, 1, 1))), 2)
+
+    assert rows_in(data_files(tmp_path / "flights") - loaded_files) == 1
+    assert bag(table.read().select("dep_delay")) == {(0,): 499, (40,): 1}
+
+
+def test_history_equals_one_full_load_and_tells_what_was_known_when(spark, tmp_path):
+    chance, start = random.Random(1), datetime(2024, 1, 1)
+    records = [
+        flight(chance.choice([1.0, 1.0, None]), flight=number % 9, received_at=start + timedelta(hours=hours))
+        for number, hours in enumerate(sorted(chance.choices(range(0, 240, 4), k=400)))
+    ]
+    history, cutoff = FlightHistory(spark, str(tmp_path / "history")), start + timedelta(hours=130)
+    loads = [[row for row in records if (row["received_at"] >= cutoff) == is_later] for is_later in (False, True)]
+    history.merge(frame(spark, FLIGHTS, *loads[0]), 1)
+    known_then = bag(history.read().where("valid_to IS NULL").drop("valid_to"))
+    history.merge(frame(spark, FLIGHTS, *loads[1]), 2)
+    merged_files = data_files(tmp_path / "history")
+
+    history.merge(frame(spark, FLIGHTS, *loads[1]), 2)
+
+    assert_same_table(history.read(), run_sql(write_tables(tmp_path, flights=records), incremental_sql.FLIGHT_VERSIONS))
+    assert bag(history.known_at(cutoff).drop("valid_to")) == known_then and known_then.total() == 9
+    assert rows_in(data_files(tmp_path / "history") - merged_files) == 0
