@@ -26,7 +26,7 @@ from tardywing.streaming.boards import AirportBoard, CarrierMonitor
 from tardywing.streaming.deliveries import CategoryMetrics, FactAppender, FlightFileLoader
 from tardywing.streaming.matching import FlightMatcher, RecentFlightMatcher
 from tardywing.streaming.overdue import OverdueArrivals
-from tardywing.streaming.replay import FlightInbox, file_waves, stream_in_batches
+from tardywing.streaming.replay import FlightInbox, file_waves
 from tardywing.streaming.scoring import FlightScorer, ModelMonitor, NewestModelScorer
 from tardywing.streaming.spells import DelaySpells
 from tardywing.streaming.status import FlightStatus
@@ -49,6 +49,34 @@ def stream_fact_flights(spark: SparkSession, data_dir: str, output_dir: str | No
     return job.catch_up(stream_input(spark, data_dir, "flights"))
 
 
+def compact_streamed_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = datetime(2024, 12, 1),
+    batches: int = 10,
+    target_megabytes: int = 128,
+) -> DataFrame:
+    """Stream flights into the fact table, merge its small files, and let the stream go on.
+
+    The flights received before ``cutoff`` come in at least ``batches`` batches, and the others after compacting.
+    Returns the table, with the number of its data files just before and just after compacting.
+    """
+    folder = Workspace(spark, output_dir).path("compacted_fact_stream")
+    job = FactAppender(spark, folder, read_input(spark, data_dir, "weather"))
+    (_, earlier), (_, later) = deliveries(read_input(spark, data_dir, "flights"), [cutoff])
+
+    def stream(flights: DataFrame, load_no: int, in_batches: int) -> DataFrame:
+        inbox = FlightInbox(spark, f"{folder}/inbox", batches=in_batches)
+        inbox.deliver(flights, load_no)
+        return job.catch_up(inbox.stream())
+
+    before = len(stream(earlier, 1, batches).inputFiles())
+    job.facts.compact(target_megabytes << 20)
+    counts = {"files_before": before, "files_after": len(job.read().inputFiles())}
+    return stream(later, 2, 1).withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
+
+
 def stream_category_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish running per-flight counts and mean delays as ``delay:<category>`` after every batch.
 
@@ -146,8 +174,9 @@ def stream_online_training(
     Returns per class the rows seen and the weights, which apply to unscaled features.
     """
     workspace = Workspace(spark, output_dir)
-    job = OnlineTrainer(spark, workspace.path("online_training"))
-    return job.catch_up(stream_in_batches(workspace, data_dir, "flights", FEATURES, batches))
+    inbox = FlightInbox(spark, workspace.path("online_training", "inbox"), FEATURES, batches)
+    inbox.catch_up(stream_input(spark, data_dir, "flights"))
+    return OnlineTrainer(spark, workspace.path("online_training")).catch_up(inbox.stream())
 
 
 def event_driven_retraining(

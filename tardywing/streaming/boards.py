@@ -1,76 +1,100 @@
 """Figures per event-time window for airport displays and carrier monitoring."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardywing.functions.dates import from_instant
 from tardywing.functions.delays import counts_by_category, late_share
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.feed import ARRIVAL, DEPARTURE, each_message_once, timed_delays
-from tardywing.streaming.job import BatchwiseJob
+from tardywing.streaming.feed import ARRIVAL, DEPARTURE, LoggedFeedJob, timed_delays
 
 
-class WindowedFigures(BatchwiseJob):
-    """A windowed aggregation whose changed windows are upserted into a table partitioned by day.
+class WindowedFigures(LoggedFeedJob):
+    """Figures over windows of ``hours`` that start every hour, in a table partitioned by the day of the start.
 
-    Windows are visible while they are still open, and a late message corrects its window.
+    A batch recomputes the days that it touches from the message log, so the stream has no state. Windows
+    are visible while they are still open, and a late message corrects its windows.
     """
 
-    output_mode = "update"
     schema: str
     groups: tuple[str, ...]
     start_column: str
+    hours: int
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
-        super().__init__(spark, folder)
-        self.max_lateness = max_lateness
-        self.figures = PartitionedTable(spark, f"{folder}/figures", f"{self.schema}, event_day date", ["event_day"])
+        super().__init__(spark, folder, max_lateness)
+        self._figures = PartitionedTable(spark, f"{folder}/figures", f"{self.schema}, event_day date", ["event_day"])
+
+    @abstractmethod
+    def aggregates(self) -> list[Column]:
+        """The figures of one group and window."""
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        start = from_instant(F.col("window.start"))
-        changed = batch.withColumns({self.start_column: start, "event_day": start.cast("date")}).drop("window")
-        self.figures.upsert(changed, [*self.groups, self.start_column])
+        day, last_moment = F.col("window.start").cast("date"), F.col("window.end") - timedelta(microseconds=1)
+        windows = self._in_windows(batch).groupBy(day).agg(F.collect_set(_hour_number()), F.max(last_moment)).collect()
+        changed_days = [f"event_day={start}" for start, *_ in windows]
+        days = sorted({*changed_days, *(f"event_day={end.date()}" for *_, end in windows)})
+        self.log_unseen(batch, batch_no, days)
+
+        touched = [hour for _, hours, _ in windows for hour in hours]
+        recomputed = (
+            self._in_windows(self.log.read(days))
+            .where(_hour_number().isin(touched))
+            .groupBy(*self.groups, F.col("window.start").alias(self.start_column), day.alias("event_day"))
+            .agg(*self.aggregates())
+        )
+
+        def replace_touched(stored: DataFrame) -> DataFrame:
+            untouched = stored.where(~_hour_number(self.start_column).isin(touched))
+            return self._figures.clustered(untouched.unionByName(recomputed))
+
+        self._figures.rewrite(changed_days, replace_touched)
 
     def read(self) -> DataFrame:
-        return self.figures.read().drop("event_day")
+        return self._figures.read().drop("event_day")
+
+    def _in_windows(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("window", F.window("event_ts", f"{self.hours} hours", "1 hour"))
 
 
 class AirportBoard(WindowedFigures):
     """Departures and arrivals by category, with their mean delay, per airport and clock hour."""
 
+    logged = "airport string, kind string, delay double"
     schema = (
         "airport string, kind string, hour_start timestamp_ntz, early long, on_time long, late long, avg_delay double"
     )
     groups = ("airport", "kind")
     start_column = "hour_start"
+    hours = 1
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def relevant(self, feed: DataFrame) -> DataFrame:
         airport = F.when(F.col("kind") == DEPARTURE, F.col("origin")).otherwise(F.col("dest"))
-        movements = timed_delays(stream, DEPARTURE, ARRIVAL).select(
-            "message_id", "event_ts", airport.alias("airport"), "kind", "delay"
-        )
-        return (
-            each_message_once(movements, self.max_lateness)
-            .groupBy(*self.groups, F.window("event_time", "1 hour"))
-            .agg(*counts_by_category(F.col("delay")), F.avg("delay").alias("avg_delay"))
-        )
+        return timed_delays(feed, DEPARTURE, ARRIVAL).withColumn("airport", airport)
+
+    def aggregates(self) -> list[Column]:
+        return [*counts_by_category(F.col("delay")), F.avg("delay").alias("avg_delay")]
 
 
 class CarrierMonitor(WindowedFigures):
     """Each carrier's departures, late share and worst delay over three hours, starting every hour."""
 
+    logged = "carrier string, delay double"
     schema = "carrier string, window_start timestamp_ntz, departures long, late_share double, max_delay double"
     groups = ("carrier",)
     start_column = "window_start"
+    hours = 3
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        departures = timed_delays(stream, DEPARTURE).select("message_id", "event_ts", "carrier", "delay")
-        return (
-            each_message_once(departures, self.max_lateness)
-            .groupBy(*self.groups, F.window("event_time", "3 hours", "1 hour"))
-            .agg(
-                F.count("*").alias("departures"),
-                late_share(F.col("delay")).alias("late_share"),
-                F.max("delay").alias("max_delay"),
-            )
-        )
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        return timed_delays(feed, DEPARTURE)
+
+    def aggregates(self) -> list[Column]:
+        delay = F.col("delay")
+        return [F.count("*").alias("departures"), late_share(delay).alias("late_share"), F.max(delay).alias("max_delay")]
+
+
+def _hour_number(start: str = "window.start") -> Column:
+    """A window's start in hours since 1970. Unlike a time, a number means the same in every session's zone."""
+    return F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', {start})")

@@ -6,8 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tardywing.functions.dates import utc_now
 from tardywing.operators.flights import completed, with_totals
@@ -15,11 +13,12 @@ from tardywing.operators.weather import flight_facts
 from tardywing.reports.monthly import category_figures
 from tardywing.reports.publishing import publish_categories, published_categories
 from tardywing.session import cached
+from tardywing.sources.appended import AppendedTable
 from tardywing.sources.csv_files import FLIGHT_LAYOUT, accepted_rows, inspect_headers, parse_lines, rejected_lines
 from tardywing.sources.datasets import overwrite_parquet
 from tardywing.sources.metric_store import MetricStore
 from tardywing.sources.tables import PartitionedTable, SnapshotTable
-from tardywing.streaming.job import BatchwiseJob, StreamJob
+from tardywing.streaming.job import BatchwiseJob
 
 _FILE_FLIGHTS = """
     file_id long, year int, month int, day int, dep_time int, dep_delay double, arr_time int, arr_delay double,
@@ -56,21 +55,25 @@ class FlightFileLoader(BatchwiseJob):
         return self._flights.read().drop("batch_no")
 
 
-class FactAppender(StreamJob):
-    """Labels delivered flights, adds the day's weather and appends them to a Parquet table, each exactly once."""
+class FactAppender(BatchwiseJob):
+    """Labels delivered flights, adds the day's weather and appends them to the table ``facts``, each exactly once.
+
+    The table can be compacted while the stream is stopped.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame):
         super().__init__(spark, folder)
         self._weather = weather
-        self._path = f"{folder}/facts"
-        self._schema = StructType.fromDDL(_FACTS)
+        self.facts = AppendedTable(spark, f"{folder}/facts", _FACTS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        facts = flight_facts(stream, self._weather).select(*self._schema.names)
-        return facts.writeStream.format("parquet").option("path", self._path)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return flight_facts(stream, self._weather).select(*self.facts.schema.names)
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.facts.append(batch, batch_no)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self._path)
+        return self.facts.read()
 
 
 class CategoryMetrics(BatchwiseJob):

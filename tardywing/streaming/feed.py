@@ -1,16 +1,17 @@
 """The live feed of departure, arrival and cancellation messages."""
 
 import math
-from collections.abc import Iterator
+from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.functions.dates import to_instant
 from tardywing.functions.numbers import has_value
+from tardywing.sources.tables import PartitionedTable
+from tardywing.streaming.job import BatchwiseJob
 
 DEPARTURE, ARRIVAL, CANCELLATION = "departure", "arrival", "cancellation"
 
@@ -27,29 +28,43 @@ def days_around(messages: DataFrame, before: timedelta, after: timedelta = timed
     return messages.select(F.explode(days).alias("event_day"))
 
 
-def each_message_once(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Drop redeliveries, and add ``event_time``, the zoned form of ``event_ts`` on which windows are built.
+def each_message_once(feed: DataFrame, max_lateness: str) -> DataFrame:
+    """Drop redeliveries, and messages more than ``max_lateness``, such as ``"7 days"``, behind the newest.
 
-    By default a message counts however late it is, and its id stays in the state store. With a
-    ``max_lateness`` such as ``"7 days"``, a watermark frees the state of ids and windows that are
-    older than that, and Spark discards messages that come later still.
+    Adds ``event_time``, the zoned form of ``event_ts`` that carries the watermark and so bounds the state.
     """
-    messages = _without_nearby_copies(feed).withColumn("event_time", to_instant(F.col("event_ts")))
-    if max_lateness is not None:
-        messages = messages.withWatermark("event_time", max_lateness)
-    return messages.dropDuplicates(["message_id", "event_time"])
+    messages = feed.withColumn("event_time", to_instant(F.col("event_ts")))
+    return messages.withWatermark("event_time", max_lateness).dropDuplicates(["message_id", "event_time"])
 
 
-def _without_nearby_copies(feed: DataFrame) -> DataFrame:
-    """Drop the copies inside each Arrow batch.
+class LoggedFeedJob(BatchwiseJob):
+    """A job that keeps each message once in a Parquet log by event day.
 
-    Streaming deduplication has no map-side step, so a storm of redeliveries would otherwise be
-    shuffled whole to the one task that owns the message.
+    Stream state must either discard late messages or hold every id for ever. A batch opens only the
+    log's days that it touches, so old days cost nothing and a message of any lateness still counts.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return feed.mapInArrow(first_of_each, feed.schema)
+    # The columns that are logged besides the id and the event time.
+    logged: str
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+        super().__init__(spark, folder)
+        schema = f"message_id long, event_ts timestamp_ntz, {self.logged}, event_day date, batch_no long"
+        self.log = PartitionedTable(spark, f"{folder}/messages", schema, ["event_day", "batch_no"])
+        self._max_lateness = max_lateness
+
+    @abstractmethod
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        """The messages that the job uses, with at least the ``logged`` columns."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = self.relevant(stream).withColumn("event_day", F.col("event_ts").cast("date"))
+        if self._max_lateness is not None:
+            messages = each_message_once(messages, self._max_lateness)
+        return messages.select(*self.log.schema.names[:-1])
+
+    def log_unseen(self, batch: DataFrame, batch_no: int, days: Sequence[str]) -> None:
+        """Log the batch's messages that no earlier batch has brought. ``days`` must include their days."""
+        seen = self.log.read(days).where(F.col("batch_no") < batch_no)
+        arrived = batch.withColumn("batch_no", F.lit(batch_no))
+        self.log.put(self.log.clustered(arrived.distinct().join(seen, "message_id", "left_anti"), sized_like=arrived))

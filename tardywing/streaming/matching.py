@@ -11,15 +11,11 @@ from tardywing.operators.joins import tiled_join
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.feed import ARRIVAL, DEPARTURE, days_around, each_message_once, timed_delays
-from tardywing.streaming.job import BatchwiseJob, StreamJob
+from tardywing.streaming.feed import ARRIVAL, DEPARTURE, LoggedFeedJob, days_around, each_message_once, timed_delays
+from tardywing.streaming.job import StreamJob
 
 LONGEST_FLIGHT = timedelta(hours=24)
 
-_MESSAGES = """
-    message_id long, flight_id long, kind string, carrier string, origin string, dest string,
-    event_ts timestamp_ntz, delay double, event_day date, batch_no long
-"""
 _MATCHES = """
     dep_message_id long, arr_message_id long, flight_id long, carrier string, origin string, dest string,
     dep_ts timestamp_ntz, arr_ts timestamp_ntz, dep_delay double, arr_delay double, total_delay double,
@@ -27,32 +23,27 @@ _MATCHES = """
 """
 
 
-class FlightMatcher(BatchwiseJob):
+class FlightMatcher(LoggedFeedJob):
     """Appends a row for each departure and each arrival of its flight from 0 through ``longest`` later.
 
-    A stream-stream join must either discard late messages or hold every message in its state for
-    ever. Here messages go to a Parquet log by event day instead. A batch opens only the days around
-    its own messages, so old days cost nothing and a message of any lateness still finds its partners.
+    A batch opens the log's days around its own messages, so a message of any lateness finds its partners.
     """
 
+    logged = "flight_id long, kind string, carrier string, origin string, dest string, delay double"
+
     def __init__(self, spark: SparkSession, folder: str, longest: timedelta = LONGEST_FLIGHT):
         super().__init__(spark, folder)
         self._longest = longest
-        self._log = PartitionedTable(spark, f"{folder}/messages", _MESSAGES, ["event_day", "batch_no"])
         self._matches = PartitionedTable(spark, f"{folder}/matches", f"{_MATCHES}, batch_no long", ["batch_no"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = timed_delays(stream, DEPARTURE, ARRIVAL).withColumn("event_day", F.col("event_ts").cast("date"))
-        return messages.select("message_id", "flight_id", "kind", *CODES, "event_ts", "delay", "event_day")
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        return timed_delays(feed, DEPARTURE, ARRIVAL)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        days = self._log.partitions_of(days_around(batch, self._longest, self._longest), levels=1)
-        seen = self._log.read(days).where(F.col("batch_no") < batch_no)
-        arrived = batch.withColumn("batch_no", F.lit(batch_no))
-        unseen = arrived.distinct().join(seen, "message_id", "left_anti")
-        self._log.put(self._log.clustered(unseen, sized_like=arrived))
+        days = self.log.partitions_of(days_around(batch, self._longest, self._longest), levels=1)
+        self.log_unseen(batch, batch_no, days)
 
-        known = self._log.read(days).withColumn("is_new", F.col("batch_no") == batch_no)
+        known = self.log.read(days).withColumn("is_new", F.col("batch_no") == batch_no)
         changed_flights = known.where("is_new").select("flight_id").distinct()
         with cached(known.join(changed_flights, "flight_id", "left_semi")) as messages:
             self._matches.put(self._new_matches(messages).withColumn("batch_no", F.lit(batch_no)))

@@ -1,40 +1,19 @@
 """Replaying stored history as a sequence of deliveries, to bring a new stream job up to date."""
 
-import hashlib
 import math
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tardywing.schemas import FLIGHTS
-from tardywing.sources.datasets import file_stream, read_input, stream_input
+from tardywing.schemas import CODES, DATE, DELAYS, FLIGHTS
+from tardywing.sources.datasets import FILES_PER_BATCH, file_stream
 from tardywing.sources.files import exists, make_folder
 from tardywing.sources.tables import PartitionedTable
-from tardywing.sources.workspace import Workspace
+from tardywing.streaming.job import BatchwiseJob
 
-
-def stream_in_batches(
-    workspace: Workspace, data_dir: str, name: str, columns: Sequence[str], batches: int
-) -> DataFrame:
-    """Columns of an input table as a stream that gets through its present files in about ``batches`` batches.
-
-    A batch holds whole files. If the table starts out with too few, the stream reads a copy of the
-    columns instead, in which each file, also one that is added later, is cut into several.
-    """
-    spark, copy = workspace.spark, workspace.path("replay", name)
-    sources = read_input(spark, data_dir, name).inputFiles()
-    if len(sources) >= batches and not exists(spark, copy):
-        return stream_input(spark, data_dir, name, files_per_batch=len(sources) // batches).select(*columns)
-
-    for source in sources:
-        folder = f"{copy}/{hashlib.sha256(source.encode()).hexdigest()}"
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            rows = spark.read.parquet(unquote(source)).select(*columns)
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="overwrite")
-    pieces = spark.read.parquet(f"{copy}/*")
-    return file_stream(spark, max(len(pieces.inputFiles()) // batches, 1)).schema(pieces.schema).parquet(f"{copy}/*")
+_DELIVERED_COLUMNS = (*DATE, *CODES, *DELAYS, "received_at")
 
 
 def file_waves(archive: DataFrame, waves: int) -> list[DataFrame]:
@@ -46,19 +25,40 @@ def file_waves(archive: DataFrame, waves: int) -> list[DataFrame]:
     return [*[archive.where(F.col("file_id") <= last_id) for last_id in last_ids or []], archive]
 
 
-class FlightInbox:
-    """A folder in which numbered deliveries of flights appear, each whole and only once."""
+class FlightInbox(BatchwiseJob):
+    """A folder in which numbered deliveries of some flight ``columns`` appear, each whole and only once.
+
+    A stream's batch holds whole files, so every delivery is cut into at least ``batches`` files, however
+    its rows were stored. Run as a job, the inbox takes each batch of another stream as a delivery.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = _DELIVERED_COLUMNS, batches: int = 1):
+        super().__init__(spark, folder)
+        self._schema, self._batches = StructType([FLIGHTS[name] for name in columns]), batches
+        path = make_folder(spark, f"{folder}/deliveries")
+        self._deliveries = PartitionedTable(spark, path, f"{self._schema.toDDL()}, load_no long", ["load_no"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self._schema.names)
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.deliver(batch, batch_no)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = make_folder(spark, folder)
-        self._deliveries = PartitionedTable(spark, folder, f"{FLIGHTS.toDDL()}, load_no int", ["load_no"])
+    def read(self) -> DataFrame:
+        return self._deliveries.read()
 
     def deliver(self, flights: DataFrame, load_no: int) -> None:
         """Put ``flights`` in the inbox as delivery ``load_no``, unless that is there already."""
-        if not exists(self.spark, f"{self.folder}/load_no={load_no}"):
-            self._deliveries.put(flights.withColumn("load_no", F.lit(load_no)))
+        if exists(self.spark, f"{self._deliveries.path}/load_no={load_no}"):
+            return
+        rows = flights.count()
+        # Rounded up, unless that would leave no row for the last file.
+        per_file = math.ceil(rows / self._batches)
+        per_file -= per_file * (self._batches - 1) >= rows
+        self._deliveries.put(flights.withColumn("load_no", F.lit(load_no)), maxRecordsPerFile=max(per_file, 1))
 
     def stream(self) -> DataFrame:
-        """The flights of all deliveries, past and future."""
-        return file_stream(self.spark).schema(FLIGHTS).option("recursiveFileLookup", "true").parquet(self.folder)
+        """The flights of all deliveries, past and future. The present ones take at least ``batches`` batches."""
+        files = len(self.read().inputFiles()) or FILES_PER_BATCH
+        reader = file_stream(self.spark, min(max(files // self._batches, 1), FILES_PER_BATCH))
+        return reader.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._deliveries.path)

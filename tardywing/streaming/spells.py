@@ -7,83 +7,99 @@ from pyspark.sql import functions as F
 
 from tardywing.functions.dates import utc_literal
 from tardywing.functions.delays import is_late
-from tardywing.session import cached
+from tardywing.operators.joins import lookup_join
+from tardywing.session import checkpoint
 from tardywing.sources.tables import PartitionedTable
-from tardywing.streaming.boards import WindowedFigures
-from tardywing.streaming.feed import DEPARTURE, each_message_once, timed_delays
+from tardywing.streaming.feed import DEPARTURE, LoggedFeedJob, timed_delays
 
-_SPELL = "origin string, first_ts timestamp_ntz, last_ts timestamp_ntz, departures long, delay_minutes double"
+_SPELLS = """
+    origin string, first_ts timestamp_ntz, last_ts timestamp_ntz, departures long, delay_minutes double,
+    batch_no long, last_day date
+"""
+_SUMS = ("departures", "delay_minutes")
 
 
-class DelaySpells(WindowedFigures):
+class DelaySpells(LoggedFeedJob):
     """A late departure belongs to the spell of the one before it if it is at most ``gap`` later.
 
-    The stream aggregates messages into slots as long as the gap, within which no spell can end. Spells
-    are chained from those slots, at most 48 a day with the default gap however busy the airport is.
-    Unlike a session window this needs no watermark, so a message of any lateness can join two spells.
+    A batch adds up its unseen messages in slots as long as the gap, within which no spell can end: at
+    most 48 a day with the default gap, however busy the airport is. It chains those slots with the stored
+    spells next to them, and rewrites only the spells that change. Unlike a session window this needs no
+    watermark, so a message of any lateness can join two spells.
     """
 
-    schema = f"{_SPELL}, slot_start timestamp_ntz"
-    groups = ("origin",)
-    start_column = "slot_start"
+    logged = "origin string, delay double"
 
     def __init__(
         self, spark: SparkSession, folder: str, max_lateness: str | None = None, gap: timedelta = timedelta(minutes=30)
     ):
         super().__init__(spark, folder, max_lateness)
         self._gap = gap
-        self._spells = PartitionedTable(spark, f"{folder}/spells", f"{_SPELL}, last_day date", ["last_day"])
+        self._spells = PartitionedTable(spark, f"{folder}/spells", _SPELLS, ["last_day"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        late = timed_delays(stream, DEPARTURE).where(F.col("origin").isNotNull() & is_late(F.col("delay")))
-        return (
-            each_message_once(late.select("message_id", "event_ts", "origin", "delay"), self.max_lateness)
-            .groupBy("origin", F.window("event_time", f"{self._gap // timedelta(seconds=1)} seconds"))
-            .agg(
-                F.min("event_ts").alias("first_ts"),
-                F.max("event_ts").alias("last_ts"),
-                F.count("*").alias("departures"),
-                F.sum("delay").alias("delay_minutes"),
-            )
-        )
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        return timed_delays(feed, DEPARTURE).where(F.col("origin").isNotNull() & is_late(F.col("delay")))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            earliest = batch.agg(F.min("first_ts")).first()[0]
-            if earliest is None:
-                return
-            super().write_batch(batch, batch_no)
-
-        # Spells that ended more than a gap before the earliest change stay as they are.
-        cutoff = earliest - self._gap
-        is_open = (F.col("last_day") >= cutoff.date()) & (F.col("last_ts") >= utc_literal(cutoff))
+        days = self.log.partitions_of(batch, levels=1)
+        self.log_unseen(batch, batch_no, days)
+        slots = checkpoint(self._slots(self.log.read([f"{day}/batch_no={batch_no}" for day in days])))
+        if slots.isEmpty():
+            return
+
         self._spells.recover()
-        outdated = self._spells.read().where(is_open)
-        since = min(earliest, outdated.agg(F.min("first_ts")).first()[0] or earliest)
-
-        slots = self.figures.read().where(F.col("event_day") >= (since - self._gap).date())
-        with cached(self._chain(slots).where(is_open)) as current:
-            self._spells.rewrite(
-                self._spells.partitions_of(outdated.unionByName(current)),
-                lambda stored: self._spells.clustered(stored.where(~is_open).unionByName(current)),
-            )
+        changed = checkpoint(self._chain(slots.unionByName(self._neighbours(slots), True), batch_no))
+        absorbed = changed.select("origin", F.inline("absorbed"))
+
+        def replace_absorbed(stored: DataFrame) -> DataFrame:
+            others = stored.join(absorbed, ["origin", "first_ts"], "left_anti")
+            return self._spells.clustered(others.unionByName(changed.drop("absorbed")))
+
+        last_days = changed.select("last_day").union(absorbed.select("last_day"))
+        self._spells.rewrite(self._spells.partitions_of(last_days), replace_absorbed)
 
     def read(self) -> DataFrame:
-        return self._spells.read().drop("last_day")
+        return self._spells.read().drop("batch_no", "last_day")
+
+    def _slots(self, messages: DataFrame) -> DataFrame:
+        slots = messages.groupBy("origin", F.window("event_ts", f"{self._gap // timedelta(seconds=1)} seconds")).agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count("*").alias("departures"),
+            F.sum("delay").alias("delay_minutes"),
+        )
+        return slots.drop("window")
+
+    def _neighbours(self, slots: DataFrame) -> DataFrame:
+        """The stored spells that come within a gap of the time that their own airport's new slots span."""
+        reach = slots.groupBy("origin").agg(
+            (F.min("first_ts") - self._gap).alias("since"), (F.max("last_ts") + self._gap).alias("until")
+        )
+        since, until = reach.agg(F.min("since"), F.max("until")).first()
+        nearby = self._spells.read().where(F.col("last_day") >= since.date())
+        nearby = lookup_join(nearby.where(F.col("first_ts") <= utc_literal(until)), reach, ["origin"], "inner")
+        return nearby.where("last_ts >= since AND first_ts <= until").drop("since", "until")
 
-    def _chain(self, slots: DataFrame) -> DataFrame:
+    def _chain(self, parts: DataFrame, batch_no: int) -> DataFrame:
+        """The spells that hold a new slot, each with the stored spells that it has ``absorbed``."""
         in_order = Window.partitionBy("origin").orderBy("first_ts")
-        follows_a_pause = F.col("first_ts") > F.lag("last_ts").over(in_order) + self._gap
+        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_stored = F.col("batch_no").isNotNull()
+        # If this batch has run before, a spell that it stored already holds its slots.
+        sums = [F.coalesce(F.max(F.when(F.col("batch_no") == batch_no, F.col(name))), F.sum(name)) for name in _SUMS]
         return (
-            slots.withColumn("follows_a_pause", follows_a_pause)
+            parts.withColumn("follows_a_pause", F.col("first_ts") > reached + self._gap)
             .withColumn("spell", F.count_if("follows_a_pause").over(in_order))
             .groupBy("origin", "spell")
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
-                F.sum("departures").alias("departures"),
-                F.sum("delay_minutes").alias("delay_minutes"),
+                *[total.alias(name) for name, total in zip(_SUMS, sums)],
                 F.max("last_ts").cast("date").alias("last_day"),
+                F.collect_list(F.when(is_stored, F.struct("first_ts", "last_day"))).alias("absorbed"),
+                F.bool_and(is_stored).alias("is_unchanged"),
             )
-            .drop("spell")
+            .where(~F.col("is_unchanged"))
+            .withColumn("batch_no", F.lit(batch_no).cast("long"))
+            .drop("spell", "is_unchanged")
         )

@@ -5,63 +5,60 @@ from pyspark.sql import functions as F
 
 from tardywing.functions.numbers import nan_to_null
 from tardywing.operators.flights import with_totals
-from tardywing.session import cached
-from tardywing.sources.tables import PartitionedTable
+from tardywing.schemas import DELAYS, TOTALS
+from tardywing.sources.appended import AppendedTable
 from tardywing.streaming.feed import ARRIVAL, CANCELLATION, DEPARTURE
 from tardywing.streaming.job import BatchwiseJob
 
 _KINDS = (DEPARTURE, ARRIVAL, CANCELLATION)
 _MESSAGE = "struct<sent_at: timestamp_ntz, message_id: long, delay: double>"
-_SCHEMA = f"""
-    flight_id long, status string, dep_delay double, arr_delay double, total_delay double, delay_category string,
-    updated_at timestamp_ntz, {DEPARTURE} {_MESSAGE}, {ARRIVAL} {_MESSAGE}, {CANCELLATION} {_MESSAGE}, shard long
-"""
+_SCHEMA = f"flight_id long, {DEPARTURE} {_MESSAGE}, {ARRIVAL} {_MESSAGE}, {CANCELLATION} {_MESSAGE}"
 
 
 class FlightStatus(BatchwiseJob):
-    """Each flight's row holds its last-sent message of every kind, so the table is the only state.
+    """A batch writes one row per flight that it changes, with the last-sent message of every kind.
 
-    Taking the later of two messages gives the same result in any order and any number of times.
-    Neighbouring ids share a shard, so a batch about recent flights rewrites only a few shards.
+    Taking the later of two messages gives the same result in any order and any number of times. So
+    reading takes the latest across a flight's rows, and every ``compact_every`` batches the small files
+    are merged in the same way.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1_024, ids_per_block: int = 2**20):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 20):
         super().__init__(spark, folder)
-        self._shard = F.pmod(F.expr(f"flight_id div {ids_per_block:d}"), F.lit(shards))
-        self._flights = PartitionedTable(spark, f"{folder}/flights", _SCHEMA, ["shard"])
+        self._compact_every = compact_every
+        self._flights = AppendedTable(spark, f"{folder}/flights", _SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         message = F.struct("sent_at", "message_id", nan_to_null(F.col("delay")).alias("delay"))
         by_kind = [F.when(F.col("kind") == kind, message).alias(kind) for kind in _KINDS]
-        return stream.where(F.col("kind").isin(*_KINDS)).select(self._shard.alias("shard"), "flight_id", *by_kind)
+        return stream.where(F.col("kind").isin(*_KINDS)).select("flight_id", *by_kind)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            messages = stored.select(*batch.columns).unionByName(batch)
-            return self._flights.clustered(_current(messages), sized_like=messages)
-
-        with cached(batch):
-            self._flights.rewrite(self._flights.partitions_of(batch), merge)
+        self._flights.append(_last_sent(batch).sortWithinPartitions("flight_id"), batch_no)
+        if (batch_no + 1) % self._compact_every == 0:
+            self._flights.compact(arrange=_in_id_ranges)
 
     def read(self) -> DataFrame:
-        return self._flights.read().drop(*_KINDS, "shard")
+        described = _last_sent(self._flights.read()).select(
+            "flight_id",
+            _status().alias("status"),
+            F.col(DEPARTURE)["delay"].alias("dep_delay"),
+            F.col(ARRIVAL)["delay"].alias("arr_delay"),
+            F.greatest(*[F.col(kind)["sent_at"] for kind in _KINDS]).alias("updated_at"),
+        )
+        return with_totals(described).select("flight_id", "status", *DELAYS, *TOTALS, "updated_at")
 
     def look_up(self, flight_id: int) -> DataFrame:
-        """One flight's row, read from its shard alone."""
-        wanted = self.spark.range(1).select(F.lit(flight_id).alias("flight_id")).withColumn("shard", self._shard)
-        shard = self._flights.read(self._flights.partitions_of(wanted))
-        return shard.where(F.col("flight_id") == flight_id).drop(*_KINDS, "shard")
-
-
-def _current(messages: DataFrame) -> DataFrame:
-    flights = messages.groupBy("shard", "flight_id").agg(*[F.max(kind).alias(kind) for kind in _KINDS])
-    described = {
-        "status": _status(),
-        "dep_delay": F.col(DEPARTURE)["delay"],
-        "arr_delay": F.col(ARRIVAL)["delay"],
-        "updated_at": F.greatest(*[F.col(kind)["sent_at"] for kind in _KINDS]),
-    }
-    return with_totals(flights.withColumns(described))
+        """One flight's row. Files are ordered by id, so Parquet's statistics skip nearly all of the table."""
+        return self.read().where(F.col("flight_id") == flight_id)
+
+
+def _last_sent(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("flight_id").agg(*[F.max(kind).alias(kind) for kind in _KINDS])
+
+
+def _in_id_ranges(rows: DataFrame, files: int) -> DataFrame:
+    return _last_sent(rows.repartitionByRange(files, "flight_id")).sortWithinPartitions("flight_id")
 
 
 def _status() -> Column:
