@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tardywing import plans
 from tardywing.daily.run import DailySettings, run_daily
 from tardywing.session import get_session
+from tardywing.sources.database import URL_SETTING, Database
 from tardywing.sources.metric_store import MetricStore
 from tardywing.sources.workspace import Workspace
 
@@ -31,7 +32,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if command == "daily":
         settings = DailySettings(**{field.name: options.pop(field.name) for field in fields(DailySettings)})
         workspace = Workspace(spark, options.pop("output_dir"))
-        print(json.dumps(run_daily(workspace, settings, MetricStore(spark, workspace.path("metrics")), **options)))
+        store = MetricStore(spark, workspace.path("metrics"))
+        database = Database.from_session(spark) if options.pop("to_database") else None
+        print(json.dumps(run_daily(workspace, settings, store, database=database, **options)))
     else:
         shown, result_dir = options.pop("show"), options.pop("result_dir")
         result = getattr(plans, command)(spark, **options)
@@ -49,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_options(daily, DailySettings)
     daily.add_argument("--output-dir", required=True, help="where tables, reports, model and metrics are kept")
     daily.add_argument("--run-id", help="give the id of a run that stopped to resume it")
+    daily.add_argument("--to-database", action="store_true", help=f"load the fact table into {URL_SETTING}")
     daily.add_argument("--retry-wait-seconds", type=float, default=300.0, help="default: %(default)s")
 
     for name in plans.__all__:

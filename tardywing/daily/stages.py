@@ -1,24 +1,30 @@
 """The stages of the daily run. Each replaces its own output in the workspace and returns its figures."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardywing.daily.progress import Figures
+from tardywing.functions.dates import utc_now
 from tardywing.models.evaluation import class_report
 from tardywing.models.features import labelled_merged
 from tardywing.models.logistic import fit_with_holdout
+from tardywing.models.registry import ModelRegistry
 from tardywing.operators.flights import arrivals, clean, completed, departures, is_completed
 from tardywing.operators.sampling import SAMPLE_FRACTION, SEED, TEST_FRACTION, sample_rows
+from tardywing.reports import in_database
 from tardywing.reports.monthly import category_counts, in_month_order, monthly_chart, monthly_stats
-from tardywing.reports.publishing import publish_categories, published_categories
+from tardywing.reports.publishing import category_entries, publish_categories, published_categories
 from tardywing.schemas import MERGED_COLUMNS
 from tardywing.session import checkpoint
 from tardywing.sources.csv_files import FLIGHT_LAYOUT, WEATHER_LAYOUT, load_csv, read_lines
+from tardywing.sources.database import Database
 from tardywing.sources.datasets import overwrite_csv
-from tardywing.sources.metric_store import MetricStore
+from tardywing.sources.files import exists
+from tardywing.sources.metric_store import KeyValueClient, MetricStore, sender, stamped
 from tardywing.sources.warehouse import FACT_TABLE
 from tardywing.sources.workspace import Workspace
 
@@ -32,23 +38,36 @@ WEATHER = "staged/weather"
 DEPARTURES = "staged/departures"
 ARRIVALS = "staged/arrivals"
 MERGED = "staged/merged"
-MONTHLY_STATS = "staged/monthly_stats"
+MERGED_TALLY = "staged/merged_tally"
+MONTHLY_STATS = "monthly_stats"
+MONTHLY_REPORT = "reports/monthly_stats"
 MODEL = "model"
 MODEL_REPORT = "reports/model_quality"
 
 
-def ingest_flights(workspace: Workspace, csv_path: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Figures:
-    """Read flight CSV files and stage a sample of the completed flights' working columns."""
-    load = load_csv(read_lines(workspace.spark, csv_path), FLIGHT_LAYOUT, workspace.path(FLIGHT_LANDING))
+def ingest_flights(
+    workspace: Workspace,
+    csv_path: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+    staging: Workspace | None = None,
+) -> Figures:
+    """Read flight CSV files and stage a sample of the completed flights' working columns.
+
+    Parsed and staged rows go to ``staging`` if there is one. Rejected lines always stay in the workspace.
+    """
+    staging, lines = staging or workspace, read_lines(workspace.spark, csv_path)
+    load = load_csv(lines, FLIGHT_LAYOUT, workspace.path(FLIGHT_LANDING), staging.path(FLIGHT_LANDING))
     read, usable = load.rows.agg(F.count("*"), F.count_if(is_completed())).first()
-    staged = workspace.write(FLIGHTS, sample_rows(clean(load.rows), fraction, seed))
+    staged = staging.write(FLIGHTS, sample_rows(clean(load.rows), fraction, seed))
     return {"flights_read": read, "flights_clean": usable, "flights_sampled": staged.count()}
 
 
-def ingest_weather(workspace: Workspace, csv_path: str) -> Figures:
-    """Read the weather CSV file and stage its accepted lines."""
-    load = load_csv(read_lines(workspace.spark, csv_path), WEATHER_LAYOUT, workspace.path(WEATHER_LANDING))
-    return {"weather_rows": workspace.write(WEATHER, load.rows.drop("file_id")).count()}
+def ingest_weather(workspace: Workspace, csv_path: str, staging: Workspace | None = None) -> Figures:
+    """Read the weather CSV file and stage its accepted lines, in ``staging`` if there is one."""
+    staging, lines = staging or workspace, read_lines(workspace.spark, csv_path)
+    load = load_csv(lines, WEATHER_LAYOUT, workspace.path(WEATHER_LANDING), staging.path(WEATHER_LANDING))
+    return {"weather_rows": staging.write(WEATHER, load.rows.drop("file_id")).count()}
 
 
 def label_departures(workspace: Workspace, flights: DataFrame) -> Figures:
@@ -68,33 +87,69 @@ def merge(workspace: Workspace, rows: DataFrame) -> Figures:
     return {"merged_rows": merged_rows}
 
 
-def load(workspace: Workspace, rows: DataFrame) -> Figures:
-    """Replace the fact table by ``rows``."""
-    return {"fact_rows": workspace.warehouse().replace(FACT_TABLE, rows)}
+def load(workspace: Workspace, rows: DataFrame, database: Database | None = None) -> Figures:
+    """Replace the fact table by ``rows``, in ``database`` or else in the workspace's warehouse."""
+    replace = database.replace_table if database else workspace.warehouse().replace
+    return {"fact_rows": replace(FACT_TABLE, rows)}
+
 
+def report(workspace: Workspace, database: Database | None = None) -> Figures:
+    """Export the fact table's monthly figures and their chart table as CSV.
 
-def report(workspace: Workspace) -> Figures:
-    """Export the fact table's monthly figures and their chart table as CSV, unless the table is empty."""
-    stats = workspace.write(MONTHLY_STATS, monthly_stats(workspace.warehouse().read(FACT_TABLE)))
+    An empty table gets no report. One that an earlier run left is emptied, so that it cannot pass for current.
+    """
+    if database:
+        stats = in_database.monthly_stats(workspace.spark, database)
+    else:
+        stats = monthly_stats(workspace.warehouse().read(FACT_TABLE))
+    stats = workspace.write(MONTHLY_STATS, stats)
     reported = stats.agg(F.sum("num_flights")).first()[0] or 0
-    if reported:
-        overwrite_csv(in_month_order(stats), workspace.path("reports", "monthly_stats"))
+    if not reported:
+        logger.warning("the fact table is empty, so there is nothing to report")
+    if reported or exists(workspace.spark, workspace.path(MONTHLY_REPORT)):
+        overwrite_csv(in_month_order(stats), workspace.path(MONTHLY_REPORT))
         overwrite_csv(in_month_order(monthly_chart(stats)), workspace.path("reports", "monthly_chart"))
-    else:
-        logger.warning("the fact table is empty, so no monthly report is written")
     return {"report_flights": reported}
 
 
-def train(workspace: Workspace, merged: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> Figures:
-    """Fit the delay model to merged rows or their tally, report on the held-out ones, and save it."""
+def train(
+    workspace: Workspace,
+    merged: DataFrame,
+    test_fraction: float = TEST_FRACTION,
+    seed: int = SEED,
+    registry: ModelRegistry | None = None,
+    now: datetime | None = None,
+) -> Figures:
+    """Fit the delay model to merged rows or their tally, report on the held-out ones, and save it.
+
+    With a ``registry``, the model finally becomes its version for the run at ``now``, where scoring jobs find it.
+    """
     model, held_out = fit_with_holdout(labelled_merged(merged), test_fraction, seed)
     quality = workspace.write(MODEL_REPORT, class_report(held_out))
     model.save(workspace.spark, workspace.path(MODEL))
-    return {"accuracy": quality.where(F.col("label") == "accuracy").first().recall}
-
-
-def publish(workspace: Workspace, store: MetricStore, now: datetime | None = None) -> Figures:
-    """Upsert the fact table's category counts and the time of the run into the metric store."""
-    counts = checkpoint(category_counts(workspace.warehouse().read(FACT_TABLE)))
+    figures = {"accuracy": quality.where(F.col("label") == "accuracy").first().recall}
+    if registry:
+        figures["model_id"] = registry.add_for_run(model, now or utc_now())
+    return figures
+
+
+def publish(
+    workspace: Workspace,
+    store: MetricStore,
+    now: datetime | None = None,
+    database: Database | None = None,
+    connect: Callable[[], KeyValueClient] | None = None,
+) -> Figures:
+    """Upsert the fact table's category counts and the time of the run into the metric store.
+
+    With ``connect``, these four entries at most are also sent to the caller's key-value server.
+    """
+    if database:
+        counts = in_database.category_counts(workspace.spark, database).select("delay_category", "count")
+    else:
+        counts = category_counts(workspace.warehouse().read(FACT_TABLE))
+    counts, now = checkpoint(counts), now or utc_now()
     publish_categories(store, counts, now)
+    if connect:
+        sender(connect)(stamped(category_entries(counts), now).collect())
     return {"published_flights": published_categories(store, counts).agg(F.sum("count")).first()[0] or 0}

@@ -5,18 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardywing.functions.dates import utc_now
+from tardywing.functions.dates import as_utc, utc_literal, utc_now
 from tardywing.models.linear import LinearModel
 from tardywing.operators.joins import lookup_join
 from tardywing.schemas import MODEL_WEIGHTS, SAVED_MODELS
 from tardywing.session import small_frame
-from tardywing.sources.files import exists
+from tardywing.sources.files import exists, read_marker, write_marker
 
 _VERSION_ORDER = ("saved_at", "model_id")
 
 
-def latest_model(versions: DataFrame) -> tuple[int, LinearModel]:
-    """The id and model of the version that was saved last; the larger id wins a tie."""
+def latest_model(versions: DataFrame, as_of: datetime | None = None) -> tuple[int, LinearModel]:
+    """The id and model of the version that was saved last, or last by ``as_of``; the larger id wins a tie."""
+    if as_of is not None:
+        versions = versions.where(F.col("saved_at") <= utc_literal(as_of))
     row = versions.orderBy(*[F.desc(name) for name in _VERSION_ORDER]).first()
     if row is None:
         raise LookupError("no model has been saved")
@@ -77,5 +79,20 @@ class ModelRegistry:
         self._append(small_frame(self.spark, [(model_id, saved_at, *model.to_row())], SAVED_MODELS))
         return model_id
 
+    def add_for_run(self, model: LinearModel, run_time: datetime) -> int:
+        """Save ``model`` as the version of the run at ``run_time``, unless that run has one, and return its id."""
+        saved_at = as_utc(run_time)
+        # The id is claimed first. A claim whose version never got written matches no row and is made anew.
+        claim = f"{self.path}/_runs/{saved_at:%Y%m%dT%H%M%S%f}.json"
+        claimed = read_marker(self.spark, claim).get("model_id")
+        is_own = (F.col("model_id") == claimed) & (F.col("saved_at") == utc_literal(saved_at))
+        last_id, is_saved = self.versions().agg(F.max("model_id"), F.bool_or(is_own)).first()
+        if is_saved:
+            return claimed
+        model_id = (last_id or 0) + 1
+        write_marker(self.spark, claim, {"model_id": model_id})
+        self._append(small_frame(self.spark, [(model_id, saved_at, *model.to_row())], SAVED_MODELS))
+        return model_id
+
     def _append(self, versions: DataFrame) -> None:
         versions.select(*SAVED_MODELS.names).write.parquet(self.path, mode="append")

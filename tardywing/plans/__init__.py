@@ -7,7 +7,13 @@ one it writes to a new folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results as plain DuckDB SQL, which the tests compare the jobs with.
 """
 
-from tardywing.plans.daily import daily_delay_run, daily_flight_run, daily_run_restart
+from tardywing.plans.daily import (
+    daily_delay_run,
+    daily_flight_run,
+    daily_run_cleanup,
+    daily_run_external_stores,
+    daily_run_restart,
+)
 from tardywing.plans.facts import (
     analyze_monthly_delays,
     export_fact_database,
@@ -19,6 +25,7 @@ from tardywing.plans.facts import (
     per_flight_delays,
 )
 from tardywing.plans.incremental import (
+    flight_version_history,
     incremental_fact_append,
     incremental_pair_refresh,
     merge_weather_revisions,
@@ -37,7 +44,13 @@ from tardywing.plans.ingest import (
     sample_flights,
     validate_flight_files,
 )
-from tardywing.plans.metrics import category_summary, metrics_history, publish_airport_metrics, publish_delay_metrics
+from tardywing.plans.metrics import (
+    category_summary,
+    expire_stale_metrics,
+    metrics_history,
+    publish_airport_metrics,
+    publish_delay_metrics,
+)
 from tardywing.plans.reports import (
     approx_late_reach,
     approx_route_percentiles,
@@ -64,8 +77,10 @@ from tardywing.plans.scoring import (
     model_quality_report,
     probability_histogram,
     score_flights,
+    serve_daily_model,
 )
 from tardywing.plans.streams import (
+    compact_streamed_facts,
     event_driven_retraining,
     stream_airport_board,
     stream_carrier_monitor,
@@ -96,82 +111,88 @@ from tardywing.plans.training import (
 )
 
 __all__ = [
+    "analyze_monthly_delays",
+    "approx_late_reach",
+    "approx_route_percentiles",
+    "arrival_status",
+    "backtest_delay_model",
+    "boosted_delay_model",
+    "carrier_punctuality",
+    "category_summary",
+    "clean_flights",
+    "compact_streamed_facts",
+    "compare_saved_models",
+    "confusion_matrix",
+    "correlation_matrix",
     "daily_delay_run",
+    "daily_delay_trend",
     "daily_flight_run",
+    "daily_run_cleanup",
+    "daily_run_external_stores",
     "daily_run_restart",
-    "ingest_flights",
-    "ingest_weather",
-    "read_flight_files",
-    "validate_flight_files",
-    "flight_quality_report",
+    "delay_dashboard_totals",
+    "delay_percentiles",
     "delivery_lateness",
-    "feed_lateness",
-    "clean_flights",
-    "sample_flights",
     "departure_status",
-    "arrival_status",
-    "merge_delays",
-    "merge_fanout_audit",
-    "load_fact_flights",
-    "analyze_monthly_delays",
-    "per_flight_delays",
-    "monthly_flight_stats",
+    "event_driven_retraining",
+    "expire_stale_metrics",
     "export_fact_database",
-    "latest_weather_join",
-    "publish_delay_metrics",
-    "category_summary",
-    "publish_airport_metrics",
-    "metrics_history",
-    "monthly_pair_stats",
-    "sampled_monthly_stats",
+    "feature_drift",
+    "feature_importance",
+    "feed_lateness",
+    "flight_quality_report",
+    "flight_version_history",
+    "forest_delay_model",
     "grain_comparison",
-    "seasonal_trend",
     "hourly_delay_profile",
-    "daily_delay_trend",
-    "year_over_year_delay",
-    "correlation_matrix",
-    "weather_delay_impact",
-    "weather_delay_correlation",
-    "status_transitions",
-    "carrier_punctuality",
-    "worst_routes",
-    "delay_dashboard_totals",
-    "delay_percentiles",
-    "approx_route_percentiles",
-    "approx_late_reach",
     "incremental_fact_append",
     "incremental_pair_refresh",
-    "upsert_flight_corrections",
+    "ingest_flights",
+    "ingest_weather",
+    "latest_weather_join",
+    "load_fact_flights",
+    "merge_delays",
+    "merge_fanout_audit",
     "merge_weather_revisions",
-    "score_flights",
+    "metrics_history",
     "model_quality_report",
-    "confusion_matrix",
-    "probability_histogram",
-    "compare_saved_models",
-    "feature_drift",
-    "split_training_rows",
-    "scale_features",
-    "train_delay_model",
-    "train_flight_model",
-    "feature_importance",
-    "warm_start_retrain",
-    "backtest_delay_model",
-    "tune_delay_model",
-    "forest_delay_model",
-    "boosted_delay_model",
+    "monthly_flight_stats",
+    "monthly_pair_stats",
+    "per_flight_delays",
     "predeparture_delay_model",
     "predeparture_model_skill",
-    "stream_flight_files",
-    "stream_fact_flights",
-    "stream_category_metrics",
-    "stream_merge_delays",
-    "stream_flight_status",
+    "probability_histogram",
+    "publish_airport_metrics",
+    "publish_delay_metrics",
+    "read_flight_files",
+    "sample_flights",
+    "sampled_monthly_stats",
+    "scale_features",
+    "score_flights",
+    "seasonal_trend",
+    "serve_daily_model",
+    "split_training_rows",
+    "status_transitions",
     "stream_airport_board",
     "stream_carrier_monitor",
+    "stream_category_metrics",
     "stream_delay_spells",
-    "stream_overdue_arrivals",
-    "stream_score_flights",
+    "stream_fact_flights",
+    "stream_flight_files",
+    "stream_flight_status",
+    "stream_merge_delays",
     "stream_model_monitor",
     "stream_online_training",
-    "event_driven_retraining",
+    "stream_overdue_arrivals",
+    "stream_score_flights",
+    "train_delay_model",
+    "train_flight_model",
+    "tune_delay_model",
+    "upsert_flight_corrections",
+    "validate_flight_files",
+    "warm_start_retrain",
+    "weather_delay_correlation",
+    "weather_delay_impact",
+    "worst_routes",
+    "year_over_year_delay",
 ]

@@ -1,8 +1,15 @@
 """DuckDB SQL for the results of the jobs in ``daily``."""
 
-from tardywing.plans.shared_sql import merged_of
+from tardywing.plans.ingest_sql import TYPED_WEATHER_ROWS
+from tardywing.plans.metrics_sql import store_with_counts_of
+from tardywing.plans.shared_sql import merged_of, same_date
+from tardywing.plans.streams_sql import COMPLETED_FILE_FLIGHTS
 
 STAGED_MONTHLY_PAIR_FIGURES = f"""
 WITH {merged_of("staged_flights")}
 SELECT month, delay_category, count(*) AS num_flights, avg(total_delay) AS avg_delay FROM merged GROUP BY ALL
 """
+
+STORE_WITH_DELIVERED_COUNTS = store_with_counts_of(f"""merged AS (
+    SELECT delay_category FROM ({COMPLETED_FILE_FLIGHTS}) f LEFT JOIN ({TYPED_WEATHER_ROWS}) w ON {same_date("f", "w")}
+)""")

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of the jobs in ``metrics``."""
+"""DuckDB SQL for the results of the jobs in ``metrics``, at the fixed time of their rehearsals."""
 
 from tardywing.plans.shared_sql import COMPLETED, LABELS, merged_of
 
@@ -7,14 +7,20 @@ _UNTOUCHED = """
 SELECT * FROM metric_store m ANTI JOIN updates u ON m.key = u.key AND m.field IS NOT DISTINCT FROM u.field
 """
 
-STORE_WITH_CATEGORY_COUNTS = f"""
-WITH {merged_of("staged_flights")},
-updates(key, field, value) AS (
-    SELECT 'delay:' || delay_category, 'count', count(*)::VARCHAR FROM merged GROUP BY delay_category
-    UNION ALL {_STAMP}
-)
-SELECT * FROM updates UNION ALL {_UNTOUCHED}
-"""
+
+def store_with_counts_of(merged: str) -> str:
+    """SQL for the store with the category counts of common table expressions that end in ``merged``."""
+    return f"""
+        WITH {merged},
+        updates(key, field, value) AS (
+            SELECT 'delay:' || delay_category, 'count', count(*)::VARCHAR FROM merged GROUP BY delay_category
+            UNION ALL {_STAMP}
+        )
+        SELECT * FROM updates UNION ALL {_UNTOUCHED}
+    """
+
+
+STORE_WITH_CATEGORY_COUNTS = store_with_counts_of(merged_of("staged_flights"))
 
 PAIR_CATEGORY_FIGURES = f"""
 WITH {COMPLETED}, {merged_of("completed")}
@@ -53,3 +59,12 @@ SELECT run_date, label AS delay_category, n AS new_flights, (sum(n) OVER so_far)
        sum(total) OVER so_far / sum(n) OVER so_far AS avg_delay
 FROM days WINDOW so_far AS (PARTITION BY label ORDER BY run_date)
 """
+
+FRESH_ENTRIES = f"""
+WITH updates AS (
+    SELECT key, field, value, written_at FROM metric_writes
+    QUALIFY row_number() OVER (PARTITION BY key, field ORDER BY written_at DESC, write_id DESC) = 1
+)
+SELECT * FROM updates WHERE written_at > TIMESTAMP '2025-02-01 06:00:00' - INTERVAL 48 HOUR
+UNION ALL SELECT *, NULL FROM ({_UNTOUCHED})
+"""

@@ -1,13 +1,19 @@
 """Jobs that apply and evaluate saved versions of the delay model."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardywing.daily import stages
+from tardywing.functions.dates import utc_now
 from tardywing.models import evaluation
 from tardywing.models.features import labelled
-from tardywing.models.linear import PROBABILITIES, with_prediction, with_probabilities
+from tardywing.models.linear import PROBABILITIES, LinearModel, with_prediction, with_probabilities
 from tardywing.models.registry import latest_model
 from tardywing.models.selection import compare_versions
+from tardywing.plans.facts import staged_pairs
+from tardywing.plans.training import open_registry
 from tardywing.schemas import CODES, DATE, DELAYS
 from tardywing.sources.datasets import read_input
 from tardywing.sources.workspace import Workspace
@@ -15,10 +21,20 @@ from tardywing.sources.workspace import Workspace
 NEGLIGIBLE_PROBABILITY = 1e-12
 
 
+def _scored(flights: DataFrame, model_id: int, model: LinearModel) -> DataFrame:
+    return with_prediction(labelled(flights).withColumn("model_id", F.lit(model_id).cast("long")), model.to_column())
+
+
 def _scored_by_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    model_id, model = latest_model(read_input(spark, data_dir, "saved_models"))
-    flights = labelled(read_input(spark, data_dir, "flights")).withColumn("model_id", F.lit(model_id).cast("long"))
-    return with_prediction(flights, model.to_column())
+    return _scored(read_input(spark, data_dir, "flights"), *latest_model(read_input(spark, data_dir, "saved_models")))
+
+
+def _store_scores(workspace: Workspace, scored: DataFrame) -> DataFrame:
+    probabilities = [
+        F.when(F.col(name) < NEGLIGIBLE_PROBABILITY, 0.0).otherwise(F.col(name)).alias(name) for name in PROBABILITIES
+    ]
+    verdicts = with_probabilities(scored).select(*DATE, *CODES, *DELAYS, "model_id", "prediction", *probabilities)
+    return workspace.write("scored_flights", verdicts)
 
 
 def score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,13 +42,21 @@ def score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Probabilities below ``NEGLIGIBLE_PROBABILITY`` are stored as 0.
     """
-    probabilities = [
-        F.when(F.col(name) < NEGLIGIBLE_PROBABILITY, 0.0).otherwise(F.col(name)).alias(name) for name in PROBABILITIES
-    ]
-    scored = with_probabilities(_scored_by_latest(spark, data_dir))
-    return Workspace(spark, output_dir).write(
-        "scored_flights", scored.select(*DATE, *CODES, *DELAYS, "model_id", "prediction", *probabilities)
-    )
+    return _store_scores(Workspace(spark, output_dir), _scored_by_latest(spark, data_dir))
+
+
+def serve_daily_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Train the daily run's model, register it as the version saved at ``now``, and score all flights with it.
+
+    Scoring takes the newest version that the registry holds by then. A repeat with the same ``now`` adds none.
+    """
+    workspace, now = Workspace(spark, output_dir), now or utc_now()
+    registry = open_registry(workspace, data_dir)
+    stages.train(workspace, staged_pairs(spark, data_dir), registry=registry, now=now)
+    served = latest_model(registry.versions(), as_of=now)
+    return _store_scores(workspace, _scored(read_input(spark, data_dir, "flights"), *served))
 
 
 def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.daily import stages
+from tardywing.daily.run import MODEL_VERSIONS
 from tardywing.models.evaluation import class_report, forecast_skill, importances
 from tardywing.models.features import (
     FEATURES,
@@ -35,7 +36,7 @@ from tardywing.sources.workspace import Workspace
 
 def open_registry(workspace: Workspace, data_dir: str) -> ModelRegistry:
     """The workspace's model registry, which starts with the versions in the input table ``saved_models``."""
-    registry = ModelRegistry(workspace.spark, workspace.path("model_versions"))
+    registry = ModelRegistry(workspace.spark, workspace.path(MODEL_VERSIONS))
     return registry.start_from(read_input(workspace.spark, data_dir, "saved_models"))
 
 

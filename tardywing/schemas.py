@@ -66,6 +66,7 @@ WEATHER_REVISIONS = _table(
     revision_id=LongType(), revised_at=TimestampNTZType(), **_DATE_TYPES, **_MEASURE_TYPES
 )
 METRICS = _table(key=StringType(), field=StringType(), value=StringType())
+METRIC_WRITES = StructType([*_table(write_id=LongType()), *METRICS, *_table(written_at=TimestampNTZType())])
 MODEL_WEIGHTS = _table(
     means=ArrayType(DoubleType()),
     scales=ArrayType(DoubleType()),
@@ -83,5 +84,6 @@ INPUT_TABLES = {
     "weather_lines": WEATHER_LINES,
     "weather_revisions": WEATHER_REVISIONS,
     "metric_store": METRICS,
+    "metric_writes": METRIC_WRITES,
     "saved_models": SAVED_MODELS,
 }

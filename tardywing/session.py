@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_PROPERTY = "tardywing.scratch"
+
 
 def get_session(app_name: str = "tardywing", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master comes from ``settings`` or spark-submit."""
@@ -71,11 +73,26 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder for intermediate data. It lasts no longer than the application."""
-    return make_temporary_folder(spark, f"{shared_folder(spark)}/tardywing/scratch")
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or f"{shared_folder(spark)}/tardywing/scratch"
+    return make_temporary_folder(spark, parent)
+
+
+@contextmanager
+def scratch_under(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Gather in ``folder`` the intermediate data of this thread, and of the work that it runs side by side."""
+    earlier = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, earlier)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once into the shared folder, where it outlives any executor."""
+    # Spark's own checkpoints cannot be directed to the folder of one run.
+    if rows.sparkSession.sparkContext.getLocalProperty(_SCRATCH_PROPERTY):
+        return materialise(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,6 +1,9 @@
 """The daily run: its figures, its restarts and its command line."""
 
 import json
+from datetime import datetime
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,12 +11,16 @@ from tardywing import plans
 from tardywing.cli import main
 from tardywing.daily import stages
 from tardywing.daily.progress import run_stages
+from tardywing.daily.run import FLIGHT_GRAIN, DailySettings, run_daily
 from tardywing.models.linear import LinearModel
-from tardywing.plans import ingest_sql, streams_sql
+from tardywing.plans import ingest_sql, metrics_sql, streams_sql
+from tardywing.plans.rehearsals import REHEARSAL_TIME
 from tardywing.plans.shared_sql import same_date
+from tardywing.session import shared_folder
+from tardywing.sources.database import Database
 from tardywing.sources.metric_store import MetricStore
 from tardywing.sources.workspace import Workspace
-from tests.support import assert_same_table, bag, data_files, run_sql, write_tables
+from tests.support import assert_same_table, bag, data_files, flight, run_sql, write_tables
 
 
 class Script:
@@ -70,6 +77,53 @@ def test_an_empty_fact_table_gives_no_report(spark, tmp_path):
     assert not (tmp_path / "output" / "reports").exists()
 
 
+def test_an_empty_fact_table_leaves_no_earlier_report_as_current(spark, tmp_path):
+    for name, flights in [("monday", [flight()]), ("tuesday", [])]:
+        data_dir = write_tables(tmp_path / name, staged_flights=flights, weather=[])
+        plans.analyze_monthly_delays(spark, data_dir, str(tmp_path / "output"))
+        lengths = [len(path.read_text().splitlines()) for path in tmp_path.glob("output/reports/*/*.csv")]
+        assert lengths == [1 + len(flights)] * 2
+
+
+def test_a_restarted_run_publishes_the_counts_of_one_that_never_stopped(spark, awkward_dir, tmp_path):
+    plans.daily_run_restart(spark, awkward_dir, str(tmp_path), now=REHEARSAL_TIME)
+    published = MetricStore(spark, str(tmp_path / "metrics")).entries()
+    assert_same_table(published, run_sql(awkward_dir, metrics_sql.STORE_WITH_CATEGORY_COUNTS))
+
+
+def test_runs_remove_their_own_intermediate_data_and_nothing_else(spark, simulated_dir, tmp_path):
+    (tmp_path / "intermediate").mkdir()
+    (tmp_path / "intermediate" / "notes.txt").write_text("someone else's file")
+    shared_before = set(Path(shared_folder(spark)).rglob("part-*"))
+
+    first, second = plans.daily_run_cleanup(spark, simulated_dir, str(tmp_path)).collect()
+
+    assert first[1:4] + first[5:] == second[1:4] + second[5:]
+    assert first.files_before > first.files_after == 0
+    assert first.report_flights == first.fact_rows == round(first.merged_rows / 10) > 0
+    assert [path.name for path in (tmp_path / "intermediate").iterdir()] == ["notes.txt"]
+    assert {path.name for path in (tmp_path / stages.FLIGHT_LANDING).iterdir()} == {"files", "quarantine"}
+    assert set(Path(shared_folder(spark)).rglob("part-*")) <= shared_before
+
+
+def test_the_run_reaches_a_callers_database_and_client(spark, tmp_path):
+    header = "year,month,day,dep_time,dep_delay,arr_time,arr_delay,carrier,origin,dest"
+    (tmp_path / "flights.csv").write_text("\n".join([header, *(f"2020,1,2,5,{n},8,0,A,B,C" for n in range(-4, 30, 2))]))
+    (tmp_path / "weather.csv").write_text("year,month,day,temp_c,wind_kph,humidity,precip_mm,visibility_km\n")
+    settings = DailySettings(f"{tmp_path}/flights.csv", f"{tmp_path}/weather.csv", 1, 1, grain=FLIGHT_GRAIN)
+    workspace, database, client = Workspace(spark, f"{tmp_path}/output"), Database.from_session(spark), Mock()
+    store = MetricStore(spark, workspace.path("metrics"))
+
+    run_daily(workspace, settings, store, now=datetime(2025, 1, 2), database=database, connect=lambda: client)
+
+    assert database.query(spark, "SELECT * FROM fact_flights").count() == 17
+    report = workspace.read(stages.MONTHLY_STATS)
+    assert set(bag(report)) == {(1, "early", 2, -3), (1, "on_time", 8, 7), (1, "late", 7, 22)}
+    counts = [("delay:early", "count", "2"), ("delay:late", "count", "7"), ("delay:on_time", "count", "8")]
+    assert sorted(call.args for call in client.hset.call_args_list) == counts
+    client.set.assert_called_once_with("last_update", "2025-01-02T00:00:00.000000")
+
+
 def test_daily_run_and_a_second_one_that_fails_in_training_and_is_resumed(
     spark, simulated_dir, tmp_path, monkeypatch, capsys
 ):
@@ -92,12 +146,13 @@ def test_daily_run_and_a_second_one_that_fails_in_training_and_is_resumed(
         patch.setattr(stages, "train", lambda *_: Script(train=1).stage("train")())
         main(command, spark)
     assert bag(store.entries()) == published
-    merged_files = data_files(tmp_path / stages.MERGED)
+    assert data_files(tmp_path / "intermediate")
 
+    monkeypatch.setattr(stages, "merge", lambda *_: pytest.fail("the finished merge ran again"))
     main(command, spark)
 
     assert first.asDict().items() <= json.loads(capsys.readouterr().out).items()
-    assert data_files(tmp_path / stages.MERGED) == merged_files
+    assert not data_files(tmp_path / "intermediate")
     assert {entry[0] for entry in bag(store.entries()) - published} == {"last_update"}
 
 

@@ -2,13 +2,16 @@
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
 from tardywing import plans
+from tardywing.daily import stages
 from tardywing.models.evaluation import class_report, forecast_skill
 from tardywing.models.features import FEATURES, NoTrainingRowsError, Scaler
 from tardywing.models.linear import PROBABILITIES, LinearModel, with_prediction
@@ -22,7 +25,7 @@ from tardywing.schemas import SAVED_MODELS
 from tardywing.session import small_frame
 from tardywing.sources.datasets import read_input
 from tardywing.streaming.training import OnlineTrainer
-from tests.support import NAN, bag, flight, run_sql, write_rows
+from tests.support import NAN, bag, flight, run_sql, write_rows, write_tables
 
 EXAMPLES = "month int, dep_delay double, arr_delay double, target int, copies long"
 
@@ -185,6 +188,41 @@ def test_pair_model_is_reported_on_a_fifth_of_the_pairs(spark, simulated_dir):
     assert report.recall["accuracy"] >= 0.85
 
 
+def test_the_daily_model_is_registered_once_and_served(spark, simulated_dir, tmp_path, monkeypatch):
+    flights = pq.read_table(f"{simulated_dir}/flights.parquet").to_pylist()
+    saved = pq.read_table(f"{simulated_dir}/saved_models.parquet").to_pylist()
+    now, output = datetime(2025, 2, 1), str(tmp_path / "output")
+    for model_id, saved_at in [(90, now), (80, datetime(2030, 1, 1))]:
+        saved.append(saved[0] | {"model_id": model_id, "saved_at": saved_at})
+    crowded = [row | {"year": 2022, "day": 1} for row in flights[:: len(flights) // 600]]
+    data_dir = write_tables(tmp_path, flights=flights, staged_flights=crowded, weather=[], saved_models=saved)
+    registry = ModelRegistry(spark, f"{output}/model_versions")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(stages, "fit_with_holdout", lambda *_: 1 / 0)
+        plans.serve_daily_model(spark, data_dir, output, now)
+    assert registry.versions().count() == len(saved)
+
+    for _ in range(2):
+        scored = plans.serve_daily_model(spark, data_dir, output, now).toPandas()
+
+    assert set(scored.model_id) == {91} and registry.versions().count() == len(saved) + 1
+    total = scored.dep_delay + scored.arr_delay
+    assert (scored.prediction == (total >= 0).astype(int) + (total > 15)).mean() >= 0.97
+    held_out = spark.read.parquet(f"{output}/{stages.MODEL_REPORT}").where("label = 'accuracy'").first()
+    assert held_out.support >= 20_000 / 5 and held_out.recall >= 0.97
+
+
+def test_the_forest_counts_every_copy_of_hot_rows_near_the_class_limits(spark, data_root, tmp_path):
+    hot = [(20.0, -21.0), (-10.0, 26.0), (30.0, -15.0)]
+    flights = pq.read_table(data_root / "sf0.001" / "flights.parquet").to_pylist()
+    flights += [flight(*delays, year=2015 + number % 10) for delays in hot for number in range(1_500)]
+
+    result = plans.forest_delay_model(spark, write_tables(tmp_path, flights=flights)).toPandas()
+
+    is_right = result.prediction == result.target
+    assert is_right.mean() >= 0.93 and is_right.groupby(result.target).mean().min() >= 0.7
+
+
 @pytest.mark.parametrize("job", [plans.train_flight_model, plans.forest_delay_model, plans.boosted_delay_model])
 def test_reloaded_model_predicts_every_class_of_the_later_years(spark, simulated_dir, examples, job):
     result = job(spark, simulated_dir).toPandas()

@@ -2,16 +2,19 @@
 
 import json
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tardywing.reports.publishing import publish_categories
+from tardywing.schemas import METRIC_WRITES, METRICS
 from tardywing.session import small_frame, temporary_settings
-from tardywing.sources import tables
+from tardywing.sources import appended, tables
+from tardywing.sources.appended import AppendedTable
 from tardywing.sources.database import Database
-from tardywing.sources.metric_store import MetricStore
+from tardywing.sources.metric_store import ExpiringStore, MetricStore
+from tardywing.sources.patched import PatchedTable
 from tardywing.sources.tables import PartitionedTable, SnapshotTable
 from tardywing.sources.workspace import Workspace
 from tests.support import bag, data_files
@@ -45,7 +48,7 @@ def test_rewrite_can_empty_a_partition(table):
     assert sorted(row.value for row in table.read().collect()) == ["a", "d"]
 
 
-def test_a_swap_that_crashed_after_losing_a_partition_is_finished_by_the_next_change(spark, table, monkeypatch):
+def test_a_swap_that_crashed_after_losing_a_partition_is_read_whole_and_finished_later(spark, table, monkeypatch):
     def lose_partition_and_crash(_):
         small_frame(spark, [], "id int, value string").write.parquet(f"{table.path}/year=2020", mode="overwrite")
         crash()
@@ -53,6 +56,8 @@ def test_a_swap_that_crashed_after_losing_a_partition_is_finished_by_the_next_ch
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(table, "put", lose_partition_and_crash)
         table.upsert(small_frame(spark, [(1, "A", 2020)], SCHEMA), ["id"])
+    assert sorted(row.value for row in table.read().collect()) == ["A", "b", "c", "d"]
+    assert sorted(row.value for row in table.read(["year=2020"]).collect()) == ["A", "b"]
 
     table.upsert(small_frame(spark, [(4, "E", 2020)], SCHEMA), ["id"])
 
@@ -71,6 +76,58 @@ def test_an_unfinished_snapshot_is_never_read(spark, tmp_path, monkeypatch):
     assert bag(snapshots.read()) == {(1,): 1}
 
 
+def test_compaction_merges_only_small_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    facts = AppendedTable(spark, str(tmp_path), "id long")
+    batches = [spark.range(50_000, numPartitions=1).union(spark.range(1, numPartitions=1)), *[spark.range(3)] * 2]
+    for batch_no in (0, 1, 1, 2):
+        facts.append(batches[batch_no], batch_no)
+    rows, large = bag(facts.read()), {path for path in data_files(tmp_path) if path.stat().st_size > 50_000}
+    assert rows.total() == 50_007 and len(large) == 1
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(appended, "write_marker", crash)
+        facts.compact(target_bytes=100_000)
+    assert bag(facts.read()) == rows
+    abandoned = len(data_files(tmp_path)) - len(facts.read().inputFiles())
+
+    facts.compact(target_bytes=100_000)
+    files = data_files(tmp_path)
+    facts.compact(target_bytes=100_000)
+    assert bag(facts.read()) == rows
+    assert large < files == data_files(tmp_path) and len(files) == 2 + abandoned
+
+
+def test_compaction_leaves_the_files_of_an_earlier_run_in_storage(spark, tmp_path):
+    AppendedTable(spark, str(tmp_path), "id long").append(spark.range(8), 0)
+    earlier, reopened = data_files(tmp_path), AppendedTable(spark, str(tmp_path), "id long")
+    reopened.compact()
+    assert reopened.read().count() == 8 and len(reopened.read().inputFiles()) == 1
+    assert earlier < data_files(tmp_path)
+
+
+def test_patches_replace_their_keys_before_and_after_they_are_folded(spark, tmp_path):
+    patched = PatchedTable(spark, str(tmp_path), SCHEMA, ["year"], ["id"], fold_every=3)
+    base = small_frame(spark, [(1, "a", 2020), (1, "b", 2020), (2, "c", 2021), (None, "d", None)], SCHEMA)
+    patched.load(base, sized_like=base)
+    untouched = data_files(tmp_path / "base" / "year=2021")
+
+    for row, expected in [((1, "E", 2020), "Ecd"), ((1, "F", 2020), "Fcd"), ((None, "G", None), "FGc")]:
+        patched.patch(small_frame(spark, [row], SCHEMA))
+        assert "".join(sorted(row.value for row in patched.read().collect())) == expected
+    assert untouched < data_files(tmp_path / "base") and not data_files(tmp_path / "patches")
+
+
+def test_entries_expire_from_the_time_to_live_on_and_unwritten_ones_never(spark, tmp_path):
+    now, hour = datetime(2025, 1, 2), timedelta(hours=1)
+    store = ExpiringStore(spark, str(tmp_path))
+    store.start_from(small_frame(spark, [("a", None, "initial"), ("a", "", "foreign")], METRICS))
+    writes = [(1, "a", None, "stale", now - hour), (3, "b", "n", "won", now + hour), (2, "b", "n", "tied", now + hour)]
+    for _ in range(2):
+        store.apply(small_frame(spark, writes, METRIC_WRITES))
+        store.expire(hour, now)
+        assert bag(store.entries()) == {("a", "", "foreign", None): 1, ("b", "n", "won", now + hour): 1}
+
+
 def test_warehouse_replaces_rows_and_schema_and_outlives_the_catalog(spark, tmp_path):
     warehouse = Workspace(spark, str(tmp_path)).warehouse()
     warehouse.replace("facts", small_frame(spark, [(1, "a", 2020), (2, "b", 2021)], SCHEMA))

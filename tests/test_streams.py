@@ -11,10 +11,24 @@ from pyspark.errors import StreamingQueryException
 from tardywing import plans
 from tardywing.plans import facts_sql, streams_sql
 from tardywing.sources.datasets import stream_input
+from tardywing.sources.tables import PartitionedTable
+from tardywing.streaming.boards import AirportBoard, CarrierMonitor
 from tardywing.streaming.job import BatchwiseJob
 from tardywing.streaming.matching import RecentFlightMatcher
+from tardywing.streaming.spells import DelaySpells
 from tardywing.streaming.status import FlightStatus
-from tests.support import assert_same_table, bag, data_files, flight, message, run_sql, write_rows, write_tables
+from tests.support import (
+    assert_same_table,
+    bag,
+    data_files,
+    flight,
+    message,
+    physical_plan,
+    rows_in,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 
 NOON = datetime(2024, 12, 25, 12)
 
@@ -68,10 +82,9 @@ def test_result_survives_disorder_restarts_and_a_repeated_batch(spark, awkward_t
 
     job(spark, deliver(data, streamed, first), output)
     deliver(data, streamed, second)
-    if job is not plans.stream_fact_flights:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(BatchwiseJob, "writer", crash_after_writing)
-            job(spark, str(data), output)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(BatchwiseJob, "writer", crash_after_writing)
+        job(spark, str(data), output)
     result = job(spark, deliver(data, streamed, third), output)
 
     assert_same_table(result, run_sql(str(data), sql))
@@ -141,16 +154,47 @@ def test_matching_within_a_max_lateness_is_exact_and_frees_its_state(spark, awkw
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 4
 
 
-def test_flight_is_looked_up_in_its_own_shard(spark, tmp_path):
-    feed = [message(1, 1, "departure", NOON), message(2, 50, "cancellation", NOON, delay=None)]
-    job = FlightStatus(spark, str(tmp_path / "output"), shards=8, ids_per_block=10)
-    job.catch_up(stream_input(spark, write_tables(tmp_path / "data", flight_feed=feed), "flight_feed"))
+@pytest.mark.parametrize("kind", [AirportBoard, CarrierMonitor, DelaySpells])
+def test_windowed_streams_keep_no_state_and_open_only_the_days_they_touch(spark, tmp_path, monkeypatch, kind):
+    data, job = tmp_path / "data", kind(spark, str(tmp_path / "output"))
+    history = [message(days, days, "departure", NOON - timedelta(days=days)) for days in range(4)]
+    job.catch_up(stream_input(spark, deliver(data, "flight_feed", history), "flight_feed"))
+    opened = []
+    monkeypatch.setattr(job.log, "read", lambda days: opened.extend(days) or PartitionedTable.read(job.log, days))
 
-    found = job.look_up(50)
+    late = [history[2], message(9, 9, "departure", NOON - timedelta(days=2))]
+    query = job.start(stream_input(spark, deliver(data, "flight_feed", late), "flight_feed"), every=None)
+    query.awaitTermination()
+
+    assert not query.lastProgress.stateOperators
+    assert {folder.split("/")[0] for folder in opened} == {"event_day=2024-12-23"}
+
+
+def test_one_message_writes_one_row_and_compaction_keeps_the_statuses(spark, tmp_path):
+    data, job = tmp_path / "data", FlightStatus(spark, str(tmp_path / "output"), compact_every=3)
+
+    def take(*messages):
+        job.catch_up(stream_input(spark, deliver(data, "flight_feed", list(messages)), "flight_feed"))
+        return data_files(tmp_path / "output" / "flights")
+
+    departed = take(*[message(number, number, "departure", NOON) for number in range(500)])
+    assert rows_in(take(message(600, 50, "cancellation", NOON, delay=None)) - departed) == 1
+    assert rows_in(take(message(601, 51, "arrival", NOON))) == 500
+
+    assert bag(job.read().select("status")) == {("departed",): 498, ("cancelled",): 1, ("arrived",): 1}
+    assert [row.status for row in job.look_up(50).collect()] == ["cancelled"]
+    assert "EqualTo(flight_id,50)" in physical_plan(job.look_up(50)) and job.look_up(999).isEmpty()
+
+
+def test_the_fact_stream_goes_on_after_compaction(spark, awkward_dir, tmp_path):
+    result = plans.compact_streamed_facts(spark, awkward_dir, str(tmp_path))
 
-    assert [row.status for row in found.collect()] == ["cancelled"]
-    assert all("shard=5" in path for path in found.inputFiles())
-    assert job.look_up(20).isEmpty()
+    expected = run_sql(awkward_dir, facts_sql.DELIVERED_FLIGHT_FACTS)
+    assert_same_table(result.drop("files_before", "files_after"), expected)
+    [(before, after)] = bag(result.select("files_before", "files_after"))
+    assert before >= 10 and after == 1
+    assert len(list(tmp_path.glob("compacted_fact_stream/checkpoint/commits/[0-9]*"))) > 10
+    assert len(data_files(tmp_path / "compacted_fact_stream" / "facts")) == len(result.inputFiles())
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
