@@ -18,6 +18,8 @@ from tardywing.llm.shared_arrays import SharedArrays
 from tardywing.session import parallelism, scratch_folder
 
 _QUERIES_PER_BLOCK = 512
+_TREES_PER_GROUP = 256
+_TASKS_PER_CORE = 16
 _MATCHES = "query_id long, query_key long, vec_id long, score long"
 
 
@@ -49,40 +51,51 @@ def top_inner_products(
     if squares[0] * squares[1] >= 2.0**124:
         raise OverflowError("the vectors are too long for 64-bit inner products")
     blocks, shards, width = parts_for(counts[0], _QUERIES_PER_BLOCK), parts_for(counts[1], tree_size), max(*widths, 1)
-    # Just enough groups to keep the cluster busy, since every group adds k rows per query to the merge.
-    groups = min(shards, parts_for(parallelism(spark), blocks))
-    trees = SharedArrays(scratch_folder(spark))
-
-    def publish_tree(rows: pa.Table) -> pa.Table:
-        tree = build_tree(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width), page_size)
-        trees.publish(rows["shard"][0].as_py(), **tree._asdict())
-        return rows.select(["shard"]).slice(0, 1)
+    # Every group adds k rows per query to the merge, so groups are large unless that would idle the cluster.
+    groups = min(shards, max(parts_for(shards, _TREES_PER_GROUP), parts_for(parallelism(spark), blocks)))
+    trees = _publish_trees(candidates, shards, width, page_size)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, shard_numbers in zip(batch["queries"], batch["shards"].to_pylist()):
+            for block, group in zip(batch["queries"], batch["group"].to_pylist()):
                 ids, keys, vectors = block.values.flatten()
                 best = Search(ids.to_numpy(), _matrix(vectors, width), k)
-                for shard in shard_numbers:
-                    best.visit(MTree(**trees.fetch(shard)))
+                for tree in map(trees.fetch, range(group, shards, groups)):
+                    if tree["ids"].size:
+                        best.visit(MTree(**tree))
                 rows, ranks = np.nonzero(best.scores != NO_SCORE)
                 columns = [ids.take(rows), keys.take(rows), best.ids[rows, ranks], best.scores[rows, ranks]]
                 yield pa.record_batch(columns, names=["query_id", "query_key", "vec_id", "score"])
 
-    sharded = candidates.withColumn("shard", F.pmod("key", F.lit(shards)))
-    published = sharded.groupBy("shard").applyInArrow(publish_tree, "shard long")
-    forest = published.groupBy((F.col("shard") % groups).alias("group")).agg(F.collect_list("shard").alias("shards"))
     searches = (
         queries.groupBy(F.pmod("key", F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "key", "vector")).alias("queries"))
-        .join(forest.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
-        .repartition(blocks * groups, "block", "group")
+        .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .repartition(min(blocks * groups, _TASKS_PER_CORE * parallelism(spark)), "block", "group")
     )
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     ranked = searches.mapInArrow(search, _MATCHES).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _publish_trees(candidates: DataFrame, shards: int, width: int, page_size: int) -> SharedArrays:
+    """Index the candidates. An empty shard is published too, so that a missing tree is always an error."""
+    spark = candidates.sparkSession
+    trees = SharedArrays(scratch_folder(spark))
+
+    def publish(group: pa.Table) -> pa.Table:
+        rows = group.drop_null()
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
+        arrays = build_tree(ids, vectors, page_size)._asdict() if ids.size else {"ids": ids}
+        trees.publish(group["shard"][0].as_py(), **arrays)
+        return group.select(["shard"]).slice(0, 1)
+
+    sharded = candidates.withColumn("shard", F.pmod("key", F.lit(shards)))
+    every_shard = sharded.unionByName(spark.range(shards, numPartitions=1).toDF("shard"), allowMissingColumns=True)
+    every_shard.groupBy("shard").applyInArrow(publish, "shard long").write.format("noop").mode("append").save()
+    return trees
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """The distinct rows without nulls, each with a hash as its ``key``."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
