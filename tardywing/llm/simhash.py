@@ -1,13 +1,13 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002) and BK-trees.
 
 Distinct fingerprints are dealt into shards such that any two within the radius meet in at least one.
-Each shard becomes a BK-tree of bounded size, which is broadcast through the shared folder to the
-tasks that probe it. The links that they find are joined into components.
+Each shard becomes a BK-tree of bounded size. The trees are broadcast, in forests of a few megabytes,
+through the shared folder to the tasks that probe them. The links found are joined into components.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardywing.llm.arrays import positions_by_value
 from tardywing.llm.bk_tree import BKTree, build_tree, search_tree
 from tardywing.llm.components import LINKS, as_stars, connected_components
 from tardywing.llm.frames import keep_documents, parts_for, salted_lookup, stored, with_group_value
@@ -30,6 +31,8 @@ _SHINGLES_PER_STEP = 60_000
 _SHARD_SIZE = 2_048
 _LARGEST_GROUP = 16_384
 _PROBES_PER_BLOCK = 256
+_TREES_PER_FOREST = 64
+_TASKS_PER_FOREST = 16
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -78,27 +81,37 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, largest_group: int
         raise ValueError("the distance must be from 0 to 63 bits")
     spark = fingerprints.sparkSession
     members = _candidate_groups(fingerprints, max_distance, largest_group)
-    shards, trees = parts_for(members.count(), _SHARD_SIZE), SharedArrays(scratch_folder(spark))
-
-    def publish_tree(shard_members: pa.Table) -> pa.Table:
-        shard = shard_members["shard"][0].as_py()
-        tree = build_tree(shard_members["fingerprint"].to_numpy().view(np.uint64))
-        trees.publish(shard, **tree._asdict())
-        probes = tree.fingerprints.view(np.int64)
-        blocks = np.split(probes, range(_PROBES_PER_BLOCK, len(probes), _PROBES_PER_BLOCK))
-        return pa.table({"shard": [shard] * len(blocks), "probes": blocks})
+    shards, forests = parts_for(members.count(), _SHARD_SIZE), SharedArrays(scratch_folder(spark))
+
+    def publish_forest(rows: pa.Table) -> pa.Table:
+        """Lay the trees of some shards end to end, and return their probes in blocks with each tree's place."""
+        forest, values = rows["forest"][0].as_py(), rows["fingerprint"].to_numpy().view(np.uint64)
+        trees = [build_tree(values[own]) for _, own in positions_by_value(rows["shard"].to_numpy())]
+        nodes = np.concatenate([tree.fingerprints for tree in trees])
+        forests.publish(forest, nodes=nodes, edges=np.concatenate([np.append(0, tree.edges) for tree in trees]))
+        blocks = [
+            {"forest": forest, "root": root, "end": end, "probes": nodes[first:end][:_PROBES_PER_BLOCK].view(np.int64)}
+            for root, end in pairwise(accumulate((len(tree.fingerprints) for tree in trees), initial=0))
+            for first in range(root, end, _PROBES_PER_BLOCK)
+        ]
+        return pa.Table.from_pylist(blocks)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, probes in zip(batch["shard"].to_pylist(), batch["probes"]):
-                queries = probes.values.to_numpy().view(np.uint64)
-                left, right = search_tree(BKTree(**trees.fetch(shard)), queries, max_distance)
+            places = zip(*(batch[name].to_pylist() for name in ("forest", "root", "end")))
+            for (number, root, end), probes in zip(places, batch["probes"]):
+                forest = forests.fetch(number)
+                tree = BKTree(forest["nodes"][root:end], forest["edges"][root + 1 : end])
+                left, right = search_tree(tree, probes.values.to_numpy().view(np.uint64), max_distance)
                 yield as_stars(left.view(np.int64), right.view(np.int64))
 
     sharded = members.select(F.pmod("group", F.lit(shards)).alias("shard"), "fingerprint")
-    blocks = sharded.groupBy("shard").applyInArrow(publish_tree, "shard long, probes array<long>")
+    by_forest = sharded.withColumn("forest", F.expr(f"shard DIV {_TREES_PER_FOREST}")).groupBy("forest")
+    blocks = by_forest.applyInArrow(publish_forest, "forest long, root long, end long, probes array<long>")
     # Probing costs far more than building, above all in a cloud of near copies, so a tree's probes are spread.
-    return blocks.repartition(min(shards, parallelism(spark)), "shard", F.col("probes")[0]).mapInArrow(probe, LINKS)
+    lane = F.pmod(F.xxhash64("probes"), F.lit(_TASKS_PER_FOREST))
+    spread = blocks.repartition(min(shards, parallelism(spark)), "forest", lane).sortWithinPartitions("forest")
+    return spread.mapInArrow(probe, LINKS)
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

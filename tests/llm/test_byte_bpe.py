@@ -44,7 +44,8 @@ def merged_by_hand(text, ranks):
 
 def test_ids_equal_merging_by_hand_and_decode_to_the_texts(spark, codec, ranks):
     rows = [(1, prose(1, 12_000)), (2, "it's <|endoftext|> 12345  \n\n x"), *ODD_ROWS]
-    docs, expected = documents(spark, rows), [(doc_id, merged_by_hand(text, ranks), utf8(text)) for doc_id, text in rows]
+    docs = documents(spark, rows)
+    expected = [(doc_id, merged_by_hand(text, ranks), utf8(text)) for doc_id, text in rows]
     tokens = encode_texts(docs, codec)
     assert Counter((doc_id, tuple(ids)) for doc_id, ids in tokens.collect()) == Counter(row[:2] for row in expected)
     assert bag(decode_ids(tokens, codec)) == Counter(row[::2] for row in expected)

@@ -94,6 +94,7 @@ def test_a_tree_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 def test_cutting_crowded_groups_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_SHARD_SIZE", 50)
+    monkeypatch.setattr(simhash, "_TREES_PER_FOREST", 5)
     values = [signed(value) for value in clouds(3, 900)]
     fingerprints = small_frame(spark, [(value,) for value in values], "fingerprint long")
     links = simhash.hamming_links(fingerprints, 2, largest_group=45).collect()
