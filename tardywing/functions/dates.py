@@ -54,9 +54,3 @@ def utc_literal(moment: datetime) -> Column:
 def to_instant(utc_time: Column) -> Column:
     """A UTC ``timestamp_ntz`` as the zoned timestamp that watermarks need, in any session zone."""
     return F.timestamp_seconds((utc_time - utc_literal(_EPOCH)).cast("decimal(18, 6)"))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
-    seconds = F.unix_micros(instant).cast("decimal(18, 0)") / 1_000_000
-    return utc_literal(_EPOCH) + seconds.cast("interval second")

@@ -47,6 +47,16 @@ def lookup_join(
     return join_null_safe(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` of any size that has few rows per key.
+
+    A row of the table is repeated only for the salts under which its key occurs. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(row_hash(rows.columns, "salt"), F.lit(_SALTS)))
+    wanted = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, wanted, [*keys, "_salt"], how).drop("_salt")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The measured size of a table: eight bytes per value plus all data of variable length."""
     row_size = sum((_variable_size(field) for field in rows.schema), F.lit(8 * len(rows.columns)))

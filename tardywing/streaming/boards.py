@@ -92,7 +92,8 @@ class CarrierMonitor(WindowedFigures):
 
     def aggregates(self) -> list[Column]:
         delay = F.col("delay")
-        return [F.count("*").alias("departures"), late_share(delay).alias("late_share"), F.max(delay).alias("max_delay")]
+        figures = {"departures": F.count("*"), "late_share": late_share(delay), "max_delay": F.max(delay)}
+        return [figure.alias(name) for name, figure in figures.items()]
 
 
 def _hour_number(start: str = "window.start") -> Column:

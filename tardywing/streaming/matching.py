@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tardywing.operators.flights import with_totals
-from tardywing.operators.joins import tiled_join
+from tardywing.operators.joins import salted_join, tiled_join
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
@@ -45,7 +45,7 @@ class FlightMatcher(LoggedFeedJob):
 
         known = self.log.read(days).withColumn("is_new", F.col("batch_no") == batch_no)
         changed_flights = known.where("is_new").select("flight_id").distinct()
-        with cached(known.join(changed_flights, "flight_id", "left_semi")) as messages:
+        with cached(salted_join(known, changed_flights, ["flight_id"])) as messages:
             self._matches.put(self._new_matches(messages).withColumn("batch_no", F.lit(batch_no)))
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.functions.dates import to_instant, utc_literal
-from tardywing.operators.joins import join_null_safe
+from tardywing.operators.joins import salted_join
 from tardywing.schemas import CODES
 from tardywing.session import cached
 from tardywing.sources.tables import PartitionedTable
@@ -77,7 +77,7 @@ class OverdueArrivals(BatchwiseJob):
         is_answered = (F.col("last_here") >= F.col("dep_ts")) | (F.col("first_next") <= F.col("due_ts"))
         return (
             departures.withColumn("slot", self._slot(F.col("dep_ts")))
-            .transform(join_null_safe, slots, ["flight_id", "slot"], "left")
+            .transform(salted_join, slots, ["flight_id", "slot"], "left")
             .where(~is_answered.eqNullSafe(True))
             .select(*departures.columns)
         )

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tardywing.functions.dates import calendar_date, clock_hour, from_instant, to_instant, utc_literal
+from tardywing.functions.dates import calendar_date, clock_hour, to_instant, utc_literal
 from tardywing.functions.delays import category, class_number, delay_band, encode_category
 from tardywing.functions.keys import row_hash
 from tardywing.functions.numbers import parse_decimal, whole
@@ -54,8 +54,8 @@ def test_impossible_dates_are_null(spark):
 
 def test_utc_times_ignore_the_session_zone(spark):
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
-    assert results(spark, times, "timestamp_ntz", lambda time: from_instant(to_instant(time))) == times
-    assert results(spark, times, "timestamp_ntz", lambda time: F.unix_micros(to_instant(time)))[1] == -1
+    micros = results(spark, times, "timestamp_ntz", lambda time: F.unix_micros(to_instant(time)))
+    assert micros == [1_710_037_800_000_001, -1]
     zoned = datetime(2024, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))
     assert spark.range(1).select(utc_literal(zoned)).first()[0] == datetime(2024, 1, 1)
 

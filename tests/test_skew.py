@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardywing.operators.clustering import cluster_by
-from tardywing.operators.joins import join_null_safe, lookup_join, size_in_bytes, tiled_join
+from tardywing.operators.joins import join_null_safe, lookup_join, salted_join, size_in_bytes, tiled_join
 from tardywing.session import small_frame, temporary_settings
 from tests.support import bag, physical_plan
 
@@ -27,6 +27,17 @@ def test_lookup_beyond_the_size_limit_is_salted_instead_of_broadcast(spark, how)
     assert bag(salted) == bag(broadcast) == bag(join_null_safe(rows, lookup, ["key"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, how):
+    rows = skewed(spark, 2_000, "id")
+    table = small_frame(spark, [(None, "a"), (2, "b"), (2, "c")], "key long, x string")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, shuffled):
+        joined = salted_join(rows, table, ["key"], how)
+        assert bag(joined) == bag(join_null_safe(rows, table, ["key"], how))
+        assert max(bag(joined.where("key IS NULL").select(F.spark_partition_id())).values()) < 400
+
+
 def test_measured_size_includes_long_values(spark):
     assert size_in_bytes(small_frame(spark, [(1, "x" * 1_000), (2, None)], "key int, text string")) == 1_032
 
