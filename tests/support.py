@@ -68,10 +68,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.register(name, pq.read_table(path))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
