@@ -5,7 +5,6 @@ import os
 import zlib
 from collections import Counter
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +14,7 @@ from tests.llm.test_kneser_ney import TextbookModel
 from tests.llm.test_packing import assert_valid
 from tests.llm.test_repeated_spans import counted_windows
 from tests.llm.test_simhash import close_pairs, naive_fingerprint, reachable
-from tests.support import assert_same_table, bag
+from tests.support import assert_same_table, bag, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +40,7 @@ def fold(doc_id, folds):
     ids=["exact_copies", "nearest_embeddings"],
 )
 def test_job_equals_its_sql(spark, data_dir, job, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        assert_same_table(job(spark, data_dir), connection.sql(sql).to_arrow_table())
+    assert_same_table(job(spark, data_dir), run_sql(data_dir, sql))
 
 
 def test_the_language_model_learns_only_from_its_folds_and_beats_unigrams(spark, data_dir, texts):
