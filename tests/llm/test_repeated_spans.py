@@ -55,6 +55,13 @@ def test_crowded_anchors_are_divided_without_losing_a_match(spark):
     assert found_spans(spark, rows, 50, 300) == counted_windows(rows, 50)
 
 
+@pytest.mark.parametrize("length", [1, 9])
+def test_short_minimum_lengths_in_texts_of_few_letters(spark, length):
+    draw = random.Random(length)
+    rows = [(doc_id, "".join(draw.choices("aab", k=doc_id))) for doc_id in range(30)] + ODD_ROWS
+    assert found_spans(spark, rows, length) == counted_windows(rows, length)
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     # The two characters before the passage share their last byte, and the two after it their first.
     passage = prose(6, 100)
