@@ -10,7 +10,7 @@ from tardywing.functions.dates import utc_now
 from tardywing.models import evaluation
 from tardywing.models.features import labelled
 from tardywing.models.linear import PROBABILITIES, LinearModel, with_prediction, with_probabilities
-from tardywing.models.registry import latest_model
+from tardywing.models.registry import ModelRegistry, latest_model
 from tardywing.models.selection import compare_versions
 from tardywing.plans.facts import staged_pairs
 from tardywing.plans.training import open_registry
@@ -37,12 +37,18 @@ def _store_scores(workspace: Workspace, scored: DataFrame) -> DataFrame:
     return workspace.write("scored_flights", verdicts)
 
 
-def score_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_flights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Store the newest saved model's verdict on every flight: its class number and three probabilities.
 
-    Probabilities below ``NEGLIGIBLE_PROBABILITY`` are stored as 0.
+    The versions come from ``registry_dir``, such as the ``model_versions`` of the daily run, or else from the
+    table ``saved_models``. Probabilities below ``NEGLIGIBLE_PROBABILITY`` are stored as 0.
     """
-    return _store_scores(Workspace(spark, output_dir), _scored_by_latest(spark, data_dir))
+    if registry_dir is None:
+        return _store_scores(Workspace(spark, output_dir), _scored_by_latest(spark, data_dir))
+    newest = latest_model(ModelRegistry(spark, registry_dir).versions())
+    return _store_scores(Workspace(spark, output_dir), _scored(read_input(spark, data_dir, "flights"), *newest))
 
 
 def serve_daily_model(

@@ -11,7 +11,8 @@ from tardywing import plans
 from tardywing.cli import main
 from tardywing.daily import stages
 from tardywing.daily.progress import run_stages
-from tardywing.daily.run import FLIGHT_GRAIN, DailySettings, run_daily
+from tardywing.daily.run import FLIGHT_GRAIN, MODEL_VERSIONS, DailySettings, run_daily
+from tardywing.models.features import with_target
 from tardywing.models.linear import LinearModel
 from tardywing.plans import ingest_sql, metrics_sql, streams_sql
 from tardywing.plans.rehearsals import REHEARSAL_TIME
@@ -137,6 +138,8 @@ def test_daily_run_and_a_second_one_that_fails_in_training_and_is_resumed(
     assert first.report_flights == first.published_flights == first.fact_rows == round(first.merged_rows / 10)
     assert first.accuracy > 0.85
     assert LinearModel.load(spark, str(tmp_path / stages.MODEL)).weights.shape == (3, 4)
+    served = plans.score_flights(spark, simulated_dir, registry_dir=str(tmp_path / MODEL_VERSIONS))
+    assert with_target(served).where("prediction = target AND model_id = 1").count() > 0.85 * served.count()
 
     store = MetricStore(spark, str(tmp_path / "metrics"))
     published = bag(store.entries())
