@@ -22,7 +22,7 @@ ODD_ROWS = [
     (-2, ""),
     (-3, " \t\n\x0b\x0c\r"),
     (-4, "One"),
-    (-5, "ÉCOLE école joined \x1c a\x00b a 😀😀 漢字"),
+    (-5, "ÉCOLE école\u00a0joined \x1c a\x00b a 😀😀 漢字"),
     (-6, "the same row twice"),
     (-6, "the same row twice"),
     (-6, "another text under that id"),

@@ -54,7 +54,7 @@ def test_ids_equal_merging_by_hand_and_decode_to_the_texts(spark, codec, ranks):
 
 
 def test_cutting_at_every_safe_boundary_changes_no_id(codec):
-    atoms = [*"ab1 \n\t\r.,'!/漢の。  \x1c\x85é", "'s", "'ll", "  ", " " * 300, "\n " * 150]
+    atoms = [*"ab1 \n\t\r.,'!/漢の。\u00a0\u2003\x1c\x85é", "'s", "'ll", "  ", " " * 300, "\n " * 150]
     for seed in range(200):
         text = "".join(random.Random(seed).choices(atoms, k=60)).encode()
         assert np.array_equal(codec.encode(text, part_characters=1), codec.encode(text))

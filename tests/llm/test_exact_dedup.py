@@ -13,7 +13,7 @@ from tests.support import bag
 
 ROWS = [
     *[(doc_id, "a hot text" if doc_id % 3 == 0 else prose(doc_id % 70, 20)) for doc_id in range(300, 0, -1)],
-    *[(401, "a \t\n hot\x0btext"), (402, " a hot text"), (403, "A hot text"), (404, "a hot text"), (405, " ")],
+    *[(401, "a \t\n hot\x0btext"), (402, " a hot text"), (403, "A hot text"), (404, "a\u00a0hot text"), (405, " ")],
     *[(406, "long\n" * 400_000), (407, "long  " * 400_000), (None, "a hot text")],
     *ODD_ROWS,
 ]
