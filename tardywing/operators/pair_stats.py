@@ -25,6 +25,9 @@ from tardywing.schemas import DATE
 # The place of a limit among entries of equal position: before or after the arrivals there.
 _BEFORE, _ARRIVAL, _AFTER = -1, 0, 1
 
+# The roles of a departure's three limits; an arrival has the role ``_ARRIVAL``.
+_LOWER, _CARRY, _UPPER = 1, 2, 3
+
 # A power of two above the largest on-time total, so that remainders are exact.
 _MODULUS = 16.0
 
@@ -53,7 +56,9 @@ def daily_pair_totals(histogram: DataFrame) -> DataFrame:
     date with a third of all flights, all with different delays, is spread over many tasks.
     """
     entries = _entries(histogram).withColumn("band", delay_band(F.col("position")))
-    bands = _sweep(entries, [*DATE, "band"], order=["position", "place"])
+    # The entries are shuffled and sorted while they are still narrow.
+    ordered = entries.repartition(*DATE, "band").sortWithinPartitions(*DATE, "band", "position", "place")
+    bands = _sweep(_with_shares(ordered), [*DATE, "band"], order=["position", "place"])
     days = _sweep(bands, DATE, order=["band"])
     categories = [
         F.struct(F.lit(name).alias("delay_category"), *[F.col(f"{name}_{what}").alias(what) for what in _TOTALS])
@@ -82,41 +87,44 @@ def summarise_pairs(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _entries(histogram: DataFrame) -> DataFrame:
-    """One entry per arrival delay and one per limit of a departure delay, with the sweep's columns."""
-    delay, copies = F.col("delay"), F.col(COPIES)
-    is_finite = F.abs(delay) < float("inf")
-    signed_remainder = F.when(is_finite, delay % _MODULUS).otherwise(0.0)
-    borrowed = F.when(signed_remainder < 0, _MODULUS).otherwise(0.0)
-    remainder = signed_remainder + borrowed
-
-    def spot(position: Column, place: Column | int) -> Column:
-        return F.struct(position.alias("position"), F.lit(place).alias("place"))
-
-    # No pair with an infinite delay is on time, so all its limits coincide.
-    last = F.when(is_finite, _last_on_time_arrival(delay)).otherwise(-delay)
-    upper = spot(last, F.when(delay + last <= ON_TIME_THROUGH, _AFTER).otherwise(_BEFORE))
+    """One entry per arrival delay and one per limit of a departure delay: its ``role``, ``position`` and ``place``."""
+    delay, signed, last, multiple = map(F.col, ("delay", "signed", "last", "multiple"))
+    is_finite, borrowed = F.abs(delay) < float("inf"), F.when(signed < 0, _MODULUS).otherwise(0.0)
+    prepared = (
+        # No pair with an infinite delay is on time, so all its limits coincide.
+        histogram.withColumn("last", F.when(is_finite, _last_on_time_arrival(delay)).otherwise(-delay))
+        .withColumn("last_place", F.when(delay + last <= ON_TIME_THROUGH, _AFTER).otherwise(_BEFORE))
+        .withColumn("signed", F.when(is_finite, delay % _MODULUS).otherwise(0.0))
+        .withColumns({"remainder": signed + borrowed, "multiple": signed - delay + borrowed})
+    )
+    role = F.col("role")
+    roles = F.when(F.col("is_arrival"), F.lit([_ARRIVAL])).otherwise(F.lit([_LOWER, _CARRY, _UPPER]))
     # The remainders reach the modulus with the arrivals from the lower limit up to its next multiple.
-    carry = F.least(spot(signed_remainder - delay + borrowed, _BEFORE), F.col("upper"))
-    roles = {"lower": spot(ON_TIME_FROM - delay, _BEFORE), "carry": carry, "upper": F.col("upper")}
-    limits = F.array(*[F.struct(F.lit(role).alias("role"), at.alias("at")) for role, at in roles.items()])
-    arrival = F.array(F.struct(F.lit("arrival").alias("role"), spot(delay, _ARRIVAL).alias("at")))
+    at_last = (role == _UPPER) | (role == _CARRY) & (multiple > last)
+    position = F.when(at_last, last).when(role == _CARRY, multiple).when(role == _LOWER, ON_TIME_FROM - delay)
+    place = F.when(at_last, F.col("last_place")).when(role == _ARRIVAL, _ARRIVAL).otherwise(_BEFORE)
+    return prepared.withColumn("role", F.explode(roles)).select(
+        *DATE, role, position.otherwise(delay).alias("position"), place.alias("place"), delay, "remainder", COPIES
+    )
+
 
-    # What one flight adds, by the role of its entry: a count and a value.
+def _with_shares(entries: DataFrame) -> DataFrame:
+    """Add the sweep's columns: the count and the minutes that an entry brings to each side of each category."""
+    delay, remainder = F.col("delay"), F.col("remainder")
     shares = {
-        "early_first": {"arrival": (1, delay)},
-        "early_second": {"lower": (1, delay)},
-        "on_time_first": {"arrival": (1, remainder)},
-        "on_time_second": {"lower": (-1, _MODULUS - remainder), "carry": (0, -_MODULUS), "upper": (1, remainder)},
-        "late_first": {"upper": (1, delay)},
-        "late_second": {"arrival": (1, delay)},
+        "early_first": {_ARRIVAL: (1, delay)},
+        "early_second": {_LOWER: (1, delay)},
+        "on_time_first": {_ARRIVAL: (1, remainder)},
+        "on_time_second": {_LOWER: (-1, _MODULUS - remainder), _CARRY: (0, -_MODULUS), _UPPER: (1, remainder)},
+        "late_first": {_UPPER: (1, delay)},
+        "late_second": {_ARRIVAL: (1, delay)},
     }
-    columns = [F.lit(0).alias(f"{name}_{what}") for name in CATEGORIES for what in _TOTALS]
+    columns = {f"{name}_{what}": F.lit(0) for name in CATEGORIES for what in _TOTALS}
     for side, by_role in shares.items():
         for index, what in enumerate(("n", "sum")):
-            cases = [F.when(F.col("role") == role, copies * share[index]) for role, share in by_role.items()]
-            columns.append(F.coalesce(*cases, F.lit(0)).alias(f"{side}_{what}"))
-    entries = F.inline(F.when(F.col("is_arrival"), arrival).otherwise(limits))
-    return histogram.withColumn("upper", upper).select("*", entries).select(*DATE, "at.*", *columns)
+            cases = [F.when(F.col("role") == role, F.col(COPIES) * share[index]) for role, share in by_role.items()]
+            columns[f"{side}_{what}"] = F.coalesce(*cases, F.lit(0))
+    return entries.withColumns(columns)
 
 
 def _last_on_time_arrival(dep_delay: Column) -> Column:
