@@ -14,16 +14,16 @@ import math
 import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tardywing.llm.frames import keep_documents, parts_for, salted_lookup, stored
+from tardywing.llm.frames import keep_documents, numbered_groups, parts_for, salted_lookup, stored
 from tardywing.llm.texts import PLAIN_SPACES, chunks, document_key, map_texts, text_bytes
 from tardywing.operators.tally import COPY_NO, numbered_copies, tally
 
@@ -106,10 +106,15 @@ def _merge_tree(docs: DataFrame, compare_texts: bool) -> DataFrame:
 
         return merge
 
+    def merges(runs: DataFrame, dropped_bits: int, lanes: int) -> GroupedData:
+        holders = 1 << (holder_bits - dropped_bits)
+        number = F.shiftright("holder", dropped_bits) % holders * lanes + F.col("lane")
+        return numbered_groups(runs, number, holders * lanes)
+
     runs = texts.mapInArrow(first_runs, _RUNS)
-    for level in levels[1:]:
-        runs = runs.groupBy("holder", "lane").applyInArrow(merge_and_send(level), _RUNS)
-    return runs.groupBy("lane").applyInArrow(_groups, _GROUPS)
+    for level, next_level in pairwise(levels):
+        runs = merges(runs, *level).applyInArrow(merge_and_send(next_level), _RUNS)
+    return merges(runs, *levels[-1]).applyInArrow(_groups, _GROUPS)
 
 
 def _entries(chunk: pa.RecordBatch, compare_texts: bool) -> Iterator[Entry]:

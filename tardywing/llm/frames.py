@@ -3,13 +3,14 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tardywing.llm.texts import document_key
-from tardywing.session import materialise, temporary_settings
+from tardywing.session import materialise, parallelism, temporary_settings
 
 _SALTS = 256
+_TASKS_PER_CORE = 32
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,15 @@ def parts_for(total: int | None, per_part: int) -> int:
     return max(1, math.ceil((total or 0) / per_part))
 
 
+def numbered_groups(rows: DataFrame, number: Column, groups: int) -> GroupedData:
+    """Group by a ``number`` below ``groups``, dealing the groups to tasks in turn.
+
+    For groups of equal size this makes the tasks equal, where hashing would give some none and others several.
+    """
+    tasks = min(groups, _TASKS_PER_CORE * parallelism(rows.sparkSession))
+    return rows.withColumn("_number", number.cast("int")).repartitionById(tasks, "_number").groupBy("_number")
+
+
 def with_group_value(
     rows: DataFrame, keys: Sequence[str], name: str, combine: Callable[[Column], Column], value: Column
 ) -> DataFrame:
