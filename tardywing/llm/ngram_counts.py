@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardywing.llm.arrays import hash_columns, positions_by_value
-from tardywing.llm.frames import stored
+from tardywing.llm.frames import numbered_groups, stored
 from tardywing.llm.hash_table import SortedHashTable
 from tardywing.llm.texts import LOWER_CASE, TextBlock, chunks
 
@@ -125,7 +125,7 @@ def _per_shard(blocks: DataFrame, table: SortedHashTable, size: int, finish: Cal
         blocks = lanes.applyInArrow(narrowed_to(span), _BLOCKS)
     # Every shard is written, even an empty one, so that a missing file is always an error.
     every_shard = blocks.sparkSession.range(table.shards, numPartitions=1).select("id", F.lit(None).cast("binary"))
-    return blocks.union(every_shard).groupBy("route").applyInArrow(finish_shard, _BLOCKS)
+    return numbered_groups(blocks.union(every_shard), F.col("route"), table.shards).applyInArrow(finish_shard, _BLOCKS)
 
 
 def _first_span(table: SortedHashTable) -> int:
