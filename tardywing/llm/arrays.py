@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 HASH_SEED = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,6 +46,11 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of ``width`` numbers each as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return 0.5 * (1.0 + np.tanh(0.5 * log_odds))

@@ -5,17 +5,25 @@ vote also depends on one other voter's; the dependencies form the tree that expl
 and Liu, 1968). Expectation maximisation estimates the tree, the accuracies and the class balance.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tardywing.llm.arrays import sigmoid
+from tardywing.llm.arrays import as_matrix, sigmoid
+from tardywing.llm.frames import stored
+from tardywing.operators.tally import COPIES, tally
 
 NEGATIVE, POSITIVE, ABSTAIN = 0, 1, 2
 UNLABELLED = -1
 
 _OUTCOMES = 3
 _PSEUDO_COUNT = 1.0
+# A fetched vote takes about 50 bytes during the fit.
+_MAX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -62,27 +70,68 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, it
     rows start from the number of their positive votes. Unanchored, the tree alone could explain the
     voters' agreement, so if a class has no known row, the rows with clear votes stand in as anchors.
     """
-    indicators = np.eye(_OUTCOMES)[votes].reshape(len(votes), votes.shape[1] * _OUTCOMES)
+    model, anchored = None, {NEGATIVE, POSITIVE} <= set(known.tolist())
+    for _ in range(iterations):
+        model = _most_likely(_expected_pairs(model, anchored, votes, counts, known))
+    return model
+
+
+def fit_to_ballots(ballots: DataFrame, voters: int, iterations: int = 25, max_cells: int = _MAX_CELLS) -> LabelModel:
+    """The model of :func:`fit_label_model` for a table of ``votes`` and ``label``; a null label is unknown.
+
+    All rows count, and equal ones are added up first. If at most ``max_cells`` votes remain, they are
+    fetched once. Otherwise each iteration's sums are taken in the tasks, which gives the same model.
+    """
+    distinct = stored(tally(ballots.select("votes", F.coalesce("label", F.lit(UNLABELLED)).alias("label"))))
+    rows, labels = distinct.agg(F.count("*"), F.collect_set("label")).first()
+    if rows * voters <= max_cells:
+        return fit_label_model(*_columns(distinct.toArrow(), voters), iterations)
+    model, anchored = None, {NEGATIVE, POSITIVE} <= set(labels)
+    for _ in range(iterations):
+        model = _most_likely(_summed_pairs(model, anchored, distinct, voters))
+    return model
+
+
+def _columns(distinct: pa.Table, voters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return as_matrix(distinct["votes"], voters), distinct[COPIES].to_numpy(), distinct["label"].to_numpy()
+
+
+def _summed_pairs(model: LabelModel | None, anchored: bool, distinct: DataFrame, voters: int) -> np.ndarray:
+    """The expected pairs of a whole table. A task hands in one number per cell, however many rows it has."""
+    shape = (2, voters * _OUTCOMES, voters * _OUTCOMES)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(shape)
+        for batch in batches:
+            seen += _expected_pairs(model, anchored, *_columns(pa.table(batch), voters))
+        yield pa.record_batch({"cell": np.arange(seen.size), "seen": seen.ravel()})
+
+    cells = distinct.mapInArrow(add_up, "cell long, seen double").groupBy("cell").agg(F.sum("seen").alias("seen"))
+    return cells.toArrow().sort_by("cell")["seen"].to_numpy().reshape(shape)
+
+
+def _expected_pairs(
+    model: LabelModel | None, anchored: bool, votes: np.ndarray, counts: np.ndarray, known: np.ndarray
+) -> np.ndarray:
+    """Per class, how often each two votes come together, with every row divided by its belief in the class."""
     positive_votes = (votes == POSITIVE).sum(axis=1)
-    if not {NEGATIVE, POSITIVE} <= set(known.tolist()):
+    if not anchored:
         clear = [known != UNLABELLED, positive_votes > 1, (votes == NEGATIVE).all(axis=1)]
         known = np.select(clear, [known, POSITIVE, NEGATIVE], UNLABELLED)
-    belief = sigmoid(3.0 * (positive_votes - 1.5))
-    for _ in range(iterations):
-        belief = np.where(known == UNLABELLED, belief, known)
-        model = _most_likely(indicators, np.stack([counts * (1 - belief), counts * belief]))
-        belief = model.posterior(votes)
-    return model
+    guess = model.posterior(votes) if model else sigmoid(3.0 * (positive_votes - 1.5))
+    belief = np.where(known == UNLABELLED, guess, known)
+    indicators = np.eye(_OUTCOMES)[votes].reshape(len(votes), votes.shape[1] * _OUTCOMES)
+    return np.stack([(indicators.T * (counts * share)) @ indicators for share in (1 - belief, belief)])
 
 
-def _most_likely(indicators: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The model for rows with a weight in each class.
+def _most_likely(seen: np.ndarray) -> LabelModel:
+    """The model for the expected pairs of votes, whose diagonal counts the single votes.
 
     Both classes are smoothed towards the voters' overall habits, so a vote never seen favours neither.
     """
-    voters, totals = indicators.shape[1] // _OUTCOMES, weights.sum(axis=1) + _PSEUDO_COUNT
-    habits = (weights.sum(axis=0) @ indicators + 1) / (weights.sum() + _OUTCOMES)
-    seen = np.stack([(indicators.T * weight) @ indicators for weight in weights])
+    voters, cast = seen.shape[1] // _OUTCOMES, seen.diagonal(axis1=1, axis2=2)
+    rows = cast[:, :_OUTCOMES].sum(axis=1)
+    habits, totals = (cast.sum(axis=0) + 1) / (rows.sum() + _OUTCOMES), rows + _PSEUDO_COUNT
     pairs = (seen + _PSEUDO_COUNT * np.outer(habits, habits)) / totals[:, None, None]
     prior, pairs = totals / totals.sum(), pairs.reshape(2, voters, _OUTCOMES, voters, _OUTCOMES)
 

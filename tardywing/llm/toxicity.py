@@ -10,13 +10,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardywing.llm.arrays import sigmoid
+from tardywing.llm.arrays import as_matrix, sigmoid
 from tardywing.llm.frames import stored
-from tardywing.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, UNLABELLED, LabelModel, fit_label_model
+from tardywing.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, LabelModel, fit_to_ballots
 from tardywing.llm.labelled import known_labels, labelled_sample
 from tardywing.llm.texts import map_texts
 from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, induce_lexicons
@@ -57,17 +56,14 @@ def fit_toxicity(
     voters = Voters(lexicons, patterns, induced)
     matches, width = stored(_matches(docs, voters)), len(voters.names)
 
-    # One row per combination of votes and label, so its size is set by the voters and not by the corpus.
-    labelled = matches.join(known_labels(labels, label_column), "doc_id", "left").fillna({"label": UNLABELLED})
-    tally = labelled.groupBy(_votes(width), "label").count().toArrow()
-    counts = tally["count"].to_numpy()
-    label_model = fit_label_model(_matrix(tally["votes"], width), counts, tally["label"].to_numpy())
+    labelled = matches.join(known_labels(labels, label_column), "doc_id", "left")
+    label_model = fit_to_ballots(labelled.select(_votes(width), "label"), width)
 
     features = _features(width)
-    drawn = _lowest_tickets(matches, int(counts.sum()), max_classifier_examples)
+    drawn = _lowest_tickets(matches, matches.count(), max_classifier_examples)
     sample = drawn.select(_votes(width), F.array(*features).alias("features")).toArrow()
-    posterior = label_model.posterior(_matrix(sample["votes"], width))
-    model = ToxicityModel(voters, label_model, _fit_logistic(_matrix(sample["features"], len(features)), posterior))
+    posterior = label_model.posterior(as_matrix(sample["votes"], width))
+    model = ToxicityModel(voters, label_model, _fit_logistic(as_matrix(sample["features"], len(features)), posterior))
     return model, _scores(matches, model)
 
 
@@ -119,10 +115,6 @@ def _features(width: int) -> list[Column]:
     return [F.expr(feature) for feature in features]
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
-
-
 def _fit_logistic(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Ridge logistic regression on probabilities as targets, by Newton steps that are halved until they help."""
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tardywing.llm.label_model import ABSTAIN, UNLABELLED, fit_label_model
+from tardywing.llm.label_model import ABSTAIN, UNLABELLED, fit_label_model, fit_to_ballots
 from tardywing.llm.toxicity import fit_toxicity, score_toxicity
 from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from tardywing.session import small_frame
@@ -72,3 +72,20 @@ def test_the_label_model_recovers_accuracies_and_an_echo():
     assert model.correlations()[4, 5] > 0.95 and abs(model.correlations()[0, 1]) < 0.05
     majority = (votes == 1).sum(axis=1) > (votes == 0).sum(axis=1)
     assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean(majority == truth) + 0.05
+
+
+@pytest.mark.parametrize("labelled_share", [0, 0.2])
+def test_sums_taken_in_the_tasks_give_the_same_label_model(spark, labelled_share):
+    draw = np.random.default_rng(4)
+    truth = (draw.random(3_000) < 0.3).astype(int)
+    votes = np.where(draw.random((len(truth), 30)) < np.linspace(0.7, 0.99, 30), truth[:, None], 1 - truth[:, None])
+    votes[draw.random(votes.shape) < 0.05] = ABSTAIN
+    known = np.where(draw.random(len(truth)) < labelled_share, truth, UNLABELLED)
+    labels = [None if label == UNLABELLED else label for label in known.tolist()]
+    ballots = small_frame(spark, zip(votes.tolist(), labels), "votes array<int>, label int")
+
+    in_tasks = fit_to_ballots(ballots, 30, iterations=3, max_cells=0)
+    in_memory = fit_label_model(votes, np.ones(len(votes)), known, iterations=3)
+    np.testing.assert_array_equal(in_tasks.parents, in_memory.parents)
+    np.testing.assert_allclose(in_tasks.pairs, in_memory.pairs)
+    np.testing.assert_allclose(in_tasks.prior, in_memory.prior)
