@@ -6,6 +6,9 @@ one holder, which merges them all at once. Whenever two entries have the same di
 compared, and only the one with the smaller id goes on, so a text with a billion copies enters a
 merge once per run. Each level also cuts the digest range finer, which keeps the merges the same size
 all the way up instead of leaving everything to the root.
+
+Only a text that may meet another needs to travel with its digest. A first reading tells each partition
+which of its digests stand alone, so the texts that are shuffled are the copies and not the corpus.
 """
 
 import hashlib
@@ -13,10 +16,11 @@ import heapq
 import math
 import pickle
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -24,8 +28,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tardywing.llm.frames import keep_documents, numbered_groups, parts_for, salted_lookup, stored
+from tardywing.llm.shared_arrays import SharedArrays
 from tardywing.llm.texts import PLAIN_SPACES, chunks, document_key, map_texts, text_bytes
 from tardywing.operators.tally import COPY_NO, numbered_copies, tally
+from tardywing.session import scratch_folder
 
 _LEVELS = 3
 _MERGE_BYTES = 32 << 20
@@ -48,21 +54,16 @@ def exact_duplicates(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     Equal digests are verified byte for byte, and a collision is an error. With ``compare_texts`` off
     they are verified by length and a second, independent 128-bit hash, and no text is shuffled.
     """
-    groups = stored(_merge_tree(docs, compare_texts)).withColumnRenamed("key", "keep_key")
-    digests = map_texts(
-        docs,
-        lambda texts: [[hashlib.sha256(normalise(text)).digest() for text in texts]],
-        "digest binary",
-        carry=["doc_id", document_key().alias("key")],
-    )
-    rows = numbered_copies(salted_lookup(stored(tally(digests)), groups, "digest"))
+    digests = _digests(docs)
+    groups = stored(_merge_tree(docs, digests, compare_texts)).withColumnRenamed("key", "keep_key")
+    rows = numbered_copies(salted_lookup(tally(digests.select("doc_id", "key", "digest")), groups, "digest"))
     kept = (F.col("key") == F.col("keep_key")) & (F.col(COPY_NO) == 0)
     return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`exact_duplicates` keeps."""
-    return keep_documents(docs, stored(_merge_tree(docs, compare_texts).select("key")))
+    return keep_documents(docs, stored(_merge_tree(docs, _digests(docs), compare_texts).select("key")))
 
 
 def normalise(text: bytes) -> bytes:
@@ -81,14 +82,55 @@ def merge_runs(runs: Iterable[Iterable[Entry]]) -> Iterator[Entry]:
         yield digest, witness, best, count
 
 
-def _merge_tree(docs: DataFrame, compare_texts: bool) -> DataFrame:
-    """One row per distinct text, with the id and key of the document that stays."""
-    texts = docs.select(
+def _held_texts(docs: DataFrame) -> DataFrame:
+    """Each row's partition as its ``holder``, with its ``doc_id``, ``key`` and ``text``."""
+    return docs.select(
         F.spark_partition_id().alias("holder"), "doc_id", document_key().alias("key"), text_bytes().alias("text")
     )
+
+
+def _digests(docs: DataFrame) -> DataFrame:
+    """The held rows with their text's ``size``, its ``digest`` and the digest's ``head`` in place of the text."""
+
+    def measure(texts: Sequence[bytes]) -> list[list]:
+        digests = [hashlib.sha256(normalise(text)).digest() for text in texts]
+        return [list(map(len, texts)), digests, list(map(_head, digests))]
+
+    schema = "size long, digest binary, head long"
+    return stored(map_texts(_held_texts(docs), measure, schema, carry=["holder", "doc_id", "key"]))
+
+
+def _head(digest: bytes) -> int:
+    return int.from_bytes(digest[:8], signed=True)
+
+
+def _publish_lone_heads(digests: DataFrame, lone: SharedArrays) -> tuple[int | None, int | None]:
+    """List per holder the heads that no other row has. Return the last holder, and the most bytes of any."""
+
+    def publish(rows: pa.Table) -> pa.Table:
+        lone.publish(rows["holder"][0].as_py(), heads=np.sort(rows["head"].drop_null().to_numpy()))
+        return rows.select(["holder", "size"]).drop_null()
+
+    heads = digests.groupBy("head").agg(F.count("*").alias("uses"), F.min("holder").alias("holder"))
     # An entry takes some room even if its text is empty.
-    sizes = texts.groupBy("holder").agg(F.sum(F.octet_length("text") + 256).alias("size"))
-    last_holder, largest = sizes.agg(F.max("holder"), F.max("size")).first()
+    sizes = digests.groupBy("holder").agg(F.sum(F.col("size") + 256).alias("size"))
+    listed = heads.where(F.col("uses") == 1).drop("uses").unionByName(sizes, allowMissingColumns=True)
+    published = listed.groupBy("holder").applyInArrow(publish, "holder int, size long")
+    return tuple(published.agg(F.max("holder"), F.max("size")).first())
+
+
+def _lone_heads(lone: SharedArrays, holder: int) -> np.ndarray:
+    """A holder's list. Rows that fall to another holder on the second reading miss theirs, and carry their text."""
+    try:
+        return lone.fetch(holder)["heads"]
+    except FileNotFoundError:
+        return np.empty(0, np.int64)
+
+
+def _merge_tree(docs: DataFrame, digests: DataFrame, compare_texts: bool) -> DataFrame:
+    """One row per distinct text, with the id and key of the document that stays."""
+    lone = SharedArrays(scratch_folder(docs.sparkSession))
+    last_holder, largest = _publish_lone_heads(digests, lone)
     holder_bits = (last_holder or 1).bit_length()
     bits_per_level = math.ceil(holder_bits / _LEVELS)
     # After a level, the holders have dropped this many low bits, and the digests are cut into this many lanes.
@@ -97,8 +139,9 @@ def _merge_tree(docs: DataFrame, compare_texts: bool) -> DataFrame:
 
     def first_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _MERGE_BYTES):
-            entries = sorted(_entries(chunk, compare_texts), key=itemgetter(0))
-            yield from _send(merge_runs([entries]), chunk["holder"][0].as_py(), *levels[0]).to_batches()
+            holder = chunk["holder"][0].as_py()
+            entries = sorted(_entries(chunk, _lone_heads(lone, holder), compare_texts), key=itemgetter(0))
+            yield from _send(merge_runs([entries]), holder, *levels[0]).to_batches()
 
     def merge_and_send(level: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
         def merge(runs: pa.Table) -> pa.Table:
@@ -111,17 +154,22 @@ def _merge_tree(docs: DataFrame, compare_texts: bool) -> DataFrame:
         number = F.shiftright("holder", dropped_bits) % holders * lanes + F.col("lane")
         return numbered_groups(runs, number, holders * lanes)
 
-    runs = texts.mapInArrow(first_runs, _RUNS)
+    runs = _held_texts(docs).mapInArrow(first_runs, _RUNS)
     for level, next_level in pairwise(levels):
         runs = merges(runs, *level).applyInArrow(merge_and_send(next_level), _RUNS)
     return merges(runs, *levels[-1]).applyInArrow(_groups, _GROUPS)
 
 
-def _entries(chunk: pa.RecordBatch, compare_texts: bool) -> Iterator[Entry]:
+def _entries(chunk: pa.RecordBatch, lone_heads: np.ndarray, compare_texts: bool) -> Iterator[Entry]:
     for doc_id, key, text in zip(chunk["doc_id"].to_pylist(), chunk["key"].to_pylist(), chunk["text"]):
         text = normalise(text.as_py())
-        witness = text if compare_texts else len(text).to_bytes(8) + xxhash.xxh3_128_digest(text)
-        yield hashlib.sha256(text).digest(), witness, (doc_id is None, doc_id or 0, key), 1
+        digest = hashlib.sha256(text).digest()
+        at = lone_heads.searchsorted(head := _head(digest))
+        if at < len(lone_heads) and lone_heads[at] == head:
+            witness = b""
+        else:
+            witness = text if compare_texts else len(text).to_bytes(8) + xxhash.xxh3_128_digest(text)
+        yield digest, witness, (doc_id is None, doc_id or 0, key), 1
 
 
 def _send(entries: Iterable[Entry], holder: int, dropped_bits: int, lanes: int) -> pa.Table:

@@ -42,6 +42,27 @@ def test_dropping_keeps_one_unchanged_row_per_group(spark):
     assert bag(drop_exact_duplicates(documents(spark, ROWS))) == expected
 
 
+def test_only_texts_with_a_copy_travel(spark, monkeypatch):
+    send, carried = exact_dedup._send, spark.sparkContext.accumulator(0)
+
+    def counting_send(entries, *address):
+        entries = list(entries)
+        carried.add(sum(len(witness) for _, witness, _, _ in entries))
+        return send(entries, *address)
+
+    monkeypatch.setattr(exact_dedup, "_send", counting_send)
+    rows = [(doc_id, prose(doc_id, 200) if doc_id % 3 else "a hot text") for doc_id in range(300)]
+    assert drop_exact_duplicates(documents(spark, rows, partitions=2)).count() == 201
+    assert carried.value == 2 * len("a hot text")
+
+
+def test_rows_may_fall_to_other_partitions_on_the_second_reading(spark):
+    digests = exact_dedup._digests(documents(spark, ROWS, partitions=2))
+    groups = exact_dedup._merge_tree(documents(spark, ROWS, partitions=5), digests, compare_texts=True)
+    expected = Counter((digest, rows[0][0], len(rows)) for digest, rows in groups_of(ROWS).items())
+    assert bag(groups.select("digest", "keep_id", "group_size")) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
