@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tardywing import plans
+from tardywing.operators import sampling
 from tardywing.operators.flights import clean
 from tardywing.operators.sampling import held_out_size, sample_rows, sample_size, sample_tally, split_tally
 from tardywing.operators.tally import expand, numbered_copies, tally, total_copies
@@ -117,6 +118,13 @@ def test_rows_with_few_or_many_copies_are_drawn_binomially_without_python(spark)
             assert abs(found[count] - expected) <= 4 * math.sqrt(expected) + 2
 
 
+def test_skipping_the_search_for_sole_copies_changes_no_draw(spark, monkeypatch):
+    rows = spark.range(20_000).withColumn("copies", F.greatest(F.col("id") % 5 - 1, F.lit(1)))
+    drawn = bag(sample_tally(rows))
+    monkeypatch.setattr(sampling, "_counts_below", lambda limits: F.transform(F.lit(limits), sampling._tickets_below))
+    assert bag(sample_tally(rows)) == drawn
+
+
 @pytest.mark.parametrize("fraction", [0, 0.0001, 1])
 def test_extreme_fractions_of_a_hot_row(spark, fraction):
     rows = small_frame(spark, [("hot", 30_000)], "name string, copies long")
