@@ -9,7 +9,7 @@ from dataclasses import fields
 from datetime import datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tardywing import plans
 from tardywing.daily.run import DailySettings, run_daily
@@ -36,12 +36,25 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         database = Database.from_session(spark) if options.pop("to_database") else None
         print(json.dumps(run_daily(workspace, settings, store, database=database, **options)))
     else:
-        shown, result_dir = options.pop("show"), options.pop("result_dir")
-        result = getattr(plans, command)(spark, **options)
-        if result_dir:
-            result.write.parquet(result_dir)
-            result = spark.read.parquet(result_dir)
-        result.show(shown, truncate=False)
+        run_job(getattr(plans, command), spark, **options)
+
+
+def add_job(add_parser: Callable[..., argparse.ArgumentParser], name: str, job: Callable[..., DataFrame]) -> None:
+    """Offer ``job`` as a command, with its parameters and those of :func:`run_job` as options."""
+    description = inspect.getdoc(job)
+    command = add_parser(name, help=description.splitlines()[0], description=description)
+    _add_options(command, job)
+    command.add_argument("--result-dir", help="a new folder in which to save the result as Parquet")
+    command.add_argument("--show", type=int, default=20, help="result rows to print (default: %(default)s)")
+
+
+def run_job(job: Callable[..., DataFrame], spark: SparkSession, show: int, result_dir: str | None, **options) -> None:
+    """Run ``job``, save its result if there is a ``result_dir``, and print ``show`` rows of it."""
+    result = job(spark, **options)
+    if result_dir:
+        result.write.parquet(result_dir)
+        result = spark.read.parquet(result_dir)
+    result.show(show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,12 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retry-wait-seconds", type=float, default=300.0, help="default: %(default)s")
 
     for name in plans.__all__:
-        job = getattr(plans, name)
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, job)
-        command.add_argument("--result-dir", help="a new folder in which to save the result as Parquet")
-        command.add_argument("--show", type=int, default=20, help="result rows to print (default: %(default)s)")
+        add_job(commands.add_parser, name, getattr(plans, name))
     return parser
 
 
