@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tardywing.llm.arrays import mix, sigmoid, sums_between
 from tardywing.llm.labelled import labelled_sample
 from tardywing.llm.texts import PLAIN_SPACES, TextBlock, map_texts
+from tardywing.session import small_frame
+from tardywing.sources.files import read_marker, write_marker
 
 # Character n-grams are taken over UTF-8 bytes, with case and punctuation, which is where junk shows.
 _CHARACTER_NGRAMS = (2, 3, 4)
@@ -83,6 +85,23 @@ def descend(
     return SubwordClassifier(embeddings, output, bias)
 
 
+def save_quality_classifier(spark: SparkSession, model: SubwordClassifier, folder: str) -> None:
+    """Keep a model in a new folder: the embeddings as Parquet, and last, to mark it as whole, the softmax layer."""
+    by_kind = [part.astype("<f4").tobytes() for part in np.split(model.embeddings, _FEATURE_KINDS)]
+    small_frame(spark, enumerate(by_kind), "kind int, vectors binary").write.parquet(f"{folder}/embeddings")
+    write_marker(spark, f"{folder}/softmax.json", {"output": model.output.tolist(), "bias": model.bias.tolist()})
+
+
+def load_quality_classifier(spark: SparkSession, folder: str) -> SubwordClassifier:
+    """The model that was saved in ``folder``."""
+    layer = read_marker(spark, f"{folder}/softmax.json")
+    if not layer:
+        raise FileNotFoundError(f"no finished quality classifier in {folder}")
+    output, bias = np.array(layer["output"], np.float32), np.array(layer["bias"], np.float32)
+    packed = b"".join(vectors for _, vectors in sorted(spark.read.parquet(f"{folder}/embeddings").collect()))
+    return SubwordClassifier(np.frombuffer(packed, "<f4").reshape(-1, output.shape[1]), output, bias)
+
+
 def score_quality(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Per row of ``docs``: its ``doc_id``, and as ``score`` the probability of label 1 for its whole text.
 

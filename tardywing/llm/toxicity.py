@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardywing.llm.arrays import as_matrix, sigmoid
@@ -19,6 +19,7 @@ from tardywing.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, LabelModel, f
 from tardywing.llm.labelled import known_labels, labelled_sample
 from tardywing.llm.texts import map_texts
 from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, induce_lexicons
+from tardywing.sources.files import read_marker, write_marker
 
 # A voter calls a text toxic from two matches and one match in this many words.
 _WORDS_PER_MATCH = 500
@@ -76,6 +77,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scores(_matches(docs, model.voters), model)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Keep a model with its voters in ``folder``, so that later deliveries are judged alike."""
+    label_model = {name: array.tolist() for name, array in vars(model.label_model).items()}
+    saved = {"voters": model.voters.definition, "label_model": label_model, "weights": model.weights.tolist()}
+    write_marker(spark, f"{folder}/toxicity.json", saved)
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that was saved in ``folder``."""
+    saved = read_marker(spark, f"{folder}/toxicity.json")
+    if not saved:
+        raise FileNotFoundError(f"no finished toxicity model in {folder}")
+    label_model = LabelModel(**{name: np.array(values) for name, values in saved["label_model"].items()})
+    return ToxicityModel(Voters(**saved["voters"]), label_model, np.array(saved["weights"]))
+
+
 def _matches(docs: DataFrame, voters: Voters) -> DataFrame:
     return map_texts(docs, voters.count_hits, "words long, hits array<long>")
 

@@ -44,6 +44,8 @@ _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byt
 _INDUCED = {kind: f"induced_stems_{kind}" if kind else "induced_words" for kind in _TERM_KINDS}
 _TENTATIVE, _ANY = "induced_tentative", "any_lexicon"
 
+# A word has one bit of a signed 64-bit number for each lexicon.
+_MAX_LEXICONS = 63
 _HITS_PER_TEXT = 3
 # Log likelihood ratios from which an induced term is used at all, and from which it is trusted.
 _SOME_EVIDENCE, _STRONG_EVIDENCE = 8.0, 16.0
@@ -55,9 +57,12 @@ class Voters:
     """Counts how often each lexicon and pattern matches. ``names`` lists them in the order of the counts."""
 
     def __init__(self, lexicons: Mapping[str, str], patterns: Mapping[str, str], induced: Terms):
+        self.definition = {"lexicons": dict(lexicons), "patterns": dict(patterns), "induced": dict(induced)}
         written = {name: [(0, term) for term in _word_terms(words)] for name, words in lexicons.items()}
         terms = {**written, **induced}
         terms[_ANY] = [term for name, listed in terms.items() if name != _TENTATIVE for term in listed]
+        if len(terms) > _MAX_LEXICONS:
+            raise ValueError(f"with the induced ones and their union, there may be at most {_MAX_LEXICONS} lexicons")
         self.names, self._patterns, self._lexicons = [*terms, *patterns], list(patterns.values()), len(terms)
 
         # Per kind, the terms in any lexicon, with one bit for each lexicon that lists them.

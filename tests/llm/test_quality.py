@@ -47,6 +47,14 @@ def test_filtering_keeps_good_rows_unchanged(spark, model):
     assert bag(quality.keep_good_documents(docs, model, 0.3)) == bag(docs.where("doc_id % 9 >= 3"))
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        quality.load_quality_classifier(spark, str(tmp_path))
+    quality.save_quality_classifier(spark, model, str(tmp_path))
+    for name, loaded in vars(quality.load_quality_classifier(spark, str(tmp_path))).items():
+        np.testing.assert_array_equal(loaded, getattr(model, name), strict=True)
+
+
 def test_without_examples_every_score_is_one_half(spark):
     untrained = quality.fit_quality_classifier(documents(spark, []), small_frame(spark, [], LABELS))
     assert {row.score for row in quality.score_quality(documents(spark, ODD_ROWS), untrained).collect()} == {0.5}

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from tardywing.llm.label_model import ABSTAIN, UNLABELLED, fit_label_model, fit_to_ballots
-from tardywing.llm.toxicity import fit_toxicity, score_toxicity
+from tardywing.llm.toxicity import fit_toxicity, load_toxicity_model, save_toxicity_model, score_toxicity
 from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
 from tardywing.session import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import bag
 
 LABELS = "doc_id long, toxic int"
 
@@ -25,7 +26,7 @@ def text_of(seed):
     return " ".join(draw.sample(words + added, len(words + added)))
 
 
-def test_held_out_texts_are_classified_correctly_in_both_languages(spark):
+def test_held_out_texts_are_classified_correctly_in_both_languages(spark, tmp_path):
     rows = [(seed, text_of(seed)) for seed in range(500)] + ODD_ROWS
     labels = [(seed, int(seed % 10 < 2)) for seed in range(250)] + [(None, 1), (-1, None)]
     model, scores = fit_toxicity(documents(spark, rows), small_frame(spark, labels, LABELS))
@@ -37,6 +38,9 @@ def test_held_out_texts_are_classified_correctly_in_both_languages(spark):
     later = documents(spark, [(1, long_text + " trash pig"), (2, long_text + " ".join(INVENTED) * 250), (3, None)])
     assert [doc_id for doc_id, score in score_toxicity(later, model).collect() if score >= 0.5] == [2]
 
+    save_toxicity_model(spark, model, str(tmp_path))
+    assert bag(score_toxicity(documents(spark, rows), load_toxicity_model(spark, str(tmp_path)))) == bag(scores)
+
 
 def test_the_written_voters_work_without_any_label(spark):
     docs = documents(spark, [(seed, text_of(seed)) for seed in range(300) if seed % 10 != 2])
@@ -57,6 +61,13 @@ def test_voters_count_whole_words_and_patterns():
     assert list(words) == [11, 0] and not hits[1].any()
 
 
+def test_as_many_lexicons_as_fit_are_counted_and_more_are_refused():
+    lexicons = {f"list {number}": "grulk" for number in range(62)}
+    assert Voters(lexicons, {}, {}).count_hits([b"a grulk"])[1][0].tolist() == [1] * 63
+    with pytest.raises(ValueError, match="at most 63"):
+        Voters({**lexicons, "one more": "grulk"}, {}, {})
+
+
 def test_the_label_model_recovers_accuracies_and_an_echo():
     draw, accuracies = np.random.default_rng(3), [0.9, 0.85, 0.8, 0.75, 0.65]
     truth = (draw.random(40_000) < 0.3).astype(int)
