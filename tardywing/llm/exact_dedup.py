@@ -27,7 +27,8 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tardywing.llm.frames import keep_documents, numbered_groups, parts_for, salted_lookup, stored
+from tardywing.llm.addresses import keep_documents
+from tardywing.llm.frames import numbered_groups, parts_for, salted_lookup, stored
 from tardywing.llm.shared_arrays import SharedArrays
 from tardywing.llm.texts import PLAIN_SPACES, chunks, document_key, map_texts, text_bytes
 from tardywing.operators.tally import COPY_NO, numbered_copies, tally

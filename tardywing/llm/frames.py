@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tardywing.llm.texts import document_key
 from tardywing.session import materialise, parallelism, temporary_settings
 
 _SALTS = 256
@@ -57,21 +56,6 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner
     return salted.join(wanted, [key, "_salt"], how).drop("_salt")
 
 
-def keyed_documents(docs: DataFrame) -> DataFrame:
-    """``key`` and ``row``. Folded into one struct, the caller's columns cannot clash with working columns."""
-    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-
-
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document ``key`` in ``keys``.
-
-    Among rows with the same id and text, the one whose other columns come first as text is taken.
-    """
-    other_columns = F.col("row").withField("text", F.col("row.text").isNull()).cast("string")
-    distinct = keyed_documents(docs).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
-    return distinct.join(keys.select("key").distinct(), "key").select("row.*")
-
-
 def _salted(rows: DataFrame) -> DataFrame:
     """Unlike a random number, a hash of the row is the same on every reading and in every retried task."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))

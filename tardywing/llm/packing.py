@@ -13,9 +13,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardywing.llm.addresses import addressed, publish_findings
 from tardywing.llm.frames import parts_for, stored
 from tardywing.llm.texts import PLAIN_SPACES, TextBlock, chunks, document_key, map_texts, text_bytes
 from tardywing.operators.tally import COPY_NO, numbered_copies, tally
@@ -70,8 +71,9 @@ def pack_lengths(items: DataFrame, capacity: int = CAPACITY, group_size: int = _
     no tokens. Repeated rows are all packed, and ids may be null. Ties are broken by the rows' values, so
     the plan does not depend on the partitioning.
     """
-    plan = _pack(items.select("doc_id", "n_tokens", "source", "cluster"), capacity, group_size)
-    return plan.select(*_PIECE_COLUMNS, "cluster")
+    length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
+    numbered = numbered_copies(tally(items.select("doc_id", length, "source", "cluster")))
+    return _pack(numbered, capacity, group_size).select(*_PIECE_COLUMNS, "cluster")
 
 
 def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -79,24 +81,25 @@ def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int =
 
     ``docs`` also has a ``source``, and ``cluster`` names the column with its cluster of duplicates; by
     default, that is the text itself. Tokens are as in :func:`count_tokens`. The pieces of a document add
-    up to its exact text, and a null text becomes an empty piece.
+    up to its exact text, and a null text becomes an empty piece. Only lengths are shuffled, so the pieces
+    come in the order of the documents; sort them by ``sequence_id`` and ``offset`` to read sequences.
     """
     cluster_hash = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)) if cluster else F.xxhash64(text_bytes())
-    items = count_tokens(docs, "doc_id", "source", cluster_hash.alias("cluster"), document_key().alias("key"))
-    plan = _pack(items, capacity, _GROUP_SIZE)
-    per_row = plan.groupBy("key", "source", "cluster", COPY_NO)
-    places = per_row.agg(F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("places")).select("key", "places")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("text")).dropDuplicates(["key"])
+    texts = addressed(docs, "doc_id", "source", cluster_hash.alias("cluster"), text_bytes().alias("text"))
+    items = stored(count_tokens(texts, "address", "doc_id", "source", "cluster", document_key().alias("key")))
+    plan = _pack(_number_copies(items), capacity, _GROUP_SIZE)
+    places = plan.groupBy("address").agg(F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("finding"))
+    places_of = publish_findings(texts, places)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batch.append_column("places", places_of(batch["address"])) for batch in batches):
             pieces = pa.RecordBatch.from_struct_array(chunk["places"].flatten())
             parts = [_cut_text(text, capacity) for text in chunk["text"].to_pylist()]
             wanted = zip(chunk["places"].value_parent_indices().to_pylist(), pieces["piece"].to_pylist())
             yield pieces.append_column("text", pa.array([parts[row][piece] for row, piece in wanted], pa.binary()))
 
     schema = plan.select(*_PIECE_COLUMNS, F.lit(None).cast("binary").alias("text")).schema
-    return texts.join(places, "key").mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
+    return texts.select("address", "text").mapInArrow(cut, schema).withColumn("text", F.col("text").cast("string"))
 
 
 def count_tokens(docs: DataFrame, *carry: Column | str) -> DataFrame:
@@ -108,14 +111,25 @@ def count_tokens(docs: DataFrame, *carry: Column | str) -> DataFrame:
     return map_texts(docs, count, "n_tokens long", carry)
 
 
+def _number_copies(items: DataFrame) -> DataFrame:
+    """Number from 0 the items that differ only in their address. No window sees more than a block of them."""
+    item = F.struct(*items.drop("address").columns).alias("item")
+    in_block = Window.partitionBy("item", "block").orderBy("address.position")
+    ranked = items.select(item, "address", "address.block").withColumn("rank", F.row_number().over(in_block))
+    so_far = F.sum("count").over(Window.partitionBy("item").orderBy("block"))
+    blocks = items.groupBy(item, "address.block").count().withColumn("so_far", so_far)
+    number = (F.col("so_far") - F.col("rank")).alias(COPY_NO)
+    return ranked.join(blocks, ["item", "block"]).select("item.*", number, "address")
+
+
 def _pack(items: DataFrame, capacity: int, group_size: int) -> DataFrame:
-    """The pieces of ``items`` with their places. All columns are kept, and repeated rows are numbered."""
+    """The pieces of distinct ``items`` with their places. All columns are kept, and an address has no say."""
     if capacity < 1:
         raise ValueError("the capacity must be at least 1")
-    length, piece = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)), F.col("piece")
+    length, piece = F.col("n_tokens"), F.col("piece")
     numbers = F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(length / capacity) - 1, F.lit(0)))
-    pieces = numbered_copies(tally(items.withColumn("n_tokens", length))).withColumn("piece", F.explode(numbers))
-    pieces = pieces.withColumn("ticket", F.xxhash64(*pieces.columns))
+    pieces = items.withColumn("piece", F.explode(numbers))
+    pieces = pieces.withColumn("ticket", F.xxhash64(*pieces.drop("address").columns))
     pieces = stored(pieces.withColumn("n_tokens", F.least(length - piece * capacity, F.lit(capacity))))
 
     def pack_group(rows: pa.Table) -> pa.Table:

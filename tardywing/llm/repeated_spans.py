@@ -8,9 +8,11 @@ One suffix array of a whole corpus fits no task, so the corpus is divided withou
    expansion on the Burrows-Wheeler transform finds the repeated windows.
 4. An anchor with too many distinct segments for a block, such as the edge of a boilerplate passage,
    starts again at step 1 with longer anchors. The longest is the window itself, which always divides.
+
+The documents stay where they are: requests for segments and the spans found are taken to their addresses.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardywing.llm.addresses import ADDRESS, addressed, publish_findings
 from tardywing.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
-from tardywing.llm.frames import keyed_documents, parts_for, salted_lookup, stored, with_group_value
+from tardywing.llm.frames import parts_for, salted_lookup, stored, with_group_value
 from tardywing.llm.segments import Segmenter
-from tardywing.llm.texts import chunks, document_key, text_bytes
+from tardywing.llm.texts import chunks, text_bytes
 
 MIN_LENGTH = 400
 
@@ -30,7 +33,7 @@ MIN_LENGTH = 400
 _BLOCK_BYTES = MAX_BLOCK_BYTES // 2
 _BLOCKS_PER_TASK = 8
 
-_SEGMENTS = "piece binary, start long, size long, anchor long, digest binary, periodic boolean"
+_SEGMENTS = f"{ADDRESS}, start long, size long, anchor long, digest binary, periodic boolean"
 _SEGMENT_TEXTS = "anchor long, digest binary, copies long, crowded boolean, text binary"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -46,8 +49,8 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: i
     other. Ids only label the result, so they may be null or shared. ``block_bytes`` bounds the memory
     of a task and does not change the result.
     """
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    cut = _with_spans(texts, min_length, block_bytes).select("row.*", _cut(F.col("row.text")).alias("cut"))
+    texts = addressed(docs.select("doc_id", "text"), "doc_id", text_bytes().alias("text"))
+    cut = texts.withColumn("cut", _cut(_find_ranges(texts, min_length, block_bytes)))
     size = F.octet_length("text").cast("long").alias("n_bytes")
     return cut.select("doc_id", size, "cut.spans", F.coalesce("cut.kept", "text").alias("kept"))
 
@@ -58,25 +61,24 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
     Where a span ends inside a character, the rest of that character goes too. A row whose text is
     removed entirely is dropped. Texts without a span stay as they are, null and empty ones included.
     """
-    cut = _cut(F.col("row.text").cast("binary"), whole_characters=True)["kept"].cast("string")
-    rows = _with_spans(docs, min_length, _BLOCK_BYTES).select("row", cut.alias("left"))
-    remaining = rows.where(~F.col("left").eqNullSafe(""))
+    rows = addressed(docs, F.struct("*").alias("row"), text_bytes().alias("text"))
+    cut = _cut(_find_ranges(rows, min_length, _BLOCK_BYTES), whole_characters=True)
+    remaining = rows.select("row", cut["kept"].cast("string").alias("left")).where(~F.col("left").eqNullSafe(""))
     return remaining.select(F.col("row").withField("text", F.coalesce("left", "row.text")).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, min_length: int, block_bytes: int) -> DataFrame:
-    """Each ``row`` with its repeated byte ranges as ``spans``, unordered and overlapping, or null if it has none."""
+def _find_ranges(texts: DataFrame, min_length: int, block_bytes: int) -> Callable[[pa.Array], pa.Array]:
+    """The lookup, by address, of a text's repeated byte ranges: unordered and overlapping, or null if it has none."""
     if not 0 < min_length <= block_bytes <= _BLOCK_BYTES:
         raise ValueError(f"the lengths must satisfy 0 < min_length <= block_bytes <= {_BLOCK_BYTES}")
     anchor_lengths = sorted({max(1, min_length // 6), min_length - min_length // 25, min_length})
-    pieces = docs.select(document_key().alias("piece"), text_bytes().alias("text"))
-    ranges = _repeated_ranges(pieces, min_length, anchor_lengths, block_bytes)
-    spans = ranges.groupBy(F.col("piece").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return keyed_documents(docs).join(stored(spans), "key", "left")
+    ranges = _repeated_ranges(texts.select("address", "text"), min_length, anchor_lengths, block_bytes)
+    per_text = ranges.groupBy("address").agg(F.collect_set(F.struct("start", "end")).alias("finding"))
+    return publish_findings(texts, per_text)
 
 
 def _repeated_ranges(pieces: DataFrame, length: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
-    """Rows of ``piece``, ``start`` and ``end`` that cover just the repeated windows of the pieces' texts."""
+    """Rows of ``address``, ``start`` and ``end`` that cover just the repeated windows of the pieces' texts."""
     segments = stored(pieces.mapInArrow(lambda batches: _segment(batches, length, anchor_lengths[0]), _SEGMENTS))
     counted = with_group_value(segments, ["anchor"], "uses", F.sum, F.col("periodic").cast("int") + 1)
     candidates = stored(counted.where(F.col("uses") > 1).drop("uses", "periodic"))
@@ -89,12 +91,13 @@ def _repeated_ranges(pieces: DataFrame, length: int, anchor_lengths: Sequence[in
     ordered = distinct.where(~is_crowded).repartition(tasks, "anchor").sortWithinPartitions("anchor")
     found = ordered.mapInArrow(lambda rows: _search(rows, length, block_bytes), "digest binary, low long, high long")
     if any_crowded:
-        crowded = distinct.where(is_crowded).withColumnRenamed("digest", "piece")
-        found = found.union(_repeated_ranges(crowded.select("piece", "text"), length, anchor_lengths[1:], block_bytes))
-        found = found.union(crowded.where(F.col("copies") > 1).select("piece", F.lit(0), F.octet_length("text")))
+        crowded = addressed(distinct.where(is_crowded), "digest", "copies", "text")
+        within = _repeated_ranges(crowded.select("address", "text"), length, anchor_lengths[1:], block_bytes)
+        found = found.union(within.join(crowded, "address").select("digest", "start", "end"))
+        found = found.union(crowded.where(F.col("copies") > 1).select("digest", F.lit(0), F.octet_length("text")))
 
     located = salted_lookup(candidates, found, "digest")
-    return located.selectExpr("piece", "start + low AS start", "start + high AS end")
+    return located.selectExpr("address", "start + low AS start", "start + high AS end")
 
 
 def _segment(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
@@ -103,28 +106,29 @@ def _segment(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int)
         rows = [(at, *each) for at, text in enumerate(chunk["text"].to_pylist()) for each in segmenter.segments(text)]
         if rows:
             owners, *columns = map(pa.array, zip(*rows))
-            names = ["piece", "start", "size", "anchor", "digest", "periodic"]
-            yield pa.record_batch([chunk["piece"].take(owners), *columns], names=names)
+            names = ["address", "start", "size", "anchor", "digest", "periodic"]
+            yield pa.record_batch([chunk["address"].take(owners), *columns], names=names)
 
 
 def _distinct_segments(candidates: DataFrame, pieces: DataFrame, block_bytes: int) -> DataFrame:
     """Each distinct segment with its ``text`` and ``copies``, and whether its anchor is too ``crowded`` for a block."""
-    place = F.min(F.struct("piece", "start")).alias("place")
+    place = F.min(F.struct("address", "start")).alias("place")
     distinct = candidates.groupBy("anchor", "digest", "size").agg(F.count("*").alias("copies"), place)
     sized = with_group_value(distinct, ["anchor"], "anchor_bytes", F.sum, F.col("size"))
     crowded = (F.col("anchor_bytes") > block_bytes).alias("crowded")
-    wanted = F.collect_list(F.struct("anchor", "digest", "copies", crowded, "place.start", "size")).alias("wanted")
+    wanted = F.collect_list(F.struct("anchor", "digest", "copies", crowded, "place.start", "size"))
+    wanted_of = publish_findings(pieces, sized.groupBy("place.address").agg(wanted.alias("finding")))
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        asked = (batch.append_column("wanted", wanted_of(batch["address"])).drop_null() for batch in batches)
+        for chunk in chunks(asked):
             texts, owners = chunk["text"].to_pylist(), chunk["wanted"].value_parent_indices().to_pylist()
             segments = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
             places = zip(owners, segments["start"].to_pylist(), segments["size"].to_pylist())
             cut = pa.array([texts[owner][start : start + size] for owner, start, size in places], pa.binary())
             yield segments.drop_columns(["start", "size"]).append_column("text", cut)
 
-    sources = pieces.dropDuplicates(["piece"]).join(sized.groupBy("place.piece").agg(wanted), "piece")
-    return sources.mapInArrow(cut_out, _SEGMENT_TEXTS)
+    return pieces.mapInArrow(cut_out, _SEGMENT_TEXTS)
 
 
 def _search(batches: Iterable[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -161,12 +165,12 @@ def _search_block(block: Sequence[tuple[bytes, int, bytes]], length: int) -> pa.
     return pa.record_batch({"digest": pa.array(digests).take(owners), "low": low, "high": high})
 
 
-def _cut(text: Column, whole_characters: bool = False) -> Column:
+def _cut(ranges_of: Callable[[pa.Array], pa.Array], whole_characters: bool = False) -> Column:
     """A struct of the row's merged ``spans`` and the bytes ``kept``. A text without spans is not touched: null."""
 
-    def cut_texts(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    def cut_texts(texts: pa.Array, addresses: pa.Array) -> pa.Array:
         all_spans, all_kept = [], []
-        for whole, found in zip(texts, ranges):
+        for whole, found in zip(texts, ranges_of(addresses)):
             spans = _merged(*(bound.to_numpy() for bound in found.values.flatten())) if found.is_valid else []
             data, borders = whole.as_py() or b"", [0, *(border for span in spans for border in span), None]
             parts = [data[start:end] for start, end in zip(borders[::2], borders[1::2])]
@@ -179,7 +183,7 @@ def _cut(text: Column, whole_characters: bool = False) -> Column:
 
     cut = F.arrow_udf(cut_texts, "spans array<struct<start: long, end: long>>, kept binary")
     # Marked so that a filter on the result does not make Spark run the function twice.
-    return cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), text), "spans")
+    return cut.asNondeterministic()("text", "address")
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

@@ -26,7 +26,7 @@ class SharedArrays:
     def __getstate__(self) -> dict:
         return {"folder": self.folder, "_open": {}}
 
-    def publish(self, part: int, **arrays: np.ndarray) -> None:
+    def publish(self, part: int, **arrays: np.ndarray | pa.Array) -> None:
         """Write a part. It appears whole or not at all, so a retried task can safely write it again."""
         file_system, folder = self._locate()
         file_system.create_dir(folder)
@@ -39,16 +39,21 @@ class SharedArrays:
     def fetch(self, part: int) -> dict[str, np.ndarray]:
         """The read-only arrays of a part, memory-mapped wherever the folder is mounted."""
         if part not in self._open:
-            file_system, folder = self._locate()
-            mounted = isinstance(file_system, fs.LocalFileSystem)
+            mounted = isinstance(self._locate()[0], fs.LocalFileSystem)
             if len(self._open) >= (_MAPPED_PARTS if mounted else _DOWNLOADED_PARTS):
                 # Parts are visited in cycles, for which dropping the newest loses the least.
                 self._open.popitem()
-            with (pa.memory_map if mounted else file_system.open_input_file)(f"{folder}/{part}.arrow") as source:
-                batch = pa.ipc.open_file(source).get_batch(0)
-            self._open[part] = {name: batch[name].values.to_numpy() for name in batch.schema.names}
+            self._open[part] = {name: array.to_numpy() for name, array in self.read(part).items()}
         return self._open[part]
 
+    def read(self, part: int) -> dict[str, pa.Array]:
+        """Like :meth:`fetch` for a part that is not kept open, as Arrow arrays, which may be nested or hold nulls."""
+        file_system, folder = self._locate()
+        mounted = isinstance(file_system, fs.LocalFileSystem)
+        with (pa.memory_map if mounted else file_system.open_input_file)(f"{folder}/{part}.arrow") as source:
+            batch = pa.ipc.open_file(source).get_batch(0)
+        return {name: batch[name].values for name in batch.schema.names}
+
     def _locate(self) -> tuple[fs.FileSystem, str]:
         if urlparse(self.folder).scheme in ("", "file"):
             return fs.LocalFileSystem(), self.folder.removeprefix("file:")

@@ -15,10 +15,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardywing.llm.addresses import keep_documents
 from tardywing.llm.arrays import positions_by_value
 from tardywing.llm.bk_tree import BKTree, build_tree, search_tree
 from tardywing.llm.components import LINKS, as_stars, connected_components
-from tardywing.llm.frames import keep_documents, parts_for, salted_lookup, stored, with_group_value
+from tardywing.llm.frames import parts_for, salted_lookup, stored, with_group_value
 from tardywing.llm.shared_arrays import SharedArrays
 from tardywing.llm.texts import document_key, map_texts
 from tardywing.session import parallelism, scratch_folder

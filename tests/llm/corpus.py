@@ -13,7 +13,7 @@ _SYLLABLES = ["ba", "ko", "mi", "ren", "sa", "tu", "lö", "né", "vi", "dor", "e
 # Names that the operators use for working columns or results.
 CLASHING_NAMES = (
     "key row score label digest fingerprint spans piece start size anchor holder lane group copies copy_no "
-    "n_tokens ticket hits words left cut kept root first offset cluster _salt odd.name"
+    "n_tokens ticket hits words left cut kept root first offset cluster _salt odd.name address finding"
 ).split()
 
 # Null, empty and blank texts, unusual white space, wide characters, a repeated row, a shared id and no id.
