@@ -16,6 +16,8 @@ from tardywing.llm.queries import QUALITY_THRESHOLD, quality_model, read_documen
 from tardywing.llm.repeated_spans import remove_repeated_spans
 from tardywing.llm.simhash import drop_near_duplicates
 
+MIN_PASSAGE_WORDS = 51
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled documents in ``sf_dir``, rejects."""
@@ -35,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long passages that still occur twice, and drop the documents of which nothing is left.
 
+    A passage is long from 400 bytes or from ``MIN_PASSAGE_WORDS`` words, whichever it reaches first.
     ``n_chars``, where the table has it, becomes the length of the remaining text.
     """
-    remaining = remove_repeated_spans(docs)
+    remaining = remove_repeated_spans(docs, min_words=MIN_PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return remaining
     return remaining.withColumn("n_chars", F.length("text").cast("long"))

@@ -9,10 +9,13 @@ One suffix array of a whole corpus fits no task, so the corpus is divided withou
 4. An anchor with too many distinct segments for a block, such as the edge of a boilerplate passage,
    starts again at step 1 with longer anchors. The longest is the window itself, which always divides.
 
+Windows that are counted in words take the same steps, with words in the place of bytes.
+
 The documents stay where they are: requests for segments and the spans found are taken to their addresses.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +29,7 @@ from tardywing.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
 from tardywing.llm.frames import parts_for, salted_lookup, stored, with_group_value
 from tardywing.llm.segments import Segmenter
 from tardywing.llm.texts import chunks, text_bytes
+from tardywing.llm.word_windows import search_words, word_segments
 
 MIN_LENGTH = 400
 
@@ -55,31 +59,61 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: i
     return cut.select("doc_id", size, "cut.spans", F.coalesce("cut.kept", "text").alias("kept"))
 
 
-def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """``docs`` with the spans of :func:`repeated_spans` cut out of ``text``, and all other columns unchanged.
 
+    With ``min_words``, every passage of that many words that occurs twice, byte for byte, goes as well,
+    however short it is. Words are separated by white space; punctuation around the passage may differ.
+
     Where a span ends inside a character, the rest of that character goes too. A row whose text is
     removed entirely is dropped. Texts without a span stay as they are, null and empty ones included.
     """
     rows = addressed(docs, F.struct("*").alias("row"), text_bytes().alias("text"))
-    cut = _cut(_find_ranges(rows, min_length, _BLOCK_BYTES), whole_characters=True)
+    cut = _cut(_find_ranges(rows, min_length, block_bytes, min_words), whole_characters=True)
     remaining = rows.select("row", cut["kept"].cast("string").alias("left")).where(~F.col("left").eqNullSafe(""))
     return remaining.select(F.col("row").withField("text", F.coalesce("left", "row.text")).alias("row")).select("row.*")
 
 
-def _find_ranges(texts: DataFrame, min_length: int, block_bytes: int) -> Callable[[pa.Array], pa.Array]:
+def _find_ranges(
+    texts: DataFrame, min_length: int, block_bytes: int, min_words: int | None = None
+) -> Callable[[pa.Array], pa.Array]:
     """The lookup, by address, of a text's repeated byte ranges: unordered and overlapping, or null if it has none."""
     if not 0 < min_length <= block_bytes <= _BLOCK_BYTES:
         raise ValueError(f"the lengths must satisfy 0 < min_length <= block_bytes <= {_BLOCK_BYTES}")
+    if min_words is not None and min_words < 3:
+        raise ValueError("a passage must have at least three words")
+    pieces = texts.select("address", "text")
     anchor_lengths = sorted({max(1, min_length // 6), min_length - min_length // 25, min_length})
-    ranges = _repeated_ranges(texts.select("address", "text"), min_length, anchor_lengths, block_bytes)
+    segmenters = [partial(_byte_segments, length=min_length, anchor_length=anchor) for anchor in anchor_lengths]
+    ranges = _repeated_ranges(pieces, segmenters, partial(_search_block, length=min_length), block_bytes)
+    if min_words is not None:
+        ranges = ranges.union(_repeated_word_ranges(pieces, min_words, min_length, block_bytes))
     per_text = ranges.groupBy("address").agg(F.collect_set(F.struct("start", "end")).alias("finding"))
     return publish_findings(texts, per_text)
 
 
-def _repeated_ranges(pieces: DataFrame, length: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
-    """Rows of ``address``, ``start`` and ``end`` that cover just the repeated windows of the pieces' texts."""
-    segments = stored(pieces.mapInArrow(lambda batches: _segment(batches, length, anchor_lengths[0]), _SEGMENTS))
+def _repeated_word_ranges(pieces: DataFrame, words: int, max_bytes: int, block_bytes: int) -> DataFrame:
+    """The ranges of the repeated windows of ``words`` words that are too short to hold one of ``max_bytes`` bytes."""
+    # A word and its space may be two bytes of text and three in the transform, so the blocks are smaller.
+    block_bytes //= 2
+    if 2 * max_bytes > block_bytes:
+        raise ValueError("with min_words, block_bytes must be at least four times min_length")
+    window = {"words": words, "max_bytes": max_bytes}
+    anchor_lengths = sorted({max(1, words // 6), words - 2 - words // 25, words})
+    segmenters = [partial(word_segments, **window, anchor_words=anchor) for anchor in anchor_lengths]
+    return _repeated_ranges(pieces, segmenters, partial(search_words, **window), block_bytes)
+
+
+def _repeated_ranges(
+    pieces: DataFrame, segmenters: Sequence[Callable], search: Callable, block_bytes: int
+) -> DataFrame:
+    """Rows of ``address``, ``start`` and ``end`` that cover just the repeated windows of the pieces' texts.
+
+    ``segmenters`` cut a list of texts by ever longer anchors, and ``search`` finds the repeats in a block.
+    """
+    segments = stored(pieces.mapInArrow(lambda batches: _segment(batches, segmenters[0]), _SEGMENTS))
     counted = with_group_value(segments, ["anchor"], "uses", F.sum, F.col("periodic").cast("int") + 1)
     candidates = stored(counted.where(F.col("uses") > 1).drop("uses", "periodic"))
     distinct = stored(_distinct_segments(candidates, pieces, block_bytes))
@@ -89,10 +123,10 @@ def _repeated_ranges(pieces: DataFrame, length: int, anchor_lengths: Sequence[in
     blocks, cores = parts_for(size, _BLOCK_BYTES), pieces.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(blocks, cores), parts_for(blocks, _BLOCKS_PER_TASK))
     ordered = distinct.where(~is_crowded).repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    found = ordered.mapInArrow(lambda rows: _search(rows, length, block_bytes), "digest binary, low long, high long")
+    found = ordered.mapInArrow(lambda rows: _search(rows, search, block_bytes), "digest binary, low long, high long")
     if any_crowded:
         crowded = addressed(distinct.where(is_crowded), "digest", "copies", "text")
-        within = _repeated_ranges(crowded.select("address", "text"), length, anchor_lengths[1:], block_bytes)
+        within = _repeated_ranges(crowded.select("address", "text"), segmenters[1:], search, block_bytes)
         found = found.union(within.join(crowded, "address").select("digest", "start", "end"))
         found = found.union(crowded.where(F.col("copies") > 1).select("digest", F.lit(0), F.octet_length("text")))
 
@@ -100,10 +134,14 @@ def _repeated_ranges(pieces: DataFrame, length: int, anchor_lengths: Sequence[in
     return located.selectExpr("address", "start + low AS start", "start + high AS end")
 
 
-def _segment(batches: Iterable[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _byte_segments(texts: Sequence[bytes], length: int, anchor_length: int) -> Iterator[tuple]:
     segmenter = Segmenter(length, anchor_length)
+    return ((at, *each) for at, text in enumerate(texts) for each in segmenter.segments(text))
+
+
+def _segment(batches: Iterable[pa.RecordBatch], segments_of: Callable) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        rows = [(at, *each) for at, text in enumerate(chunk["text"].to_pylist()) for each in segmenter.segments(text)]
+        rows = list(segments_of(chunk["text"].to_pylist()))
         if rows:
             owners, *columns = map(pa.array, zip(*rows))
             names = ["address", "start", "size", "anchor", "digest", "periodic"]
@@ -131,7 +169,7 @@ def _distinct_segments(candidates: DataFrame, pieces: DataFrame, block_bytes: in
     return pieces.mapInArrow(cut_out, _SEGMENT_TEXTS)
 
 
-def _search(batches: Iterable[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterable[pa.RecordBatch], search: Callable, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Fill blocks with whole anchors from segments in anchor order, and search each block."""
     names = ("anchor", "digest", "copies", "text")
     rows = (row for chunk in chunks(batches) for row in zip(*(chunk[name].to_pylist() for name in names)))
@@ -141,10 +179,10 @@ def _search(batches: Iterable[pa.RecordBatch], length: int, block_bytes: int) ->
             block.append((digest, copies, text))
             size += len(text)
         if size >= block_bytes:
-            yield _search_block(block, length)
+            yield search(block)
             block, size = [], 0
     if block:
-        yield _search_block(block, length)
+        yield search(block)
 
 
 def _search_block(block: Sequence[tuple[bytes, int, bytes]], length: int) -> pa.RecordBatch:

@@ -1,5 +1,7 @@
 """The corpus pipeline on a made-up corpus with known junk, copies and shared passages."""
 
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir, m
         assert "".join(piece.text for piece in in_order if piece.doc_id == doc_id) == text
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark):
+    usual, fifty = (" ".join(prose(seed, words).split()) for seed, words in [(510, 51), (511, 50)])
+    shortest = " ".join(string.ascii_letters[:51])
+    assert len(shortest) == 101 and all(len(passage.encode()) < 400 for passage in (usual, fifty))
+    texts = [f"one<{usual}>end", f"two[{usual}]close", f"three {shortest} stop", f"four {shortest} last", shortest]
+    texts += [f"Five. {fifty} finis", f"Six. {fifty} final"]
+    remaining = corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(texts)), "")
+    expected = {0: "one<>end", 1: "two[]close", 2: "three  stop", 3: "four  last", 5: texts[5], 6: texts[6]}
+    assert dict(remaining.select("doc_id", "text").collect()) == expected
+
+
 def test_an_empty_table_passes_through_every_stage(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id > 1000")
     for _, stage in corpus_pipeline.STAGES:

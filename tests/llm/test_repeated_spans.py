@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -70,6 +71,38 @@ def test_removal_leaves_whole_characters_and_other_columns(spark):
     assert bag(remove_repeated_spans(documents(spark, rows))) == expected
 
 
+def word_windows(text, words):
+    """Each window's bounds, with and without what punctuation sets off from its first and its last word."""
+    found = list(re.finditer(rb"\S+", text))
+    runs = [list(re.compile(rb"[0-9A-Za-z\x80-\xff]+").finditer(text, *word.span())) or [word] for word in found]
+    for first, last in enumerate(range(words - 1, len(found))):
+        yield from product({found[first].start(), runs[first][-1].start()}, {found[last].end(), runs[last][0].end()})
+
+
+def without_counted_passages(rows, length, words):
+    texts = [utf8(text) for _, text in rows]
+    windows = [[*word_windows(text, words), *enumerate(range(length, len(text) + 1))] for text in texts]
+    counts = Counter(text[start:end] for text, bounds in zip(texts, windows) for start, end in set(bounds))
+    results = Counter()
+    for (doc_id, whole), text, bounds in zip(rows, texts, windows):
+        removed = {at for start, end in bounds if counts[text[start:end]] > 1 for at in range(start, end)}
+        left = bytes(255 if at in removed else byte for at, byte in enumerate(text)).decode(errors="ignore")
+        if left or not removed:
+            results[doc_id, left if removed else whole] += 1
+    return results
+
+
+@pytest.mark.parametrize("block_bytes", [400, 1 << 20])
+def test_passages_of_words_equal_those_of_counted_windows(spark, block_bytes):
+    draw, inner = random.Random(7), "c d e f g h i j k l"
+    words, weights = ["a", "b", "a,", "(b", "a-b", "-", "é\n", "x" * 90], [60, 20, 3, 3, 3, 1, 1, 1]
+    rows = [(doc_id, " ".join(draw.choices(words, weights, k=doc_id))) for doc_id in range(70)]
+    rows += [(100 + at, f"{at}<{at % 40} {inner} z>{at % 20}") for at in range(60)]
+    rows += [(200, "q " * 12), (201, "r " * 13), (202, f"{prose(8, 300).replace(' ', '_')}_1 {inner} z"), *ODD_ROWS]
+    remaining = remove_repeated_spans(documents(spark, rows), 100, 12, block_bytes)
+    assert bag(remaining.select("doc_id", "text")) == without_counted_passages(rows, 100, 12)
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert found_spans(spark, []) == Counter()
 
