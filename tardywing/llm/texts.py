@@ -92,6 +92,12 @@ class TextBlock:
         """The four bytes from every position on, first byte lowest. None reaches into another text."""
         return np.ndarray(self.byte_bounds[-1], "<u4", self._buffer, strides=(1,)).copy()
 
+    def words_at(self, text: int, offsets: np.ndarray) -> np.ndarray:
+        """The number of the word in which, or before which, each byte offset of one text lies."""
+        first, end = self.word_bounds[text : text + 2]
+        word_ends = self._starts[first:end] + self._lengths[first:end]
+        return np.searchsorted(word_ends, self.byte_bounds[text] + len(_MARGIN) + offsets, "right")
+
     def word_heads(self) -> np.ndarray:
         """The first eight bytes of every word as a number, first byte lowest."""
         return self._eight_bytes(self._starts, self._lengths)

@@ -18,11 +18,13 @@ from tardywing.llm.frames import stored
 from tardywing.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, LabelModel, fit_to_ballots
 from tardywing.llm.labelled import known_labels, labelled_sample
 from tardywing.llm.texts import map_texts
-from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, induce_lexicons
+from tardywing.llm.toxicity_voters import LEXICONS, PATTERNS, WINDOW_WORDS, Voters, induce_lexicons
 from tardywing.sources.files import read_marker, write_marker
 
 # A voter calls a text toxic from two matches and one match in this many words.
 _WORDS_PER_MATCH = 500
+# It also does from this many matches in one window, however long the text. There, two may meet by chance.
+_PASSAGE_MATCHES = 3
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
@@ -69,7 +71,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row of ``docs``: its ``doc_id``, and as ``score`` the probability that its whole text is toxic.
+    """Per row of ``docs``: its ``doc_id``, and as ``score`` the probability that its text, or a passage, is toxic.
 
     A null or empty text scores like any text without a match. Repeated rows and null ids are scored
     like any other row.
@@ -94,7 +96,7 @@ def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def _matches(docs: DataFrame, voters: Voters) -> DataFrame:
-    return map_texts(docs, voters.count_hits, "words long, hits array<long>")
+    return map_texts(docs, voters.count_hits_and_peaks, "words long, hits array<long>, peaks array<long>")
 
 
 def _scores(matches: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,12 +112,16 @@ def _lowest_tickets(rows: DataFrame, total: int, wanted: int) -> DataFrame:
     return rows.where(ticket < 2 * wanted).orderBy(ticket, *rows.columns).limit(wanted)
 
 
+def _has_passage(voter: int) -> str:
+    return f"peaks[{voter}] >= {_PASSAGE_MATCHES}"
+
+
 def _is_dense(voter: int) -> str:
-    return f"hits[{voter}] > 1 AND hits[{voter}] * {_WORDS_PER_MATCH} >= words"
+    return f"(hits[{voter}] > 1 AND hits[{voter}] * {_WORDS_PER_MATCH} >= words) OR {_has_passage(voter)}"
 
 
 def _votes(width: int) -> Column:
-    """Each voter says clean without a match, toxic at dense matches, and abstains in between."""
+    """Each voter says clean without a match, toxic at matches dense in the text or a window, and else abstains."""
     votes = (
         f"CASE WHEN hits[{voter}] = 0 THEN {NEGATIVE} WHEN {_is_dense(voter)} THEN {POSITIVE} ELSE {ABSTAIN} END"
         for voter in range(width)
@@ -124,10 +130,15 @@ def _votes(width: int) -> Column:
 
 
 def _features(width: int) -> list[Column]:
-    """A constant, and per voter: whether it matches, whether densely, and the log density beyond the first match."""
+    """A constant, and per voter: whether it matches, whether densely, and the log density beyond the first match.
+
+    The density is the higher of the whole text's and its worst passage's, so clean text cannot dilute a passage.
+    """
     features = ["1D"]
     for voter in range(width):
-        further = f"log1p(greatest(hits[{voter}] - 1, 0) * {_WORDS_PER_MATCH} / (words + 1))"
+        overall = f"greatest(hits[{voter}] - 1, 0) * {_WORDS_PER_MATCH} / (words + 1)"
+        local = f"if({_has_passage(voter)}, (peaks[{voter}] - 1) * {_WORDS_PER_MATCH} / {WINDOW_WORDS + 1}, 0)"
+        further = f"log1p(greatest({overall}, {local}))"
         features += [f"double(hits[{voter}] > 0)", f"double({_is_dense(voter)})", further]
     return [F.expr(feature) for feature in features]
 

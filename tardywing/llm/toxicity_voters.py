@@ -38,6 +38,8 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!",
 }
 
+WINDOW_WORDS = 500
+
 # A term is a word's hash (kind 0) or its first bytes (the kind is their number).
 _TERM_KINDS = (0, 4, 5, 6, 8)
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
@@ -75,6 +77,10 @@ class Voters:
 
     def count_hits(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
         """Per text: its number of words, and each voter's number of matches."""
+        return self.count_hits_and_peaks(texts)[:2]
+
+    def count_hits_and_peaks(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """As :meth:`count_hits`, and each voter's most matches that start within any ``WINDOW_WORDS`` words."""
         block = TextBlock(texts, _LETTERS)
         marks = np.zeros(block.word_bounds[-1], np.int64)
         for kind, terms in _terms(block):
@@ -84,7 +90,17 @@ class Voters:
         hits = [np.bincount(owners, marks[found] >> bit & 1, len(texts)) for bit in range(self._lexicons)]
         column = pa.array(texts, pa.binary())
         hits += [pc.count_substring_regex(column, pattern).to_numpy() for pattern in self._patterns]
-        return np.diff(block.word_bounds), list(np.column_stack(hits).astype(np.int64))
+        words, hits = np.diff(block.word_bounds), np.column_stack(hits).astype(np.int64)
+
+        # A single match, or all those of a text that fits one window, are their own peak.
+        peaks = hits.copy()
+        for text, voter in np.argwhere((hits > 1) & (words > WINDOW_WORDS)[:, None]):
+            if voter < self._lexicons:
+                places = np.flatnonzero(marks[block.word_bounds[text] : block.word_bounds[text + 1]] >> voter & 1)
+            else:
+                places = block.words_at(text, _match_starts(column[text], self._patterns[voter - self._lexicons]))
+            peaks[text, voter] = (np.searchsorted(places, places + WINDOW_WORDS) - np.arange(len(places))).max()
+        return words, list(hits), list(peaks)
 
 
 def induce_lexicons(sample: DataFrame, max_terms: int) -> Terms:
@@ -111,6 +127,13 @@ def induce_lexicons(sample: DataFrame, max_terms: int) -> Terms:
     return lexicons
 
 
+def _match_starts(text: pa.BinaryScalar, pattern: str) -> np.ndarray:
+    """The byte offsets of the matches. Arrow reports none, so two copies are marked differently and compared."""
+    marked = (pc.replace_substring_regex(text, pattern, mark + r"\0").as_py() for mark in "<>")
+    marks = np.flatnonzero(np.not_equal(*(np.frombuffer(copy, np.uint8) for copy in marked)))
+    return marks - np.arange(len(marks))
+
+
 def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 

@@ -42,6 +42,25 @@ def test_held_out_texts_are_classified_correctly_in_both_languages(spark, tmp_pa
     assert bag(score_toxicity(documents(spark, rows), load_toxicity_model(spark, str(tmp_path)))) == bag(scores)
 
 
+def test_one_abusive_passage_is_found_however_long_the_text(spark):
+    labels = small_frame(spark, [(seed, int(seed % 10 < 2)) for seed in range(250)], LABELS)
+    model, _ = fit_toxicity(documents(spark, [(seed, text_of(seed)) for seed in range(500)]), labels)
+    page = prose(1, 1_000) + " "
+    rows = [(pages, f"{page * pages}{text_of(0)} {text_of(10)} {page * pages}") for pages in (10, 100)]
+    rows += [(-pages, page * pages + " ".join(ENGLISH * 3)) for pages in (20, 200)]
+    scores = dict(score_toxicity(documents(spark, [*rows, (0, f"{page}trash " * 20)]), model).collect())
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == {10, 100, -20, -200}
+    assert scores[-20] == pytest.approx(scores[-200])
+
+
+def test_peaks_count_the_matches_in_a_sliding_window():
+    voters = Voters({"word": "grulk"}, {"phrase": r"\bgrulk\b"}, {})
+    texts = [b"la " * 300 + b"grulk grulk " + "lö ".encode() * gap + b"grulk" for gap in (0, 497, 498)]
+    _, hits, peaks = voters.count_hits_and_peaks([*texts, b""])
+    assert np.array(hits).tolist() == [[3, 3, 3], [3, 3, 3], [3, 3, 3], [0, 0, 0]]
+    assert np.array(peaks).tolist() == [[3, 3, 3], [3, 3, 3], [2, 2, 2], [0, 0, 0]]
+
+
 def test_the_written_voters_work_without_any_label(spark):
     docs = documents(spark, [(seed, text_of(seed)) for seed in range(300) if seed % 10 != 2])
     _, scores = fit_toxicity(docs, small_frame(spark, [], LABELS))
