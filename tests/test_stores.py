@@ -1,9 +1,11 @@
 """Tables, the warehouse, the metric store and databases: replacing, upserting and surviving crashes."""
 
 import json
+import time
 import uuid
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +142,30 @@ def test_warehouse_replaces_rows_and_schema_and_outlives_the_catalog(spark, tmp_
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_warehouse_writes_rows_as_they_come_without_gathering_a_task_first(spark, tmp_path):
+    def rows_then_open_files(_):
+        years = [2020, 2021, 2022] * 50_000
+        yield from [pa.record_batch({"year": years, "open_files": [0] * len(years)})] * 2
+        deadline = time.monotonic() + 20
+        while (files := len(list(tmp_path.rglob("part-*.parquet")))) < 3 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"year": [2020], "open_files": [files]})
+
+    warehouse, settings = Workspace(spark, str(tmp_path)).warehouse(), spark.conf.getAll
+    rows = spark.range(1, numPartitions=1).mapInArrow(rows_then_open_files, "year long, open_files long")
+
+    assert warehouse.replace("facts", rows) == 300_001
+    assert warehouse.read("facts").agg(F.max("open_files")).first()[0] == 3
+    assert spark.conf.getAll == settings
+
+
+def test_warehouse_takes_more_years_than_a_task_keeps_files_open(spark, tmp_path):
+    warehouse = Workspace(spark, str(tmp_path)).warehouse()
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "int(nullif(id % 50, 0)) AS year")
+    warehouse.replace("facts", rows)
+    assert bag(warehouse.read("facts")) == bag(rows)
+
+
 def test_a_workspace_without_a_root_is_new_and_in_the_shared_folder(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
