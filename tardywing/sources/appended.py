@@ -2,13 +2,14 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tardywing.session import small_frame
+from tardywing.session import parallelism, side_by_side, small_frame
+from tardywing.sources.datasets import SMALL_ROW_GROUPS
 from tardywing.sources.files import OwnFolder, data_file_sizes, read_marker, write_marker
 
 logger = logging.getLogger(__name__)
@@ -53,29 +54,34 @@ class AppendedTable:
     def compact(
         self,
         target_bytes: int = TARGET_FILE_BYTES,
-        arrange: Callable[[DataFrame, int], DataFrame] = lambda rows, files: rows.coalesce(files),
+        arrange: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> None:
         """Merge the files below half of ``target_bytes`` into fewer. Without new batches, a repeat does nothing.
 
-        ``arrange`` deals the rows into a given number of files.
+        Neighbouring files are merged up to the target, each bundle by a task of its own. With ``arrange``,
+        that deals all their rows into a given number of files instead.
         """
         manifest = self._manifest()
         state = [manifest["last_batch"], target_bytes]
         if manifest["compacted"] == state:
             return
-        small, kept, sizes = {}, {}, []
+        small, kept, sizes = {}, {}, {}
         for folder, listed in manifest["folders"].items():
             stored = data_file_sizes(self.spark, f"{self.path}/{folder}")
             live = listed or list(stored)
             if names := [name for name in live if 2 * stored[name] < target_bytes]:
                 small[folder] = names
-                sizes += [stored[name] for name in names]
+                sizes |= {f"{folder}/{name}": stored[name] for name in names}
             if len(names) < len(live):
                 kept[folder] = sorted(set(live) - set(names)) if names else listed
-        files = math.ceil(sum(sizes) / target_bytes)
+        files = math.ceil(sum(sizes.values()) / target_bytes)
         if files < len(sizes):
-            merged = self._write(arrange(self._read(small), files))
-            self._commit(manifest, folders={**kept, merged: None}, compacted=state)
+            if arrange:
+                merged = [self._write(arrange(self._read(small), files))]
+            else:
+                bundles = [self._read_paths(bundle).coalesce(1) for bundle in _bundles(sizes, files, target_bytes)]
+                merged = side_by_side(self.spark, self._write, bundles, parallelism(self.spark))
+            self._commit(manifest, folders={**kept, **dict.fromkeys(merged)}, compacted=state)
             for folder, names in small.items():
                 self._retire(folder, names if folder in kept else None)
 
@@ -87,13 +93,16 @@ class AppendedTable:
             self._retire(folder)
 
     def _read(self, folders: dict[str, list[str] | None]) -> DataFrame:
-        paths = [f"{self.path}/{folder}/{name}" for folder, names in folders.items() for name in names or [""]]
+        return self._read_paths([f"{folder}/{name}" for folder, names in folders.items() for name in names or [""]])
+
+    def _read_paths(self, relative: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{path}" for path in relative]
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*paths) if paths else small_frame(self.spark, [], self.schema)
 
     def _write(self, rows: DataFrame) -> str:
         folder = OwnFolder(self.spark, self.path)
-        rows.select(*self.schema.names).write.parquet(folder.path)
+        rows.select(*self.schema.names).write.options(**SMALL_ROW_GROUPS).parquet(folder.path)
         self._own[folder.name] = folder
         return folder.name
 
@@ -114,3 +123,15 @@ class AppendedTable:
 
     def _marker(self, version: int) -> str:
         return f"{self.path}/_manifest-{version % 2}.json"
+
+
+def _bundles(sizes: dict[str, int], files: int, target_bytes: int) -> list[list[str]]:
+    """The paths in their order, cut into ``files`` even bundles, or more if one would exceed ``target_bytes``."""
+    bundles, filled, share = [[]], 0, sum(sizes.values()) / files
+    for path, size in sizes.items():
+        if filled >= share or filled + size > target_bytes:
+            bundles.append([])
+            filled = 0
+        bundles[-1].append(path)
+        filled += size
+    return bundles

@@ -15,6 +15,10 @@ from tardywing.streaming.job import BatchwiseJob
 
 _DELIVERED_COLUMNS = (*DATE, *CODES, *DELAYS, "received_at")
 
+# A batch is shared out by its files, so it needs several per core for the tasks to come out even.
+_FILES_PER_CORE = 3
+_MIN_ROWS_PER_FILE = 50_000
+
 
 def file_waves(archive: DataFrame, waves: int) -> list[DataFrame]:
     """What has landed of a line archive after each of ``waves`` waves of files, in order of ``file_id``."""
@@ -29,7 +33,8 @@ class FlightInbox(BatchwiseJob):
     """A folder in which numbered deliveries of some flight ``columns`` appear, each whole and only once.
 
     A stream's batch holds whole files, so every delivery is cut into at least ``batches`` files, however
-    its rows were stored. Run as a job, the inbox takes each batch of another stream as a delivery.
+    its rows were stored, and a large one into enough for every batch to use all cores. Run as a job, the
+    inbox takes each batch of another stream as a delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = _DELIVERED_COLUMNS, batches: int = 1):
@@ -53,8 +58,10 @@ class FlightInbox(BatchwiseJob):
             return
         rows = flights.count()
         # Rounded up, unless that would leave no row for the last file.
-        per_file = math.ceil(rows / self._batches)
-        per_file -= per_file * (self._batches - 1) >= rows
+        per_batch = math.ceil(rows / self._batches)
+        per_batch -= per_batch * (self._batches - 1) >= rows
+        files = _FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        per_file = min(per_batch, max(math.ceil(per_batch / files), _MIN_ROWS_PER_FILE))
         self._deliveries.put(flights.withColumn("load_no", F.lit(load_no)), maxRecordsPerFile=max(per_file, 1))
 
     def stream(self) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,26 @@ def test_compaction_merges_only_small_files_and_survives_a_stop(spark, tmp_path,
     assert large < files == data_files(tmp_path) and len(files) == 2 + abandoned
 
 
+def test_compaction_writes_no_file_above_the_target(spark, tmp_path):
+    facts = AppendedTable(spark, str(tmp_path), "id long")
+    facts.append(spark.range(50_000, numPartitions=10).select(F.xxhash64("id").alias("id")), 0)
+    rows = bag(facts.read())
+
+    facts.compact(target_bytes=100_000)
+
+    sizes = [path.stat().st_size for path in data_files(tmp_path)]
+    assert len(sizes) == 5 and max(sizes) <= 100_000
+    assert bag(facts.read()) == rows
+
+
+def test_a_large_appended_file_can_be_read_by_several_tasks(spark, tmp_path):
+    facts = AppendedTable(spark, str(tmp_path), "id long")
+    facts.append(spark.range(2_500_000, numPartitions=1).select(F.xxhash64("id").alias("id")), 0)
+    (path,) = data_files(tmp_path)
+    assert pq.read_metadata(path).num_row_groups > 1
+    assert facts.read().select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_compaction_leaves_the_files_of_an_earlier_run_in_storage(spark, tmp_path):
     AppendedTable(spark, str(tmp_path), "id long").append(spark.range(8), 0)
     earlier, reopened = data_files(tmp_path), AppendedTable(spark, str(tmp_path), "id long")

@@ -15,6 +15,7 @@ from tardywing.sources.tables import PartitionedTable
 from tardywing.streaming.boards import AirportBoard, CarrierMonitor
 from tardywing.streaming.job import BatchwiseJob
 from tardywing.streaming.matching import RecentFlightMatcher
+from tardywing.streaming.replay import FlightInbox
 from tardywing.streaming.spells import DelaySpells
 from tardywing.streaming.status import FlightStatus
 from tests.support import (
@@ -197,6 +198,21 @@ def test_the_fact_stream_goes_on_after_compaction(spark, awkward_dir, tmp_path):
     assert len(data_files(tmp_path / "compacted_fact_stream" / "facts")) == len(result.inputFiles())
 
 
+def test_every_batch_of_a_large_delivery_is_shared_among_tasks(spark, tmp_path):
+    inbox, batches = FlightInbox(spark, str(tmp_path), ["flight"], batches=2), []
+    inbox.deliver(spark.range(400_000, numPartitions=1).toDF("flight"), 1)
+
+    def count_per_task(batch, _):
+        per_task = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        batches.append([rows for _, rows in per_task.collect()])
+
+    writer = inbox.stream().writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.foreachBatch(count_per_task).trigger(availableNow=True).start().awaitTermination()
+
+    assert [sum(tasks) for tasks in batches] == [200_000, 200_000]
+    assert all(len(tasks) >= 4 for tasks in batches)
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     plans.stream_flight_status(spark, write_tables(tmp_path, flight_feed=[]))
