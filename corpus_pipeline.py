@@ -13,11 +13,9 @@ from tardywing.llm.frames import stored
 from tardywing.llm.packing import pack_documents
 from tardywing.llm.quality import keep_good_documents
 from tardywing.llm.queries import QUALITY_THRESHOLD, quality_model, read_documents
-from tardywing.llm.repeated_spans import remove_repeated_spans
+from tardywing.llm.repeated_spans import MIN_PASSAGE_WORDS, remove_repeated_spans
 from tardywing.llm.simhash import drop_near_duplicates
 
-MIN_PASSAGE_WORDS = 51
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labelled documents in ``sf_dir``, rejects."""

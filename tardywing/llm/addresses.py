@@ -61,6 +61,16 @@ def publish_findings(rows: DataFrame, findings: DataFrame) -> Callable[[pa.Struc
     return look_up
 
 
+def is_listed(rows: DataFrame, listed: DataFrame) -> Column:
+    """Whether the ``address`` of one of ``rows`` is among the distinct ones in ``listed``."""
+    look_up = publish_findings(rows, listed.select("address", F.lit(True).alias("finding")))
+
+    def is_found(addresses: pa.Array) -> pa.Array:
+        return look_up(addresses).is_valid()
+
+    return F.arrow_udf(is_found, "boolean")("address")
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document ``key`` in ``keys``.
 
@@ -70,12 +80,7 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     other_columns = F.col("row").withField("text", F.col("row.text").isNull()).cast("string")
     choices = rows.select("key", F.struct(other_columns, "address").alias("choice"))
     chosen = choices.groupBy("key").agg(F.min("choice").alias("choice")).join(keys.select("key").distinct(), "key")
-    look_up = publish_findings(rows, chosen.select("choice.address", F.lit(True).alias("finding")))
-
-    def is_chosen(addresses: pa.Array) -> pa.Array:
-        return look_up(addresses).is_valid()
-
-    return rows.where(F.arrow_udf(is_chosen, "boolean")("address")).select("row.*")
+    return rows.where(is_listed(rows, chosen.select("choice.address"))).select("row.*")
 
 
 def _is_parquet_scan(rows: DataFrame) -> bool:

@@ -39,19 +39,22 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         keys <<= 8
         keys |= np.roll(text, -offset)
     order, ranks = np.empty(size, np.int64), np.empty(size, np.int32)
-    slots = starts = np.arange(size)
+    slots, starts = np.arange(size, dtype=np.int32), np.arange(size)
     sorted_length = _LEADING_BYTES
     while True:
-        keys = np.sort(keys << _POSITION_BITS | starts)
+        keys <<= _POSITION_BITS
+        keys |= starts
+        keys.sort()
         order[slots] = starts = keys & (MAX_BLOCK_BYTES - 1)
         keys >>= _POSITION_BITS
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        tied = np.flatnonzero(~(differs[:-1] & differs[1:]))
-        if sorted_length >= depth or not tied.size:
+        if sorted_length >= depth or differs.all():
             return order
-        ranks[starts] = np.maximum.accumulate(slots * differs[:-1])
-        slots, starts = slots[tied], starts[tied]
-        keys = ranks[starts].astype(np.int64) << _POSITION_BITS | ranks.take(starts + sorted_length % size, mode="wrap")
+        ranks[starts] = first_slots = np.maximum.accumulate(slots * differs[:-1])
+        tied = np.flatnonzero(~(differs[:-1] & differs[1:]))
+        slots, starts, keys = slots.take(tied), starts.take(tied), first_slots.take(tied).astype(np.int64)
+        keys <<= _POSITION_BITS
+        keys |= np.roll(ranks, -sorted_length).take(starts)
         sorted_length *= 2
 
 
@@ -61,13 +64,23 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     The queue holds the intervals of strings of one length. Putting a byte before such a string gives
     an interval of the next length. If no shorter string's interval ended in the same place, the
     suffixes on either side of that end share just the old length, and the new interval is queued.
+
+    Most intervals lie within one run of equal bytes. These have a single extension, found in one step.
     """
     zeros_by_bit = _wavelet_matrix(transform)
+    last_to_first = np.empty(len(transform), np.int32)
+    last_to_first[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
+    runs = np.cumsum(np.append(False, transform[1:] != transform[:-1]), dtype=np.int32)
     shared = np.full(len(transform) + 1, limit, np.int32)
     shared[[0, -1]] = 0
     queue = np.array([[0], [len(transform)]], np.int32)
     for length in range(limit):
-        extended = _extend_backwards(zeros_by_bit, queue)
+        in_one_run = runs.take(queue[0]) == runs.take(queue[1] - 1)
+        extended = queue.compress(in_one_run, axis=1)
+        extended += last_to_first.take(extended[0]) - extended[0]
+        if not in_one_run.all():
+            branches = _extend_backwards(zeros_by_bit, queue.compress(~in_one_run, axis=1))
+            extended = np.concatenate([extended, branches], axis=1)
         queue = extended.compress(shared.take(extended[1]) == limit, axis=1)
         if not queue.size:
             break
@@ -81,7 +94,7 @@ def _wavelet_matrix(transform: np.ndarray) -> list[np.ndarray]:
     for bit in range(8):
         is_zero = transform & (1 << bit) == 0
         zeros = np.zeros(len(transform) + 1, np.int32)
-        np.cumsum(is_zero, out=zeros[1:])
+        np.cumsum(is_zero, dtype=np.int32, out=zeros[1:])
         zeros_by_bit.append(zeros)
         transform = np.concatenate([transform.compress(is_zero), transform.compress(~is_zero)])
     return zeros_by_bit

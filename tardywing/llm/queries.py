@@ -74,9 +74,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_st
     return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = repeated_spans.MIN_LENGTH) -> DataFrame:
-    """Report per document how much of it also stands elsewhere, and the digest of what remains without that."""
-    cut = repeated_spans.repeated_spans(read_documents(spark, data_dir), min_length)
+def repeated_passages(
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = repeated_spans.MIN_LENGTH,
+    min_words: int = repeated_spans.MIN_PASSAGE_WORDS,
+) -> DataFrame:
+    """Report per document how much of it also stands elsewhere, and the digest of what remains without that.
+
+    Only repeats of ``min_length`` bytes are removed. ``has_repeat`` is 1 for a document that has one of these,
+    or a shorter repeat of at least ``min_words`` words, and 0 for any other.
+    """
+    cut = repeated_spans.repeated_spans(read_documents(spark, data_dir), min_length, min_words=min_words)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select(
         "doc_id",
@@ -84,6 +93,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_length: int = repe
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("has_repeat").cast("int"),
     )
 
 

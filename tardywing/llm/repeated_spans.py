@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardywing.llm.addresses import ADDRESS, addressed, publish_findings
+from tardywing.llm.addresses import ADDRESS, addressed, is_listed, publish_findings
 from tardywing.llm.bwt import MAX_BLOCK_BYTES, repeated_windows
 from tardywing.llm.frames import parts_for, salted_lookup, stored, with_group_value
 from tardywing.llm.segments import Segmenter
@@ -32,6 +32,7 @@ from tardywing.llm.texts import chunks, text_bytes
 from tardywing.llm.word_windows import search_words, word_segments
 
 MIN_LENGTH = 400
+MIN_PASSAGE_WORDS = 51
 
 # A block is closed at this size, and the last anchor to enter it is no larger either.
 _BLOCK_BYTES = MAX_BLOCK_BYTES // 2
@@ -42,21 +43,33 @@ _SEGMENT_TEXTS = "anchor long, digest binary, copies long, crowded boolean, text
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
-def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = _BLOCK_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``min_length`` UTF-8 bytes that also starts anywhere else,
     in the same text or another. All occurrences go, overlapping ones count, and no match crosses the
     end of a text. Spans are the maximal removed runs, as ``start`` and exclusive ``end``.
 
+    With ``min_words``, the further column ``has_repeat`` says whether a text has a span or a passage of that
+    many words that occurs twice, however short. Such a passage changes neither ``spans`` nor ``kept``.
+
     A null text is empty, and a text shorter than the minimum stays whole. Repeated rows repeat each
     other. Ids only label the result, so they may be null or shared. ``block_bytes`` bounds the memory
     of a task and does not change the result.
     """
+    _check_lengths(min_length, min_words, block_bytes)
     texts = addressed(docs.select("doc_id", "text"), "doc_id", text_bytes().alias("text"))
-    cut = texts.withColumn("cut", _cut(_find_ranges(texts, min_length, block_bytes)))
+    per_text = stored(_per_text(_repeated_byte_ranges(texts, min_length, block_bytes)))
+    findings = {"cut": _cut(publish_findings(texts, per_text))}
     size = F.octet_length("text").cast("long").alias("n_bytes")
-    return cut.select("doc_id", size, "cut.spans", F.coalesce("cut.kept", "text").alias("kept"))
+    columns = ["doc_id", size, "cut.spans", F.coalesce("cut.kept", "text").alias("kept")]
+    if min_words is not None:
+        passages = _repeated_word_ranges(texts, min_words, min_length, block_bytes, settled=per_text.select("address"))
+        findings["has_passage"] = is_listed(texts, passages.select("address").distinct())
+        columns.append(((F.size("cut.spans") > 0) | F.col("has_passage")).alias("has_repeat"))
+    return texts.withColumns(findings).select(*columns)
 
 
 def remove_repeated_spans(
@@ -70,52 +83,69 @@ def remove_repeated_spans(
     Where a span ends inside a character, the rest of that character goes too. A row whose text is
     removed entirely is dropped. Texts without a span stay as they are, null and empty ones included.
     """
+    _check_lengths(min_length, min_words, block_bytes)
     rows = addressed(docs, F.struct("*").alias("row"), text_bytes().alias("text"))
-    cut = _cut(_find_ranges(rows, min_length, block_bytes, min_words), whole_characters=True)
+    ranges = _repeated_byte_ranges(rows, min_length, block_bytes)
+    if min_words is not None:
+        ranges = ranges.union(_repeated_word_ranges(rows, min_words, min_length, block_bytes))
+    cut = _cut(publish_findings(rows, _per_text(ranges)), whole_characters=True)
     remaining = rows.select("row", cut["kept"].cast("string").alias("left")).where(~F.col("left").eqNullSafe(""))
     return remaining.select(F.col("row").withField("text", F.coalesce("left", "row.text")).alias("row")).select("row.*")
 
 
-def _find_ranges(
-    texts: DataFrame, min_length: int, block_bytes: int, min_words: int | None = None
-) -> Callable[[pa.Array], pa.Array]:
-    """The lookup, by address, of a text's repeated byte ranges: unordered and overlapping, or null if it has none."""
+def _check_lengths(min_length: int, min_words: int | None, block_bytes: int) -> None:
     if not 0 < min_length <= block_bytes <= _BLOCK_BYTES:
         raise ValueError(f"the lengths must satisfy 0 < min_length <= block_bytes <= {_BLOCK_BYTES}")
     if min_words is not None and min_words < 3:
         raise ValueError("a passage must have at least three words")
+
+
+def _per_text(ranges: DataFrame) -> DataFrame:
+    """The ``address`` of each text that has ranges, with these as its ``finding``: unordered and overlapping."""
+    return ranges.groupBy("address").agg(F.collect_set(F.struct("start", "end")).alias("finding"))
+
+
+def _repeated_byte_ranges(texts: DataFrame, min_length: int, block_bytes: int) -> DataFrame:
+    """The ranges of the repeated windows of ``min_length`` bytes."""
     pieces = texts.select("address", "text")
     anchor_lengths = sorted({max(1, min_length // 6), min_length - min_length // 25, min_length})
     segmenters = [partial(_byte_segments, length=min_length, anchor_length=anchor) for anchor in anchor_lengths]
-    ranges = _repeated_ranges(pieces, segmenters, partial(_search_block, length=min_length), block_bytes)
-    if min_words is not None:
-        ranges = ranges.union(_repeated_word_ranges(pieces, min_words, min_length, block_bytes))
-    per_text = ranges.groupBy("address").agg(F.collect_set(F.struct("start", "end")).alias("finding"))
-    return publish_findings(texts, per_text)
+    return _repeated_ranges(pieces, segmenters, partial(_search_block, length=min_length), block_bytes)
 
 
-def _repeated_word_ranges(pieces: DataFrame, words: int, max_bytes: int, block_bytes: int) -> DataFrame:
+def _repeated_word_ranges(
+    texts: DataFrame, words: int, max_bytes: int, block_bytes: int, settled: DataFrame | None = None
+) -> DataFrame:
     """The ranges of the repeated windows of ``words`` words that are too short to hold one of ``max_bytes`` bytes."""
     # A word and its space may be two bytes of text and three in the transform, so the blocks are smaller.
     block_bytes //= 2
     if 2 * max_bytes > block_bytes:
         raise ValueError("with min_words, block_bytes must be at least four times min_length")
+    pieces = texts.select("address", "text")
     window = {"words": words, "max_bytes": max_bytes}
     anchor_lengths = sorted({max(1, words // 6), words - 2 - words // 25, words})
     segmenters = [partial(word_segments, **window, anchor_words=anchor) for anchor in anchor_lengths]
-    return _repeated_ranges(pieces, segmenters, partial(search_words, **window), block_bytes)
+    return _repeated_ranges(pieces, segmenters, partial(search_words, **window), block_bytes, settled)
 
 
 def _repeated_ranges(
-    pieces: DataFrame, segmenters: Sequence[Callable], search: Callable, block_bytes: int
+    pieces: DataFrame,
+    segmenters: Sequence[Callable],
+    search: Callable,
+    block_bytes: int,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``address``, ``start`` and ``end`` that cover just the repeated windows of the pieces' texts.
 
     ``segmenters`` cut a list of texts by ever longer anchors, and ``search`` finds the repeats in a block.
+    Texts at the ``settled`` addresses are matched against, but their own ranges may be left out.
     """
     segments = stored(pieces.mapInArrow(lambda batches: _segment(batches, segmenters[0]), _SEGMENTS))
     counted = with_group_value(segments, ["anchor"], "uses", F.sum, F.col("periodic").cast("int") + 1)
     candidates = stored(counted.where(F.col("uses") > 1).drop("uses", "periodic"))
+    if settled is not None:
+        open_anchors = candidates.join(settled, "address", "left_anti").select("anchor").distinct()
+        candidates = stored(salted_lookup(candidates, open_anchors, "anchor"))
     distinct = stored(_distinct_segments(candidates, pieces, block_bytes))
 
     is_crowded = F.col("crowded")

@@ -12,7 +12,7 @@ from tardywing.llm import queries, queries_sql
 from tests.llm.corpus import utf8
 from tests.llm.test_kneser_ney import TextbookModel
 from tests.llm.test_packing import assert_valid
-from tests.llm.test_repeated_spans import counted_windows
+from tests.llm.test_repeated_spans import counted_windows, ids_with_counted_repeats
 from tests.llm.test_simhash import close_pairs, naive_fingerprint, reachable
 from tests.support import assert_same_table, bag, run_sql
 
@@ -65,8 +65,9 @@ def test_classifiers_agree_with_held_out_labels(spark, data_root, job, label):
 
 
 def test_repeated_passages_equal_counted_windows(spark, data_dir, texts):
+    repeating = ids_with_counted_repeats(list(texts.items()), 400, 51)
     expected = Counter(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), int(doc_id in repeating))
         for doc_id, size, spans, kept in counted_windows(list(texts.items()), 400)
     )
     assert bag(queries.repeated_passages(spark, data_dir)) == expected

@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tardywing.llm import queries
 from tardywing.llm.bwt import common_prefixes, suffix_array
 from tardywing.llm.repeated_spans import remove_repeated_spans, repeated_spans
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, prose, utf8
@@ -92,6 +93,29 @@ def without_counted_passages(rows, length, words):
     return results
 
 
+def ids_with_counted_repeats(rows, length, words):
+    texts = [utf8(text) for _, text in rows]
+    bounds = [{*word_windows(text, words), *enumerate(range(length, len(text) + 1))} for text in texts]
+    windows = [[text[start:end] for start, end in own] for text, own in zip(texts, bounds)]
+    counts = Counter(window for own in windows for window in own)
+    return {doc_id for (doc_id, _), own in zip(rows, windows) if any(counts[window] > 1 for window in own)}
+
+
+def test_the_report_marks_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    sizes = {"s": 51, "t": 51, "f": 50}
+    short, other, fifty = (" ".join(f"{letter}{at}" for at in range(words)) for letter, words in sizes.items())
+    long_word = "".join(random.Random(4).choices("abcdefgh", k=400))
+    # The only other occurrence of the first text's passage is in a text that has a span.
+    rows = [(1, f"one {short} end"), (2, f"two {short} close<{long_word}"), (3, long_word)]
+    rows += [(4, f"four {other} stop"), (5, other), (6, f"six {fifty} finis"), (7, f"seven {fifty} last"), (8, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    report = queries.repeated_passages(spark, str(tmp_path))
+
+    expected = [(1, 0, 1), (2, 400, 1), (3, 400, 1), (4, 0, 1), (5, 0, 1), (6, 0, 0), (7, 0, 0), (8, 0, 0)]
+    assert bag(report.select("doc_id", "n_removed", "has_repeat")) == Counter(expected)
+
+
 @pytest.mark.parametrize("block_bytes", [400, 1 << 20])
 def test_passages_of_words_equal_those_of_counted_windows(spark, block_bytes):
     draw, inner = random.Random(7), "c d e f g h i j k l"
