@@ -3,10 +3,12 @@
 import math
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from tardywing import plans
+from tardywing.daily import stages
 from tardywing.operators.flights import arrivals, departures
 from tardywing.operators.pair_stats import merged_pair_totals, summarise_pairs
 from tardywing.operators.pairs import merge_flights, merge_sides
@@ -14,7 +16,7 @@ from tardywing.operators.tally import expand
 from tardywing.plans import facts_sql, reports_sql
 from tardywing.reports.monthly import MONTH_AND_CATEGORY, category_counts, monthly_chart, monthly_stats
 from tardywing.sources.datasets import read_input
-from tests.support import assert_same_table, bag, flight, physical_plan, run_sql, write_tables
+from tests.support import assert_same_table, bag, data_files, flight, physical_plan, rows_in, run_sql, write_tables
 
 
 def test_five_flights_by_hand(spark, tmp_path):
@@ -85,6 +87,44 @@ def test_expanding_all_pairs_joins_them_once(spark, awkward_dir):
     assert physical_plan(expand(pairs)).count("SortMergeJoin") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "stage"),
+    [
+        (plans.merge_delays, "merge"),
+        (plans.daily_run_restart, "merge"),
+        (plans.analyze_monthly_delays, "load"),
+        (plans.publish_delay_metrics, "load"),
+    ],
+)
+def test_pairs_reach_their_writer_unshuffled_in_tasks_of_bounded_size(spark, tmp_path, job, stage):
+    flights = [flight(number % 50, number % 70) for number in range(20_000)]
+    data_dir = write_tables(tmp_path, staged_flights=flights, weather=[], metric_store=[])
+
+    # The job is stopped just before it would write its 400 million pairs.
+    with patch.object(stages, stage, side_effect=InterruptedError) as writer, pytest.raises(InterruptedError):
+        job(spark, data_dir)
+
+    _, pairs = writer.call_args.args
+    after_join, _ = physical_plan(pairs).split("SortMergeJoin")
+    assert "Exchange" not in after_join
+    assert pairs.rdd.getNumPartitions() == 20
+
+
+def test_the_pairs_of_a_repeated_flight_are_all_written_and_shared_among_tasks(spark, tmp_path):
+    flights = [flight(10.0, 10.0, day=None)] * 1_000 + [flight(-20.0, 1.0, day=None)] * 65 + [flight(1.0, 2.0)]
+    weather = [{"year": 2022, "month": 3, "temp_c": temp_c} for temp_c in (3.0, 3.0, math.nan)]
+    data_dir = write_tables(tmp_path / "input", staged_flights=flights, weather=weather)
+
+    pairs = plans.merge_delays(spark, data_dir, str(tmp_path / "output"))
+
+    per_reading = {20: 1_000 * 1_000, 11: 1_000 * 65, -10: 65 * 1_000, -19: 65 * 65}
+    expected = {(None, total, 3, 2 * count) for total, count in per_reading.items()}
+    expected |= {(None, total, None, count) for total, count in per_reading.items()} | {(14, 3, None, 1)}
+    assert set(bag(pairs.groupBy("day", "total_delay", "temp_c").count())) == expected
+    per_task = [rows_in([path]) for path in data_files(tmp_path / "output" / stages.MERGED)]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_a_trillion_pairs_of_one_date_are_counted_without_forming_them(spark, awkward_dir):
     flights = spark.range(1_000_000).selectExpr(
         "1999 AS year", "1 AS month", "1 AS day", "double(id % 1000) AS dep_delay", "double(-(id % 1000)) AS arr_delay"
